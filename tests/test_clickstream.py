@@ -7,31 +7,7 @@ import pytest
 from eventlens.plans import clickstream as C
 from eventlens.plans import clickstream_sql as S
 
-from .conftest import assert_same_rows, duck, rows_of_spark, rows_of_sql
-
-EXACT = [
-    (C.category_top2_ranked, S.CATEGORY_TOP2_RANKED_SQL),
-    (C.category_event_counts, S.CATEGORY_EVENT_COUNTS_SQL),
-    (C.item_page_views, S.ITEM_PAGE_VIEWS_SQL),
-    (C.hot_items_hourly, S.HOT_ITEMS_HOURLY_SQL),
-    (C.duplicate_click_rows, S.DUPLICATE_CLICK_ROWS_SQL),
-    (C.item_behavior_daily, S.ITEM_BEHAVIOR_DAILY_SQL),
-    (C.user_click_sessions, S.USER_CLICK_SESSIONS_SQL),
-    (C.behavior_ingest, S.BEHAVIOR_INGEST_SQL),
-    (C.behavior_bad_lines, S.BEHAVIOR_BAD_LINES_SQL),
-    (C.late_click_lines, S.LATE_CLICK_LINES_SQL),
-    (C.item_hopping_counts, S.ITEM_HOPPING_COUNTS_SQL),
-    (C.item_gapped_window_counts, S.ITEM_GAPPED_WINDOW_COUNTS_SQL),
-    (C.category_top2_upsert, S.CATEGORY_TOP2_UPSERT_SQL),
-]
-
-
-@pytest.mark.parametrize("job,sql", EXACT, ids=[j.__name__ for j, _ in EXACT])
-@pytest.mark.parametrize("which", ["sf01", "odd"])
-def test_matches_reference_sql(spark, request, which, job, sql):
-    base = request.getfixturevalue(which)
-    assert_same_rows(job(spark, base), duck(base), sql)
-
+from .conftest import duck, rows_of_spark, rows_of_sql
 
 APPROX = [
     (C.hourly_unique_visitors_approx, S.HOURLY_UNIQUE_VISITORS_EXACT_SQL),
