@@ -166,3 +166,46 @@ def sensor_latest_hash(spark: SparkSession, base: str) -> DataFrame:
     its newest valid line, as written."""
     rows = readings(spark, base)
     return rows.groupBy("id").agg(F.max_by("temperature_text", "line_no").alias("temperature"))
+
+
+# Columns of a raw sensor line as the feed delivers them.
+SENSOR_LINE_SCHEMA = "line_no bigint, channel string, arrival_ms bigint, line string"
+
+
+def sensor_feed(spark: SparkSession, base: str, streaming: bool = False, partitions: int | None = None) -> DataFrame:
+    """Raw sensor lines read through the pluggable offset-feed source, cut
+    into ``partitions`` line ranges read in parallel (one range set per
+    micro-batch when streaming)."""
+    from eventlens.sources.custom import register_feed_source
+    from eventlens.sources.tables import table_path
+
+    register_feed_source(spark)
+    reader = spark.readStream if streaming else spark.read
+    return (
+        reader.format("offset_feed")
+        .option("feed", "parquet_table")
+        .option("path", table_path(base, "sensor_lines"))
+        .option("offsetColumn", "line_no")
+        .option("schema", SENSOR_LINE_SCHEMA)
+        .option("partitions", partitions or spark.sparkContext.defaultParallelism)
+        .load()
+    )
+
+
+def sensor_custom_source(spark: SparkSession, base: str) -> DataFrame:
+    """Readings parsed from the lines the plugged-in feed delivers."""
+    good, _ = split_valid(parse_sensor_lines(sensor_feed(spark, base)))
+    return good.select("line_no", "channel", "id", "timestamp", "temperature")
+
+
+def sensor_custom_sink(spark: SparkSession, base: str) -> DataFrame:
+    """The readings handed to a user sink (``eventlens.sinks.writers.deliver``):
+    one row per valid line of every channel, in the shape the sink receives."""
+    return readings(spark, base).select("line_no", "id", "timestamp", "temperature")
+
+
+def sensor_hash_commands(spark: SparkSession, base: str, hash_name: str = "sensor") -> DataFrame:
+    """``(key, field, value)`` rows that set each sensor's newest temperature
+    in one hash: the sensor id is the field, the temperature the value."""
+    latest = sensor_latest_hash(spark, base)
+    return latest.select(F.lit(hash_name).alias("key"), F.col("id").alias("field"), F.col("temperature").alias("value"))
