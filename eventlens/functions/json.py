@@ -61,25 +61,29 @@ def normalise_key(k: Column) -> Column:
     return F.lower(F.replace(k, F.lit("_"), F.lit("")))
 
 
-def lenient_record(record: Column) -> Column:
-    """A JSON object as ``map<string,string>`` keyed by normalised names.
-
-    Values keep their JSON text (numbers are not rounded).  When two keys of
-    one record normalise to the same name, the first one in key order wins
-    instead of raising a duplicate-key error.
-    """
+def normalised_entries(record: Column) -> Column:
+    """Entries of a JSON object as ``array<struct<key, value>>`` with keys
+    normalised (lower case, no underscores) and sorted by key; values keep
+    their JSON text (numbers are not rounded)."""
     entries = F.map_entries(F.try_variant_get(record, "$", "map<string,string>"))
     normalised = F.transform(
         entries, lambda e: F.struct(normalise_key(e["key"]).alias("key"), e["value"].alias("value"))
     )
-    ordered = F.array_sort(normalised)
+    return F.array_sort(normalised)
+
+
+def entries_map(sorted_entries: Column) -> Column:
+    """Map of :func:`normalised_entries`; when two keys of one record
+    normalise to the same name, the first one in key order wins instead of
+    raising a duplicate-key error.  Pass a column (not an expression) so the
+    sorted entries are not recomputed per element."""
     unique = F.filter(
-        ordered,
-        lambda e, i: (i == 0) | (e["key"] != F.get(ordered, i - 1)["key"]),
+        sorted_entries,
+        lambda e, i: (i == 0) | (e["key"] != F.get(sorted_entries, i - 1)["key"]),
     )
     return F.map_from_entries(unique)
 
 
 def record_text(record_map: Column, name: str) -> Column:
-    """Field ``name`` (any spelling) of a :func:`lenient_record` map."""
+    """Field ``name`` (any spelling) of an :func:`entries_map` map."""
     return F.try_element_at(record_map, F.lit(name.lower().replace("_", "")))

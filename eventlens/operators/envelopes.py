@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from eventlens.functions import json as J
 from eventlens.functions.time import lenient_timestamp
+from eventlens.operators.columns import compute_once
 
 # Type codes of routed messages and the array under ``message`` holding their records.
 REGISTRATION = 376749
@@ -53,12 +54,12 @@ def route(messages: DataFrame, value_col: str = "value") -> DataFrame:
     ``not_json``, ``no_type`` (no integer ``input.type``; quoted digits count)
     or ``no_array`` (a routed type whose array is missing).
     """
-    out = messages.withColumn("envelope", J.parse(F.col(value_col)))
+    out = compute_once(messages, {"envelope": J.parse(F.col(value_col))})
     v = F.col("envelope")
-    out = out.withColumn("type", J.integer_at(v, "$.input.type", "bigint"))
+    out = compute_once(out, {"type": J.integer_at(v, "$.input.type", "bigint")})
     t = F.col("type")
-    out = out.withColumn(
-        "records", _by_type(t, {code: J.array_at(v, f"$.message.{name}") for code, name in ROUTES.items()})
+    out = compute_once(
+        out, {"records": _by_type(t, {code: J.array_at(v, f"$.message.{name}") for code, name in ROUTES.items()})}
     )
     routed = t.isin(list(ROUTES))
     status = (
@@ -82,7 +83,7 @@ def unnest(routed: DataFrame, keep: list[str] | None = None) -> DataFrame:
 
 def field_text(record: Column, name: str) -> Column:
     """One field of a record as text, matching its name ignoring case and
-    underscores.  Cheaper than :func:`record_map` when one field is needed."""
+    underscores.  Cheaper than a full record map when one field is needed."""
     entries = F.map_entries(F.try_variant_get(record, "$", "map<string,string>"))
     wanted = F.lit(name.lower().replace("_", ""))
     return F.get(F.filter(entries, lambda e: J.normalise_key(e["key"]) == wanted), 0)["value"]
@@ -225,7 +226,8 @@ def typed_records(messages: DataFrame, type_code: int, value_col: str = "value")
     """One typed row per record of ``type_code``: ``msg_offset``,
     ``position`` and the layout's columns in snake_case."""
     recs = unnest(route(messages, value_col).where(F.col("type") == type_code))
-    recs = recs.withColumn("_m", J.lenient_record(F.col("record")))
+    recs = compute_once(recs, {"_entries": J.normalised_entries(F.col("record"))})
+    recs = compute_once(recs, {"_m": J.entries_map(F.col("_entries"))})
     cols = [
         typed_value(J.record_text(F.col("_m"), src), t).alias(name) for name, src, t in LAYOUTS[type_code]
     ]

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from eventlens.functions import json as J
 from eventlens.functions.text import field, split_fields, strict_decimal_double, strict_integer
+from eventlens.operators.columns import compute_once
 
 VALID = "valid"
 
@@ -37,12 +38,7 @@ def parse_behavior_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     ones) whose numeric fields are plain base-10 integers; field 3 is kept as
     written and extra fields are ignored.  Headers fail the numeric checks.
     """
-    f = split_fields(F.col(line_col), ",")
-    out = lines.withColumns(
-        {
-            "_f": f,
-        }
-    ).withColumns(
+    out = compute_once(lines, {"_f": split_fields(F.col(line_col), ",")}).withColumns(
         {
             "user_id": strict_integer(field(F.col("_f"), 0), "bigint"),
             "item_id": strict_integer(field(F.col("_f"), 1), "bigint"),
@@ -78,7 +74,7 @@ def parse_sensor_lines(lines: DataFrame, channel_col: str = "channel", line_col:
     be a plain decimal number (``NaN``, ``n/a``, ``-`` and empty are invalid).
     """
     ch = F.col(channel_col)
-    out = lines.withColumn("_f", _sensor_fields(ch, F.col(line_col)))
+    out = compute_once(lines, {"_f": _sensor_fields(ch, F.col(line_col))})
     f0, f1, f2 = field(F.col("_f"), 0), field(F.col("_f"), 1), field(F.col("_f"), 2)
     tagged = ch == F.lit("tagged")
     out = out.withColumns(
@@ -110,7 +106,7 @@ def parse_order_messages(messages: DataFrame, value_col: str = "value", arrival_
     is_json = value.rlike(r"^ *\{")
     v = J.parse(value)
     f = split_fields(value, "@")
-    out = messages.withColumns({"_json": is_json, "_v": v, "_f": f})
+    out = compute_once(messages, {"_json": is_json, "_v": v, "_f": f})
     jv, jf = F.col("_v"), F.col("_f")
     out = out.withColumns(
         {
@@ -148,7 +144,7 @@ def parse_activity_messages(messages: DataFrame, value_col: str = "value") -> Da
     truncated to whole seconds.  Anything that is not a JSON object is
     invalid."""
     value = F.col(value_col)
-    out = messages.withColumn("_v", J.parse(value))
+    out = compute_once(messages, {"_v": J.parse(value)})
     v = F.col("_v")
     cols = {}
     for name, type_name in ACTIVITY_FIELDS.items():
