@@ -23,11 +23,17 @@ from pyspark.sql import functions as F
 BATCH = "batch"
 
 
-def arrival_batches(df: DataFrame, order_col: str, batches: int) -> tuple[Column, int]:
+def arrival_batches(
+    df: DataFrame, order_col: str, batches: int, bounds: tuple[int, int] | None = None
+) -> tuple[Column, int]:
     """An expression numbering ``batches`` equal arrival ranges of
-    ``order_col`` (0-based), and the number of ranges actually used."""
-    stats = df.agg(F.min(order_col), F.max(order_col)).first()
-    low, high = stats[0], stats[1]
+    ``order_col`` (0-based), and the number of ranges actually used.
+    ``bounds`` (smallest and largest arrival position) default to one
+    aggregate over ``df``."""
+    if bounds is None:
+        stats = df.agg(F.min(order_col), F.max(order_col)).first()
+        bounds = (stats[0], stats[1])
+    low, high = bounds
     if low is None:
         return F.lit(0).cast("long"), 1
     span = int(high) - int(low) + 1
@@ -43,13 +49,15 @@ def snapshots_by_arrival(
     aggs: Sequence[Column],
     batches: int,
     value_cols: Sequence[str],
-) -> DataFrame:
+    bounds: tuple[int, int] | None = None,
+) -> tuple[DataFrame, int]:
     """Cumulative value of additive aggregates (counts, sums) per key after
     each arrival batch, for every batch from the key's first one onwards.
 
-    Returns ``batch``, ``keys`` and ``value_cols``.
+    Returns a frame of ``batch``, ``keys`` and ``value_cols``, and the last
+    batch number.
     """
-    batch_expr, used = arrival_batches(df, order_col, batches)
+    batch_expr, used = arrival_batches(df, order_col, batches, bounds)
     partial = df.groupBy(*keys, batch_expr.alias(BATCH)).agg(*aggs)
     running = Window.partitionBy(*keys).orderBy(BATCH).rowsBetween(Window.unboundedPreceding, 0)
     nxt = Window.partitionBy(*keys).orderBy(BATCH)
@@ -60,19 +68,23 @@ def snapshots_by_arrival(
         F.coalesce(F.lead(BATCH).over(nxt) - 1, F.lit(used - 1).cast("long")).alias("_until"),
     )
     filled = cum.withColumn(BATCH, F.explode(F.sequence(F.col(BATCH), F.col("_until")))).drop("_until")
-    return filled
+    return filled, used - 1
 
 
-def changelog_from_snapshots(snapshots: DataFrame, version_col: str = BATCH) -> DataFrame:
+def changelog_from_snapshots(
+    snapshots: DataFrame, version_col: str = BATCH, last: int | None = None
+) -> DataFrame:
     """Retractions and additions between consecutive snapshot versions.
 
     ``snapshots`` holds the full result rows of each version (versions are
     consecutive integers starting at the first one present).  Output:
     ``version_col``, ``is_add`` and the row's columns; within a version all
-    retractions come before additions when sorted by ``is_add``.
+    retractions come before additions when sorted by ``is_add``.  ``last``
+    is the final version (computed from the snapshots when not given).
     """
     cols = [c for c in snapshots.columns if c != version_col]
-    last = snapshots.agg(F.max(version_col)).first()[0]
+    if last is None:
+        last = snapshots.agg(F.max(version_col)).first()[0]
     if last is None:
         return snapshots.select(version_col, F.lit(True).alias("is_add"), *cols).limit(0)
     cur = snapshots.withColumn("_side", F.lit(1))

@@ -222,12 +222,17 @@ def typed_value(text: Column, type_name: str) -> Column:
     return J.integer_text(text, type_name)
 
 
+def record_maps(recs: DataFrame) -> DataFrame:
+    """Add ``_m``: each record as a map keyed by normalised field names,
+    built once per record so any number of field lookups can share it."""
+    recs = compute_once(recs, {"_entries": J.normalised_entries(F.col("record"))})
+    return compute_once(recs, {"_m": J.entries_map(F.col("_entries"))}).drop("_entries")
+
+
 def typed_records(messages: DataFrame, type_code: int, value_col: str = "value") -> DataFrame:
     """One typed row per record of ``type_code``: ``msg_offset``,
     ``position`` and the layout's columns in snake_case."""
-    recs = unnest(route(messages, value_col).where(F.col("type") == type_code))
-    recs = compute_once(recs, {"_entries": J.normalised_entries(F.col("record"))})
-    recs = compute_once(recs, {"_m": J.entries_map(F.col("_entries"))})
+    recs = record_maps(unnest(route(messages, value_col).where(F.col("type") == type_code)))
     cols = [
         typed_value(J.record_text(F.col("_m"), src), t).alias(name) for name, src, t in LAYOUTS[type_code]
     ]

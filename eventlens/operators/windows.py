@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.operators.ordering import global_ordinal, prior_max
+from eventlens.operators.ordering import OrderBuckets, global_ordinal, prior_max
 
 WATERMARK = "watermark_ms"
 
@@ -36,10 +36,13 @@ def with_watermark_column(
     order_cols: Sequence[str],
     time_ms_col: str,
     delay_s: float,
+    buckets: OrderBuckets | None = None,
 ) -> DataFrame:
     """Add ``watermark_ms``: the largest ``time_ms_col`` of earlier rows in
-    arrival order minus ``delay_s`` (NULL before the first timed row)."""
-    out = prior_max(df, order_cols, time_ms_col, "_seen_max")
+    arrival order minus ``delay_s`` (NULL before the first timed row).
+    ``buckets`` may be planned on the raw input's arrival column to spare a
+    pass over the parsed rows."""
+    out = prior_max(df, order_cols, time_ms_col, "_seen_max", buckets)
     return out.withColumn(WATERMARK, F.col("_seen_max") - F.lit(_ms(delay_s))).drop("_seen_max")
 
 
@@ -58,6 +61,7 @@ def window_aggregate(
     size_s: float,
     slide_s: float | None = None,
     lateness: tuple[Sequence[str], float] | None = None,
+    buckets: OrderBuckets | None = None,
 ) -> DataFrame:
     """Aggregate ``aggs`` per ``keys`` and window over timestamp ``time_col``.
 
@@ -74,7 +78,7 @@ def window_aggregate(
         return df.groupBy(*keys, w.alias("window")).agg(*aggs)
     if lateness is not None:
         order_cols, delay = lateness
-        df = with_watermark_column(df.withColumn("_t_ms", F.unix_millis(time_col)), order_cols, "_t_ms", delay)
+        df = with_watermark_column(df.withColumn("_t_ms", F.unix_millis(time_col)), order_cols, "_t_ms", delay, buckets)
     w = F.window(time_col, _interval(size_s), slide) if slide else F.window(time_col, _interval(size_s))
     out = df.withColumn("window", w)
     if lateness is not None:
@@ -145,12 +149,13 @@ def count_windows(
     size: int,
     aggs: Sequence[Column],
     keep_partial: bool = False,
+    buckets: OrderBuckets | None = None,
 ) -> DataFrame:
     """Unkeyed count windows: number rows 0, 1, 2, ... in ``order_cols``
     order and aggregate each block of ``size`` rows.  Only full blocks are
     returned unless ``keep_partial``.  Numbering is distributed (see
     :func:`eventlens.operators.ordering.global_ordinal`)."""
-    numbered = global_ordinal(df, order_cols, "_ordinal")
+    numbered = global_ordinal(df, order_cols, "_ordinal", buckets)
     blocks = numbered.groupBy((F.col("_ordinal") / F.lit(size)).cast("long").alias("window_no")).agg(
         F.count(F.lit(1)).alias("_rows"), *aggs
     )

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from eventlens.functions.time import day_start, hour_start
 from eventlens.operators.changelog import changelog_from_snapshots, snapshots_by_arrival
 from eventlens.operators.ingest import parse_behavior_lines, split_valid
+from eventlens.operators.ordering import OrderBuckets, plan_buckets
 from eventlens.operators.ranking import top_n
 from eventlens.operators.windows import (
     gapped_window_start_ms,
@@ -153,6 +154,16 @@ def behavior_bad_lines(spark: SparkSession, base: str) -> DataFrame:
     return bad.select("line_no", "line")
 
 
+def _line_buckets(spark: SparkSession, base: str) -> OrderBuckets:
+    """Arrival ranges planned on the raw ``line_no`` column (one narrow scan)."""
+    return plan_buckets(read_table(spark, base, "behavior_lines", ["line_no"]), "line_no")
+
+
+def _line_bounds(spark: SparkSession, base: str) -> tuple[int, int]:
+    r = read_table(spark, base, "behavior_lines", ["line_no"]).agg(F.min("line_no"), F.max("line_no")).first()
+    return r[0], r[1]
+
+
 def _valid_lines(spark: SparkSession, base: str) -> DataFrame:
     good, _ = split_valid(behavior_lines(spark, base))
     return good.select("line_no", "item_id", "category_id", "behavior", "ts")
@@ -161,7 +172,11 @@ def _valid_lines(spark: SparkSession, base: str) -> DataFrame:
 def late_click_lines(spark: SparkSession, base: str, delay_s: int = 1) -> DataFrame:
     """Valid lines whose event time is behind the watermark when they arrive."""
     marked = with_watermark_column(
-        _valid_lines(spark, base).withColumn("ts_ms", F.col("ts") * 1000), ["line_no"], "ts_ms", delay_s
+        _valid_lines(spark, base).withColumn("ts_ms", F.col("ts") * 1000),
+        ["line_no"],
+        "ts_ms",
+        delay_s,
+        _line_buckets(spark, base),
     )
     wm = (F.col("watermark_ms") / 1000).cast("long")
     late = marked.where(F.col("ts_ms") < F.col("watermark_ms"))
@@ -173,7 +188,14 @@ def item_hopping_counts(spark: SparkSession, base: str) -> DataFrame:
     per window with a one-second watermark in arrival order."""
     rows = _valid_lines(spark, base).withColumn("event_time", F.timestamp_seconds("ts"))
     counts = window_aggregate(
-        rows, "event_time", ["item_id"], [F.count(F.lit(1)).alias("cnt")], 30, 15, lateness=(["line_no"], 1)
+        rows,
+        "event_time",
+        ["item_id"],
+        [F.count(F.lit(1)).alias("cnt")],
+        30,
+        15,
+        lateness=(["line_no"], 1),
+        buckets=_line_buckets(spark, base),
     )
     return counts.select("item_id", F.col("window.start").alias("window_start"), "cnt")
 
@@ -184,7 +206,7 @@ def item_gapped_window_counts(
     """Events per item in windows ``[k*slide, k*slide + size)`` (rows in the
     gaps belong to no window), window end in epoch ms, late rows dropped."""
     rows = _valid_lines(spark, base).withColumn("ts_ms", F.col("ts") * 1000)
-    marked = with_watermark_column(rows, ["line_no"], "ts_ms", delay_s)
+    marked = with_watermark_column(rows, ["line_no"], "ts_ms", delay_s, _line_buckets(spark, base))
     start = gapped_window_start_ms(F.col("ts_ms"), size_s * 1000, slide_s * 1000)
     windowed = marked.withColumn("window_end_ms", start + F.lit(size_s * 1000)).where(
         F.col("window_end_ms").isNotNull()
@@ -204,11 +226,17 @@ def category_top2_changelog(spark: SparkSession, base: str, batches: int = 64) -
     ``batches`` arrival ranges: after each range, rows that left the top two
     are retracted (``is_add`` false) and rows that entered are added."""
     rows = _valid_lines(spark, base)
-    snaps = snapshots_by_arrival(
-        rows, "line_no", ["category_id"], [F.count(F.lit(1)).alias("cnt")], batches, value_cols=["cnt"]
+    snaps, last = snapshots_by_arrival(
+        rows,
+        "line_no",
+        ["category_id"],
+        [F.count(F.lit(1)).alias("cnt")],
+        batches,
+        value_cols=["cnt"],
+        bounds=_line_bounds(spark, base),
     )
     ranked = top_n(snaps, 2, [F.col("cnt").desc(), F.col("category_id").asc()], partition_by=["batch"])
-    return changelog_from_snapshots(ranked.select("batch", "rownum", "category_id", "cnt"), "batch")
+    return changelog_from_snapshots(ranked.select("batch", "rownum", "category_id", "cnt"), "batch", last)
 
 
 __all__ = [

@@ -17,6 +17,7 @@ from eventlens.functions import json as J
 from eventlens.functions.text import plain_decimal_text
 from eventlens.operators import envelopes as E
 from eventlens.operators.changelog import changelog_from_snapshots, snapshots_by_arrival
+from eventlens.operators.ordering import plan_buckets
 from eventlens.operators.windows import with_watermark_column
 from eventlens.sources.tables import read_table
 
@@ -124,16 +125,18 @@ def kpi_board_changelog(spark: SparkSession, base: str, batches: int = 64) -> Da
     ranges: when a metric changes, its old row is retracted (``is_add``
     false) and the new row added."""
     recs = metric_records(spark, base)
-    snaps = snapshots_by_arrival(
+    raw = read_table(spark, base, TOPIC, ["msg_offset"]).agg(F.min("msg_offset"), F.max("msg_offset")).first()
+    snaps, last = snapshots_by_arrival(
         recs,
         "msg_offset",
         ["metric"],
         [F.count(F.lit(1)).alias("count"), F.sum("amount").alias("exact_sum")],
         batches,
         value_cols=["count", "exact_sum"],
+        bounds=(raw[0], raw[1]),
     )
     board = snaps.select("batch", "metric", "count", E.round_money(F.col("exact_sum")).alias("sum"))
-    return changelog_from_snapshots(board, "batch")
+    return changelog_from_snapshots(board, "batch", last)
 
 
 def unnest_registrations(spark: SparkSession, base: str) -> DataFrame:
@@ -153,8 +156,8 @@ def unnest_prescriptions(spark: SparkSession, base: str) -> DataFrame:
 
 def _records_with(spark: SparkSession, base: str, code: int, fields: dict[str, tuple[str, str]]) -> DataFrame:
     """Records of one type with a few typed fields (read by name, any spelling)."""
-    recs = E.unnest(E.route(_topic(spark, base)).where(F.col("type") == code))
-    cols = [E.typed_value(E.field_text(F.col("record"), src), t).alias(name) for name, (src, t) in fields.items()]
+    recs = E.record_maps(E.unnest(E.route(_topic(spark, base)).where(F.col("type") == code)))
+    cols = [E.typed_value(J.record_text(F.col("_m"), src), t).alias(name) for name, (src, t) in fields.items()]
     return recs.select("msg_offset", "position", *cols)
 
 
@@ -164,7 +167,8 @@ def registrations_per_10min(spark: SparkSession, base: str, delay_s: int = 20) -
     recs = _records_with(
         spark, base, E.REGISTRATION, {"ts": ("ts", "bigint"), "hospital_soid": ("HospitalSoid", E.ID)}
     ).where(F.col("ts").isNotNull() & F.col("hospital_soid").isNotNull())
-    marked = with_watermark_column(recs, ["msg_offset", "position"], "ts", delay_s)
+    buckets = plan_buckets(read_table(spark, base, TOPIC, ["msg_offset"]), "msg_offset")
+    marked = with_watermark_column(recs, ["msg_offset", "position"], "ts", delay_s, buckets)
     start = F.col("ts") - F.pmod(F.col("ts"), F.lit(600_000))
     kept = marked.withColumn("_start", start).where(
         F.col("watermark_ms").isNull() | (F.col("_start") + F.lit(600_000) > F.col("watermark_ms"))

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.operators.ingest import parse_order_messages, split_valid
+from eventlens.operators.ordering import OrderBuckets, plan_buckets
 from eventlens.operators.windows import session_aggregate, window_aggregate, with_watermark_column
 from eventlens.sources.tables import read_table
 
@@ -38,11 +39,18 @@ def order_bad_messages(spark: SparkSession, base: str) -> DataFrame:
     return bad.select("msg_offset", "value")
 
 
+def _offset_buckets(spark: SparkSession, base: str) -> OrderBuckets:
+    """Arrival ranges planned on the raw ``msg_offset`` column."""
+    return plan_buckets(read_table(spark, base, "order_messages", ["msg_offset"]), "msg_offset")
+
+
 def _timed(spark: SparkSession, base: str) -> DataFrame:
     return orders(spark, base).withColumn("event_time", F.timestamp_millis("rowtime"))
 
 
-def windowed_amounts(df: DataFrame, size_s: float, slide_s: float | None, delay_s: float) -> DataFrame:
+def windowed_amounts(
+    df: DataFrame, size_s: float, slide_s: float | None, delay_s: float, buckets: OrderBuckets | None = None
+) -> DataFrame:
     """Amount per user, product and window, late rows dropped per window."""
     sums = window_aggregate(
         df,
@@ -52,18 +60,19 @@ def windowed_amounts(df: DataFrame, size_s: float, slide_s: float | None, delay_
         size_s,
         slide_s,
         lateness=(["msg_offset"], delay_s),
+        buckets=buckets,
     )
     return sums.select("user", "product", F.col("window.start").alias("window_start"), "amount_sum")
 
 
 def order_tumbling_sums(spark: SparkSession, base: str) -> DataFrame:
     """Amount per user and product in 2 s windows with a 2 s watermark."""
-    return windowed_amounts(_timed(spark, base), 2, None, 2)
+    return windowed_amounts(_timed(spark, base), 2, None, 2, _offset_buckets(spark, base))
 
 
 def order_hopping_sums(spark: SparkSession, base: str) -> DataFrame:
     """Amount per user and product in 10 s windows sliding every 5 s."""
-    return windowed_amounts(_timed(spark, base), 10, 5, 2)
+    return windowed_amounts(_timed(spark, base), 10, 5, 2, _offset_buckets(spark, base))
 
 
 def order_session_sums(spark: SparkSession, base: str, gap_s: float = 12) -> DataFrame:
@@ -83,7 +92,9 @@ def order_session_sums(spark: SparkSession, base: str, gap_s: float = 12) -> Dat
 def late_order_rows(spark: SparkSession, base: str, delay_ms: int = 3500) -> DataFrame:
     """Orders whose rowtime is below the watermark (largest earlier rowtime
     minus ``delay_ms``) when they arrive."""
-    marked = with_watermark_column(orders(spark, base), ["msg_offset"], "rowtime", delay_ms / 1000)
+    marked = with_watermark_column(
+        orders(spark, base), ["msg_offset"], "rowtime", delay_ms / 1000, _offset_buckets(spark, base)
+    )
     late = marked.where(F.col("rowtime") < F.col("watermark_ms"))
     return late.select(
         "msg_offset",

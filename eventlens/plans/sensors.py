@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from eventlens.functions.text import field, java_double_text, split_fields, strict_integer
 from eventlens.operators.ingest import parse_sensor_lines, split_valid
 from eventlens.operators.merge import co_map, select_branch, split_tags, union_all
-from eventlens.operators.ordering import running_occurrence
+from eventlens.operators.ordering import OrderBuckets, plan_buckets, running_occurrence
 from eventlens.operators.windows import count_windows, window_aggregate
 from eventlens.sources.tables import read_table
 
@@ -28,6 +28,11 @@ def _raw(spark: SparkSession, base: str, *channels: str) -> DataFrame:
     return df.where(F.col("channel").isin(*channels)) if channels else df
 
 
+def _line_buckets(spark: SparkSession, base: str) -> OrderBuckets:
+    """Arrival ranges planned on the raw ``line_no`` column."""
+    return plan_buckets(read_table(spark, base, "sensor_lines", ["line_no"]), "line_no")
+
+
 def readings(spark: SparkSession, base: str, *channels: str) -> DataFrame:
     """Valid readings of the given channels (all channels by default)."""
     good, _ = split_valid(parse_sensor_lines(_raw(spark, base, *channels)))
@@ -74,7 +79,7 @@ def sensor_co_map_merge(spark: SparkSession, base: str) -> DataFrame:
     return co_map(high, low, _to_id, _to_id)
 
 
-def rolling_first_time_plus_steps(df: DataFrame) -> DataFrame:
+def rolling_first_time_plus_steps(df: DataFrame, buckets: OrderBuckets | None = None) -> DataFrame:
     """Per sensor, fold readings in arrival order: the k-th reading emits the
     first reading's timestamp plus ``k - 1`` and its own temperature.
 
@@ -82,7 +87,7 @@ def rolling_first_time_plus_steps(df: DataFrame) -> DataFrame:
     (split across arrival ranges for busy sensors) and a per-key first value
     (a partial aggregate), with no per-key state held in one task.
     """
-    numbered = running_occurrence(df, ["id"], ["line_no"], "_k")
+    numbered = running_occurrence(df, ["id"], ["line_no"], "_k", buckets)
     first = df.groupBy("id").agg(F.min_by("timestamp", "line_no").alias("_first_ts"))
     out = numbered.join(first, "id")
     return out.select(
@@ -92,7 +97,8 @@ def rolling_first_time_plus_steps(df: DataFrame) -> DataFrame:
 
 def sensor_rolling_reduce(spark: SparkSession, base: str) -> DataFrame:
     """The rolling fold over the ``file`` feed, one output per reading."""
-    return rolling_first_time_plus_steps(readings(spark, base, "file").select("line_no", "id", "timestamp", "temperature"))
+    rows = readings(spark, base, "file").select("line_no", "id", "timestamp", "temperature")
+    return rolling_first_time_plus_steps(rows, _line_buckets(spark, base))
 
 
 def reading_tumbling_counts(spark: SparkSession, base: str) -> DataFrame:
@@ -118,7 +124,13 @@ def sensor_window_counts_end(spark: SparkSession, base: str) -> DataFrame:
         "line_no", "id", F.timestamp_seconds("timestamp").alias("event_time")
     )
     counts = window_aggregate(
-        rows, "event_time", ["id"], [F.count(F.lit(1)).alias("cnt")], 10, lateness=(["line_no"], 0)
+        rows,
+        "event_time",
+        ["id"],
+        [F.count(F.lit(1)).alias("cnt")],
+        10,
+        lateness=(["line_no"], 0),
+        buckets=_line_buckets(spark, base),
     )
     return counts.select("id", F.col("window.end").alias("window_end"), "cnt")
 
@@ -152,6 +164,7 @@ def sensor_count_windows(spark: SparkSession, base: str, size: int = 100) -> Dat
             F.max("line_no").alias("last_line_no"),
             F.sum("lead").alias("id_sum"),
         ],
+        buckets=_line_buckets(spark, base),
     )
 
 

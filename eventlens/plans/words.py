@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.functions.text import tokens
-from eventlens.operators.ordering import running_occurrence
+from eventlens.operators.ordering import OrderBuckets, plan_buckets, running_occurrence
 from eventlens.sources.tables import read_table
 
 
@@ -32,12 +32,16 @@ def word_counts(lines: DataFrame, line_col: str = "line") -> DataFrame:
     return words.groupBy("word").agg(F.count(F.lit(1)).alias("cnt"))
 
 
-def running_word_counts(lines: DataFrame, order_col: str = "line_no", line_col: str = "line") -> DataFrame:
+def running_word_counts(
+    lines: DataFrame, order_col: str = "line_no", line_col: str = "line", buckets: OrderBuckets | None = None
+) -> DataFrame:
     """For each non-empty token occurrence in (line, position) order, the
     number of occurrences of its word so far.  Frequent words are split into
     arrival ranges, so no task holds all occurrences of one word."""
     toks = tokenize(lines.select(order_col, line_col), line_col).where(F.col("word") != "")
-    return running_occurrence(toks, ["word"], [order_col, "position"], "cnt")
+    if buckets is None:
+        buckets = plan_buckets(lines.select(order_col), order_col)
+    return running_occurrence(toks, ["word"], [order_col, "position"], "cnt", buckets)
 
 
 def _lines(spark: SparkSession, base: str) -> DataFrame:

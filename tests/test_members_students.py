@@ -116,3 +116,17 @@ def test_student_topic_decodes(spark, sf01):
     assert 0.95 * n_all <= len(rows) < n_all
     assert all(0 <= r["age"] <= 30 for r in rows)
     assert all(r["timestamp"].year == 2026 for r in rows)
+
+
+def test_registered_aggregate_matches_accumulator(spark):
+    # Made-up groups for the test: a NULL key, NULL values and a lone value.
+    from eventlens.functions.accumulators import SUM_AS_DOUBLE, aggregate_with
+    from eventlens.functions.udfs import register_functions
+
+    register_functions(spark)
+    rows = [(1, 7), (1, 7), (1, 7), (2, None), (None, 5), (None, None), (3, 2**40)]
+    df = spark.createDataFrame(rows, "k bigint, v bigint")
+    df.createOrReplaceTempView("agg_input")
+    via_sql = {r["k"]: r["s"] for r in spark.sql("SELECT k, aggretrans(v) AS s FROM agg_input GROUP BY k").collect()}
+    via_job = {r["k"]: r["s"] for r in aggregate_with(df, ["k"], "v", SUM_AS_DOUBLE, "s").collect()}
+    assert via_sql == via_job == {1: 21.0, 2: None, None: 5.0, 3: float(2**40)}
