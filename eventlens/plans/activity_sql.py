@@ -70,3 +70,8 @@ SELECT user_id, make_timestamp(ws * 1000000) AS window_start, CAST(rn AS INTEGER
   FROM kept WHERE temperature IS NOT NULL)
 WHERE rn <= 2
 """
+
+ACTIVITY_BAD_MESSAGES_SQL = f"""
+WITH {VALID_ACTIVITY_CTE}
+SELECT msg_offset, value FROM activity_messages WHERE msg_offset NOT IN (SELECT msg_offset FROM activity)
+"""

@@ -73,3 +73,8 @@ ORDER_PRODUCT_TOTALS_SQL = f"""
 WITH {VALID_ORDERS_CTE}
 SELECT product, count(*) AS orders, sum(amount) AS amount_sum FROM valid_orders GROUP BY product
 """
+
+ORDER_BAD_MESSAGES_SQL = f"""
+WITH {VALID_ORDERS_CTE}
+SELECT msg_offset, value FROM order_messages WHERE msg_offset NOT IN (SELECT msg_offset FROM valid_orders)
+"""

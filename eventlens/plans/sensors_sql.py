@@ -114,3 +114,9 @@ SENSOR_LATEST_HASH_SQL = f"""
 WITH {VALID_READINGS_CTE}
 SELECT id, arg_max(temperature_text, line_no) AS temperature FROM valid_readings GROUP BY id
 """
+
+SENSOR_BAD_LINES_SQL = f"""
+WITH {VALID_READINGS_CTE}
+SELECT line_no, channel, line FROM sensor_lines
+WHERE line_no NOT IN (SELECT line_no FROM valid_readings)
+"""
