@@ -143,6 +143,7 @@ def running_occurrence(
     order_cols: Sequence[str],
     out_col: str,
     buckets: OrderBuckets | None = None,
+    first_of: dict[str, str] | None = None,
 ) -> DataFrame:
     """Add ``out_col``: for each row, how many rows of its key come at or
     before it in ``order_cols`` order (1 for a key's first row).
@@ -150,27 +151,36 @@ def running_occurrence(
     Equivalent to ``row_number()`` over ``partitionBy(keys)``, but a key
     holding a large share of all rows is processed as many (key, range)
     pieces whose offsets come from a per-key prefix sum of piece sizes.
+    ``first_of`` maps output columns to value columns whose value at the
+    key's first row (in ``order_cols`` order) is added to every row of the
+    key; it travels with the piece offsets, so no join on the bare key (which
+    a hot key would skew) is needed.
     """
     keys, order_cols = list(keys), list(order_cols)
+    first_of = dict(first_of or {})
     if buckets is None:
         buckets = plan_buckets(df, order_cols[0])
     b = _with_bucket(df, order_cols, buckets)
-    pieces = b.groupBy(*keys, BUCKET).agg(F.count(F.lit(1)).alias("_piece_rows"))
+    order_key = F.struct(*order_cols)
+    pieces = b.groupBy(*keys, BUCKET).agg(
+        F.count(F.lit(1)).alias("_piece_rows"),
+        *[F.min_by(v, order_key).alias(f"_piece_{o}") for o, v in first_of.items()],
+    )
+    per_key = Window.partitionBy(*keys).orderBy(BUCKET)
     offsets = pieces.select(
         *keys,
         BUCKET,
         F.coalesce(
-            F.sum("_piece_rows").over(
-                Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-            ),
+            F.sum("_piece_rows").over(per_key.rowsBetween(Window.unboundedPreceding, -1)),
             F.lit(0),
         ).alias("_piece_offset"),
+        *[F.first(f"_piece_{o}").over(per_key).alias(o) for o in first_of],
     )
     inside = Window.partitionBy(*keys, BUCKET).orderBy(*order_cols)
     numbered = b.withColumn("_inside_no", F.row_number().over(inside))
     cond = [numbered[k].eqNullSafe(offsets[k]) for k in keys] + [numbered[BUCKET] == offsets[BUCKET]]
     joined = numbered.join(offsets, cond, "inner").select(
-        numbered["*"], offsets["_piece_offset"]
+        numbered["*"], offsets["_piece_offset"], *[offsets[o] for o in first_of]
     )
     return joined.withColumn(out_col, F.col("_piece_offset") + F.col("_inside_no")).drop(
         BUCKET, "_inside_no", "_piece_offset"

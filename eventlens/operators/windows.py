@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlens.operators.ordering import OrderBuckets, global_ordinal, prior_max
@@ -129,18 +129,49 @@ def session_aggregate(
     df: DataFrame,
     time_col: str,
     keys: Sequence[str],
-    aggs: Sequence[Column],
+    sums: dict[str, Column],
     gap_s: float,
+    bucket_s: float | None = None,
 ) -> DataFrame:
-    """Aggregate per key and session: a session closes after ``gap_s``
-    without rows (rows exactly one gap apart share a session).  The result
-    has a ``session_window`` struct whose end is the last row plus the gap.
-
-    Spark merges sessions within each input partition before the shuffle
-    when ``spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition``
-    is enabled, so a busy key ships partial sessions rather than raw rows.
+    """Per key and session, the sums of the given per-row columns; a session
+    closes after ``gap_s`` without rows (rows exactly one gap apart share a
+    session).  Returns ``keys``, ``session_window`` (``start`` = first row,
+    ``end`` = last row plus the gap) and one column per sum.
+
+    A batch frame is sessionized in two steps so that no task holds all rows
+    of one key: sessions are first built within (key, time bucket of
+    ``bucket_s``, default an hour or four gaps) with Spark's
+    ``session_window``, which shuffles by key and bucket; the much smaller
+    table of partial sessions is then merged across bucket edges with a
+    per-key window.  A stream uses ``session_window`` directly.
     """
-    return df.groupBy(*keys, F.session_window(time_col, _interval(gap_s)).alias("session_window")).agg(*aggs)
+    keys = list(keys)
+    if df.isStreaming:
+        return df.groupBy(*keys, F.session_window(time_col, _interval(gap_s)).alias("session_window")).agg(
+            *[F.sum(c).alias(n) for n, c in sums.items()]
+        )
+    gap_us = _ms(gap_s) * 1000
+    bucket_us = _ms(bucket_s or max(3600.0, 4 * gap_s)) * 1000
+    t = F.col(time_col)
+    rows = df.where(t.isNotNull()).select(
+        *keys, t.alias("_t"), *[c.alias(n) for n, c in sums.items()]
+    ).withColumn("_tb", F.floor(F.unix_micros("_t") / F.lit(bucket_us)))
+    partial = rows.groupBy(*keys, "_tb", F.session_window("_t", _interval(gap_s)).alias("_sw")).agg(
+        F.min("_t").alias("_first"), F.max("_t").alias("_last"), *[F.sum(n).alias(n) for n in sums]
+    )
+    w = Window.partitionBy(*keys).orderBy("_first")
+    prev_last = F.lag("_last").over(w)
+    starts = prev_last.isNull() | (F.unix_micros("_first") - F.unix_micros(prev_last) > F.lit(gap_us))
+    numbered = partial.withColumn("_start", starts.cast("int")).withColumn(
+        "_sid", F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, 0))
+    )
+    merged = numbered.groupBy(*keys, "_sid").agg(
+        F.min("_first").alias("_first"), F.max("_last").alias("_last"), *[F.sum(n).alias(n) for n in sums]
+    )
+    window = F.struct(
+        F.col("_first").alias("start"), F.timestamp_micros(F.unix_micros("_last") + F.lit(gap_us)).alias("end")
+    )
+    return merged.select(*keys, window.alias("session_window"), *sums)
 
 
 def count_windows(

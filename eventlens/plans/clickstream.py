@@ -125,7 +125,7 @@ def user_click_sessions(spark: SparkSession, base: str, gap_s: int = 1800) -> Da
         rows,
         "event_time",
         ["user_id"],
-        [F.count(F.lit(1)).alias("events"), F.count(F.when(F.col("behavior") == VIEW, F.lit(1))).alias("views")],
+        {"events": F.lit(1), "views": F.when(F.col("behavior") == VIEW, 1).otherwise(0)},
         gap_s,
     )
     return sessions.select(

@@ -78,7 +78,7 @@ def order_hopping_sums(spark: SparkSession, base: str) -> DataFrame:
 def order_session_sums(spark: SparkSession, base: str, gap_s: float = 12) -> DataFrame:
     """Amount per user and product in sessions closed by ``gap_s`` of silence."""
     sessions = session_aggregate(
-        _timed(spark, base), "event_time", ["user", "product"], [F.sum("amount").alias("amount_sum")], gap_s
+        _timed(spark, base), "event_time", ["user", "product"], {"amount_sum": F.col("amount")}, gap_s
     )
     return sessions.select(
         "user",

@@ -83,13 +83,11 @@ def rolling_first_time_plus_steps(df: DataFrame, buckets: OrderBuckets | None =
     """Per sensor, fold readings in arrival order: the k-th reading emits the
     first reading's timestamp plus ``k - 1`` and its own temperature.
 
-    The fold is closed-form, so it runs as a per-key occurrence number
-    (split across arrival ranges for busy sensors) and a per-key first value
-    (a partial aggregate), with no per-key state held in one task.
+    The fold is closed-form, so it runs as a per-key occurrence number and
+    the key's first timestamp, both computed per (sensor, arrival range)
+    piece, so a busy sensor is spread over many tasks.
     """
-    numbered = running_occurrence(df, ["id"], ["line_no"], "_k", buckets)
-    first = df.groupBy("id").agg(F.min_by("timestamp", "line_no").alias("_first_ts"))
-    out = numbered.join(first, "id")
+    out = running_occurrence(df, ["id"], ["line_no"], "_k", buckets, first_of={"_first_ts": "timestamp"})
     return out.select(
         "line_no", "id", (F.col("_first_ts") + F.col("_k") - 1).alias("timestamp"), "temperature"
     )
