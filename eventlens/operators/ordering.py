@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 
 BUCKET = "_order_bucket"
 DEFAULT_ROWS_PER_BUCKET = 2_000_000
-DEFAULT_MAX_BUCKETS = 65_536
+DEFAULT_MAX_BUCKETS = 262_144
 
 
 @dataclass(frozen=True)

@@ -223,3 +223,51 @@ def write_kafka(df: DataFrame, servers: str, topic: str, checkpoint: str | None
         return df.writeStream.format("kafka").options(**opts).option("checkpointLocation", checkpoint).start()
     df.write.format("kafka").options(**opts).save()
     return None
+
+
+def to_append(df: DataFrame, fmt: str, path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Emit each result row once: append mode to a file sink.  Windowed
+    aggregates with a watermark emit each window when the watermark passes
+    its end."""
+    writer = df.writeStream.outputMode("append").format(fmt).option("checkpointLocation", checkpoint)
+    if trigger:
+        writer = writer.trigger(**trigger)
+    return writer.start(path)
+
+
+def write_with_quarantine(
+    parsed: DataFrame,
+    good_cols: Sequence[str],
+    bad_cols: Sequence[str],
+    good_path: str,
+    bad_path: str,
+    checkpoint: str | None = None,
+    valid_col: str = "valid",
+):
+    """Write the valid rows of a parsed frame to one table and the invalid
+    ones (with their raw text) to a quarantine table.
+
+    Batch: one pass over the input (persisted while both tables are
+    written).  Stream: one ``foreachBatch`` writing both tables per
+    micro-batch, partitioned by batch id so that a retried batch overwrites
+    its own files instead of appending them twice.
+    """
+
+    def write(batch: DataFrame, batch_id: int | None) -> None:
+        batch = batch.persist()
+        try:
+            good = batch.where(F.col(valid_col)).select(*good_cols)
+            bad = batch.where(~F.col(valid_col)).select(*bad_cols)
+            if batch_id is None:
+                good.write.mode("append").parquet(good_path)
+                bad.write.mode("append").parquet(bad_path)
+            else:
+                good.write.mode("overwrite").parquet(f"{good_path}/batch_id={batch_id}")
+                bad.write.mode("overwrite").parquet(f"{bad_path}/batch_id={batch_id}")
+        finally:
+            batch.unpersist()
+
+    if parsed.isStreaming:
+        return parsed.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).start()
+    write(parsed, None)
+    return None

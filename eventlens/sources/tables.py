@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def table_path(base: str, name: str) -> str:
@@ -51,3 +52,54 @@ def read_lines(spark: SparkSession, path: str, streaming: bool = False) -> DataF
 def from_rows(spark: SparkSession, rows: Sequence, schema) -> DataFrame:
     """Literal rows as a table."""
     return spark.createDataFrame(list(rows), schema)
+
+
+def read_csv(
+    spark: SparkSession,
+    path: str,
+    schema: str | None = None,
+    header: bool = True,
+    columns: Sequence[str | int] | None = None,
+) -> DataFrame:
+    """CSV files with quoting (a doubled quote is one quote); ``columns``
+    picks fields by header name or by 0-based position."""
+    reader = spark.read.option("header", header).option("quote", '"').option("escape", '"')
+    df = reader.schema(schema).csv(path) if schema else reader.csv(path)
+    if columns:
+        df = df.select(*[df.columns[c] if isinstance(c, int) else c for c in columns])
+    return df
+
+
+def read_kafka(
+    spark: SparkSession,
+    servers: str,
+    topic: str,
+    starting_offsets: str = "earliest",
+    streaming: bool = True,
+) -> DataFrame:
+    """Topic messages as ``msg_offset``, ``arrival_ms``, ``value`` (text),
+    plus ``partition`` for ordering within a partition; needs Spark's Kafka
+    connector on the classpath.  ``starting_offsets`` is ``earliest``,
+    ``latest`` or Kafka's JSON offsets."""
+    reader = spark.readStream if streaming else spark.read
+    raw = (
+        reader.format("kafka")
+        .option("kafka.bootstrap.servers", servers)
+        .option("subscribe", topic)
+        .option("startingOffsets", starting_offsets)
+        .load()
+    )
+    return raw.select(
+        F.col("offset").alias("msg_offset"),
+        F.unix_millis("timestamp").alias("arrival_ms"),
+        F.col("value").cast("string").alias("value"),
+        "partition",
+    )
+
+
+def register_view(df: DataFrame, name: str, renames: dict[str, str] | None = None) -> DataFrame:
+    """Expose a frame to SQL under ``name``, optionally renaming columns."""
+    if renames:
+        df = df.withColumnsRenamed(renames)
+    df.createOrReplaceTempView(name)
+    return df

@@ -13,8 +13,11 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 
+import json
+
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 
@@ -74,3 +77,38 @@ def first_time_plus_steps_stream(df: DataFrame) -> DataFrame:
     return df.select("line_no", "id", "timestamp", "temperature").groupBy("id").applyInPandasWithState(
         fold, out_schema, "first_ts long, seen long", "append", GroupStateTimeout.NoTimeout
     )
+
+
+def count_windows_stream(df: DataFrame, order: str, value: str, size: int, key: str | None = None) -> DataFrame:
+    """Count windows on a stream: per key (or for the whole stream), sum
+    ``value`` over each full block of ``size`` rows in ``order`` order and
+    emit ``window_no``, ``first``, ``last`` (order values) and ``total``
+    when the block is complete.  Rows of an incomplete block wait in the
+    state store across micro-batches.  Without a key the stream's rows all
+    share one state, so throughput is bounded by one task."""
+    group = key or "_all"
+    src = df if key else df.withColumn("_all", F.lit(0))
+    out_schema = f"`{group}` {src.schema[group].dataType.simpleString()}, window_no long, first long, last long, total long"
+
+    def fold(keys, chunks, state):
+        if state.exists:
+            done, pending_json = state.get
+            pending = json.loads(pending_json)
+        else:
+            done, pending = 0, []
+        rows = _sorted_rows(chunks, [order])
+        if not rows.empty:
+            pending += [[int(o), None if pd.isna(v) else int(v)] for o, v in zip(rows[order], rows[value])]
+        out = []
+        while len(pending) >= size:
+            block, pending = pending[:size], pending[size:]
+            vals = [v for _, v in block if v is not None]
+            out.append((keys[0], done, block[0][0], block[-1][0], sum(vals) if vals else None))
+            done += 1
+        state.update((done, json.dumps(pending)))
+        if out:
+            yield pd.DataFrame(out, columns=[group, "window_no", "first", "last", "total"])
+
+    return src.groupBy(group).applyInPandasWithState(
+        fold, out_schema, "done long, pending string", "append", GroupStateTimeout.NoTimeout
+    )
