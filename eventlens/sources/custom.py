@@ -18,6 +18,8 @@ from collections.abc import Iterator
 
 from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceStreamReader, InputPartition
 
+from eventlens.workers import ship_with_tasks
+
 
 class OffsetRange(InputPartition):
     def __init__(self, start: int, end: int):
@@ -165,3 +167,5 @@ class OffsetFeedSource(DataSource):
 
 def register_feed_source(spark) -> None:
     spark.dataSource.register(OffsetFeedSource)
+
+ship_with_tasks(__name__)

@@ -20,6 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
+from eventlens.workers import ship_with_tasks
+
 
 def _sorted_rows(chunks: Iterator[pd.DataFrame], order: Sequence[str]) -> pd.DataFrame:
     frames = list(chunks)
@@ -112,3 +114,5 @@ def count_windows_stream(df: DataFrame, order: str, value: str, size: int, key:
     return src.groupBy(group).applyInPandasWithState(
         fold, out_schema, "done long, pending string", "append", GroupStateTimeout.NoTimeout
     )
+
+ship_with_tasks(__name__)

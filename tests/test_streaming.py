@@ -38,6 +38,8 @@ def split_topic(base: str, name: str, order_col: str, dest: str, parts: int) ->
             f"COPY (SELECT * FROM '{base}/{name}.parquet' WHERE {order_col} >= {lo + i * step} "
             f"AND {order_col} < {lo + (i + 1) * step} ORDER BY {order_col}) TO '{f}' (FORMAT parquet)"
         )
+        # The file source takes files in modification-time order; make it the arrival order.
+        os.utime(f, (1_700_000_000 + i * 60, 1_700_000_000 + i * 60))
         files.append(f)
     return files
 

@@ -4,6 +4,7 @@ quarantine writers and count windows behave the same on streams and batch."""
 from __future__ import annotations
 
 import datetime as dt
+import os
 from pathlib import Path
 
 from pyspark.sql import functions as F
@@ -28,7 +29,11 @@ def test_late_rows_fixture_on_a_stream(spark, scratch):
     base = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
     for i, secs in enumerate([[1, 2], [30], [3], [40], [4]]):
         rows = [(i * 10 + j, base + dt.timedelta(seconds=s)) for j, s in enumerate(secs)]
-        spark.createDataFrame(rows, "seq long, t timestamp").write.parquet(str(folder / f"part-{i}"))
+        part = folder / f"part-{i}"
+        spark.createDataFrame(rows, "seq long, t timestamp").coalesce(1).write.parquet(str(part))
+        # The file source takes files in modification-time order; make it the arrival order.
+        for f in part.iterdir():
+            os.utime(f, (1_700_000_000 + i * 60, 1_700_000_000 + i * 60))
     stream = spark.readStream.schema("seq long, t timestamp").option("maxFilesPerTrigger", 1).parquet(
         str(folder / "part-*")
     )
