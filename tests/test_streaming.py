@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import json
 import os
+import time
 import uuid
 from pathlib import Path
 
@@ -121,7 +122,8 @@ class FileHashClient:
     """Stand-in for a key-value store client: appends each HSET to a file."""
 
     def __init__(self, folder: str):
-        self.path = Path(folder) / f"{uuid.uuid4().hex}.jsonl"
+        # Files are replayed in name order, which is the order they were opened.
+        self.path = Path(folder) / f"{time.time_ns():020d}-{uuid.uuid4().hex}.jsonl"
         self.fh = open(self.path, "a")
 
     def hset(self, key, mapping):
@@ -263,3 +265,40 @@ def test_custom_sink_receives_every_row(spark, sf01, scratch):
         tuple(json.loads(l).values()) for p in Path(folder).glob("*.jsonl") for l in p.read_text().splitlines()
     )
     assert got == sorted(tuple(r) for r in df.collect())
+
+
+def test_kpi_board_job_resumes_and_sets_hashes(spark, sf01, scratch):
+    from eventlens.streaming import jobs
+
+    files = split_topic(sf01, "his_envelopes", "msg_offset", scratch, 3)
+    folder = f"{scratch}/hashes"
+    os.makedirs(folder)
+    show = hide(files[1:])
+    for restart in range(2):
+        for q in jobs.kpi_board(spark, scratch, FileHashFactory(folder), f"{scratch}/quarantine",
+                                {"availableNow": True}):
+            q.awaitTermination()
+        if restart == 0:
+            show()
+    want: dict = {}
+    for r in hospital.kpi_hash_fields(spark, sf01).collect():
+        want.setdefault(r["key"], {})[r["field"]] = r["value"]
+    assert read_hashes(folder) == want
+    got_bad = spark.read.parquet(f"{scratch}/quarantine")
+    assert rows_of_spark(got_bad) == rows_of_spark(hospital.envelope_quarantine(spark, sf01))
+
+
+def test_top2_upsert_job(spark, sf01, scratch):
+    from eventlens.streaming import jobs
+
+    split_topic(sf01, "behavior_lines", "line_no", scratch, 2)
+    table: dict = {}
+
+    def apply(rows, keys, batch_id):
+        table.clear()
+        table.update({r["category_id"]: r["cnt"] for r in rows})
+
+    for q in jobs.category_top2_upsert(spark, scratch, apply, f"{scratch}/q", {"availableNow": True}):
+        q.awaitTermination()
+    want = {r["category_id"]: r["cnt"] for r in clickstream.category_top2_upsert(spark, sf01).collect()}
+    assert table == want
