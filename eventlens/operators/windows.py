@@ -100,14 +100,20 @@ def paned_hopping_count(
     map-side partial aggregation; only the pane counts are copied into the
     ``size / slide`` windows that contain them.  This keeps the expansion off
     the raw rows when the ratio is large (an hour sliding every five minutes
-    copies each row twelve times).  Returns ``window_start_s`` (epoch
-    seconds) with ``keys`` and ``out_col``.
+    copies each row twelve times), and the copies are summed where the
+    panes of a key already are, without another shuffle.  Returns
+    ``window_start_s`` (epoch seconds) with ``keys`` and ``out_col``.
     """
     if size_s % slide_s:
         raise ValueError("paned windows need a size that is a multiple of the slide")
     per_window = size_s // slide_s
     t = F.col(time_s_col)
     panes = df.groupBy(*keys, (t - F.pmod(t, F.lit(slide_s))).alias("_pane")).agg(F.count(F.lit(1)).alias("_n"))
+    if keys:
+        # A key has at most one row per pane, so even a hot key is small here;
+        # with the panes clustered by key, the window sums below need no
+        # further shuffle of the expanded rows.
+        panes = panes.repartition(*keys)
     expanded = panes.select(
         *keys,
         "_n",
