@@ -257,3 +257,36 @@ __all__ = [
     "late_click_lines",
     "user_click_sessions",
 ]
+
+
+def hourly_page_views(spark: SparkSession, base: str) -> DataFrame:
+    """Page views (behavior exactly ``pv``) per UTC hour of event time; the
+    hour is given by its start in epoch milliseconds."""
+    views = _behavior(spark, base, "behavior", "ts").where(F.col("behavior") == VIEW)
+    hour_ms = (F.col("ts") - F.pmod(F.col("ts"), F.lit(3600))) * F.lit(1000)
+    return views.groupBy(hour_ms.alias("hour_start_ms")).agg(F.count(F.lit(1)).alias("views"))
+
+
+def category_funnel(spark: SparkSession, base: str) -> DataFrame:
+    """Per category, how many distinct visitors viewed, carted, favoured and
+    bought, and the share of viewers who bought.
+
+    Exact distinct counts in two aggregations: first one row per (category,
+    visitor) with a flag per step (combined map-side, so a busy visitor or
+    category ships partial flags), then the flags are summed per category.
+    """
+    rows = _behavior(spark, base, "user_id", "category_id", "behavior").where(F.col("category_id").isNotNull())
+    b = F.col("behavior")
+    steps = {"pv": "viewers", "cart": "carters", "fav": "favourers", "buy": "buyers"}
+    per_user = rows.groupBy("category_id", "user_id").agg(
+        *[F.max((b == k).cast("int")).alias(k) for k in steps]
+    )
+    funnel = per_user.groupBy("category_id").agg(
+        *[F.sum(F.coalesce(F.col(k), F.lit(0))).alias(name) for k, name in steps.items()],
+        F.sum(F.when((F.col("pv") == 1) & (F.col("buy") == 1), 1).otherwise(0)).alias("viewer_buyers"),
+    )
+    return funnel.select(
+        "category_id",
+        *steps.values(),
+        F.when(F.col("viewers") > 0, F.round(F.col("viewer_buyers") / F.col("viewers"), 6)).alias("view_to_buy"),
+    )

@@ -130,3 +130,22 @@ c AS (SELECT category_id, count(*) AS cnt FROM valid_lines GROUP BY 1)
 SELECT category_id, cnt FROM (
   SELECT *, row_number() OVER (ORDER BY cnt DESC, category_id) AS rn FROM c) WHERE rn <= 2
 """
+
+HOURLY_PAGE_VIEWS_SQL = """
+SELECT (ts - ((ts % 3600) + 3600) % 3600) * 1000 AS hour_start_ms, count(*) AS views
+FROM user_behavior WHERE behavior = 'pv' GROUP BY 1
+"""
+
+CATEGORY_FUNNEL_SQL = """
+WITH u AS (
+  SELECT category_id, user_id,
+         max(CASE WHEN behavior = 'pv' THEN 1 ELSE 0 END) AS pv,
+         max(CASE WHEN behavior = 'cart' THEN 1 ELSE 0 END) AS cart,
+         max(CASE WHEN behavior = 'fav' THEN 1 ELSE 0 END) AS fav,
+         max(CASE WHEN behavior = 'buy' THEN 1 ELSE 0 END) AS buy
+  FROM user_behavior WHERE category_id IS NOT NULL GROUP BY 1, 2)
+SELECT category_id, CAST(sum(pv) AS BIGINT) AS viewers, CAST(sum(cart) AS BIGINT) AS carters,
+       CAST(sum(fav) AS BIGINT) AS favourers, CAST(sum(buy) AS BIGINT) AS buyers,
+       CASE WHEN sum(pv) > 0 THEN round(sum(pv * buy) / sum(pv), 6) END AS view_to_buy
+FROM u GROUP BY 1
+"""
