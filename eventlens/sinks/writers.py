@@ -49,7 +49,9 @@ def insert_into(df: DataFrame, table: str, checkpoint: str | None = None):
 class RowSink:
     """A user sink with set-up, per-row and close hooks (the protocol of
     Spark's ``foreach`` writer): ``open`` is called once per partition and
-    epoch and may return False to skip it."""
+    epoch and may return False to skip it.  A retried task delivers its rows
+    again, so ``process`` should be idempotent, or ``open`` should skip a
+    (partition, epoch) it has already committed."""
 
     def open(self, partition_id: int, epoch_id: int) -> bool:
         return True
@@ -178,15 +180,33 @@ def jdbc_upsert_statements(table: str, staging: str, columns: Sequence[str], key
     return [merge, delete]
 
 
-def jdbc_upsert(df: DataFrame, url: str, table: str, keys: Sequence[str], properties: dict | None = None) -> None:
+def jdbc_progress_statements(progress_table: str, table: str, batch_id: int) -> tuple[str, str, str]:
+    """SQL reading and recording the last batch applied to ``table``."""
+    check = f"SELECT max(\"batch_id\") FROM {progress_table} WHERE \"target\" = '{table}'"
+    delete = f"DELETE FROM {progress_table} WHERE \"target\" = '{table}'"
+    insert = f"INSERT INTO {progress_table} (\"target\", \"batch_id\") VALUES ('{table}', {int(batch_id)})"
+    return check, delete, insert
+
+
+def jdbc_upsert(
+    df: DataFrame,
+    url: str,
+    table: str,
+    keys: Sequence[str],
+    properties: dict | None = None,
+    batch_id: int | None = None,
+    progress_table: str | None = None,
+) -> bool:
     """Make database table ``table`` equal to ``df`` by key: write ``df`` to
-    a staging table with Spark's JDBC writer, then merge and delete missing
-    keys in one transaction over a JDBC connection from the driver."""
+    a staging table with Spark's JDBC writer, then merge, delete missing keys
+    and (with ``batch_id`` and ``progress_table``) record the batch in one
+    transaction over a JDBC connection.  A batch at or below the recorded
+    one is skipped, so a retried micro-batch changes nothing.  Returns
+    whether the table was changed."""
     properties = dict(properties or {})
     staging = f"{table}_staging"
     df.write.jdbc(url, staging, mode="overwrite", properties=properties)
-    spark = df.sparkSession
-    jvm = spark._jvm
+    jvm = df.sparkSession._jvm
     props = jvm.java.util.Properties()
     for k, v in properties.items():
         props.setProperty(k, v)
@@ -194,9 +214,20 @@ def jdbc_upsert(df: DataFrame, url: str, table: str, keys: Sequence[str], proper
     try:
         conn.setAutoCommit(False)
         stmt = conn.createStatement()
+        if batch_id is not None and progress_table:
+            check, delete, insert = jdbc_progress_statements(progress_table, table, batch_id)
+            rs = stmt.executeQuery(check)
+            last = rs.getObject(1) if rs.next() else None
+            if last is not None and int(last) >= batch_id:
+                conn.rollback()
+                return False
         for sql in jdbc_upsert_statements(table, staging, df.columns, keys):
             stmt.executeUpdate(sql)
+        if batch_id is not None and progress_table:
+            stmt.executeUpdate(delete)
+            stmt.executeUpdate(insert)
         conn.commit()
+        return True
     except Exception:
         conn.rollback()
         raise

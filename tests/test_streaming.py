@@ -302,3 +302,15 @@ def test_top2_upsert_job(spark, sf01, scratch):
         q.awaitTermination()
     want = {r["category_id"]: r["cnt"] for r in clickstream.category_top2_upsert(spark, sf01).collect()}
     assert table == want
+
+
+def test_upsert_statements_are_standard_sql():
+    from eventlens.sinks.writers import jdbc_progress_statements, jdbc_upsert_statements
+
+    merge, delete = jdbc_upsert_statements("top2", "top2_staging", ["category_id", "cnt"], ["category_id"])
+    assert merge.startswith("MERGE INTO top2 t USING top2_staging s ON t.\"category_id\" = s.\"category_id\"")
+    assert 'WHEN MATCHED THEN UPDATE SET "cnt" = s."cnt"' in merge
+    assert 'INSERT ("category_id", "cnt") VALUES (s."category_id", s."cnt")' in merge
+    assert delete.startswith("DELETE FROM top2 WHERE NOT EXISTS")
+    check, _, insert = jdbc_progress_statements("progress", "top2", 7)
+    assert "max(\"batch_id\")" in check and insert.endswith("('top2', 7)")
