@@ -120,3 +120,19 @@ def test_time_helpers_and_csv_reader(spark, scratch):
     assert [tuple(r) for r in rows] == [("M1", 'Doe, "J"'), ("M2", "Ann")]
     view = register_view(read_csv(spark, str(path)), "members_csv", {"phone": "tel"})
     assert "tel" in view.columns and spark.table("members_csv").count() == 2
+
+
+def test_declared_activity_stream_appends_each_row_once(spark, sf01, scratch):
+    from eventlens.plans import activity
+    from eventlens.sources.declare import declare_table
+
+    files = split_topic(sf01, "activity_messages", "msg_offset", scratch, 3)
+    cols = ["msg_offset", "user_id", "item_id", "behavior", "temperature", "app_time", "ts"]
+    show = hide(files[1:])
+    for restart in range(2):
+        rows = declare_table(spark, activity.activity_spec(scratch, "activity_stream"), streaming=True)
+        run_available(rows.select(*cols), f"{scratch}/out", f"{scratch}/ckpt")
+        if restart == 0:
+            show()
+    got = spark.read.parquet(f"{scratch}/out")
+    assert rows_of_spark(got) == rows_of_spark(activity.activity_stream_select(spark, sf01))
