@@ -108,8 +108,8 @@ def write_hashes(commands: DataFrame, client_factory: Callable[[], object], batc
 
     ``client_factory`` is called once per partition on the executors and
     must return an object with ``hset(key, mapping)`` (and optionally
-    ``close()``), such as a Redis client.  Fields of one key are sent
-    together in batches.  Setting a field replaces its value, so replaying
+    ``close()``), such as a Redis client.  Fields are sent in batches,
+    grouped by key.  Setting a field replaces its value, so replaying
     the same commands leaves the hashes unchanged.
     """
 
@@ -132,8 +132,9 @@ def write_hashes(commands: DataFrame, client_factory: Callable[[], object], batc
             if close:
                 close()
 
-    # All writes of one key go to one partition, in input order.
-    commands.repartition("key").foreachPartition(run)
+    # Each (key, field) carries its final value, so fields of one hash can be
+    # written by many tasks; writes of one field stay in one task, in order.
+    commands.repartition("key", "field").foreachPartition(run)
 
 
 def keyed_table_upsert(

@@ -112,7 +112,15 @@ FEEDS = {"parquet_table": ParquetTableFeed}
 
 
 def _feed(options: dict) -> OffsetFeed:
-    return FEEDS[options.get("feed", "parquet_table")](options)
+    """The feed named by option ``feed``: a key of ``FEEDS`` or a class
+    path ``package.module:ClassName`` importable on the executors."""
+    name = options.get("feed", "parquet_table")
+    if ":" in name:
+        import importlib
+
+        module, cls = name.split(":", 1)
+        return getattr(importlib.import_module(module), cls)(options)
+    return FEEDS[name](options)
 
 
 class _BatchReader(DataSourceReader):
