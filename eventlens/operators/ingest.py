@@ -17,8 +17,6 @@ from eventlens.operators.columns import compute_once
 
 VALID = "valid"
 
-# Clickstream CSV lines: user_id,item_id,category_id,behavior,ts
-BEHAVIOR_COLUMNS = ("user_id", "item_id", "category_id", "behavior", "ts")
 
 # Sensor feed channels and the delimiter each one uses.
 SENSOR_DELIMITERS = {"file": " ", "csv": ",", "tagged": "@"}

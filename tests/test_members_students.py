@@ -5,7 +5,6 @@ from __future__ import annotations
 
 import csv
 import json
-import struct
 
 import duckdb
 from hypothesis import given, settings
