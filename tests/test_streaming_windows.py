@@ -136,3 +136,29 @@ def test_declared_activity_stream_appends_each_row_once(spark, sf01, scratch):
             show()
     got = spark.read.parquet(f"{scratch}/out")
     assert rows_of_spark(got) == rows_of_spark(activity.activity_stream_select(spark, sf01))
+
+
+def test_job_starters_run_to_completion(spark, sf01, scratch):
+    from eventlens.plans import words
+    from eventlens.streaming import jobs
+
+    for name, col in [("order_messages", "msg_offset"), ("behavior_lines", "line_no"), ("text_lines", "line_no"),
+                      ("sensor_lines", "line_no")]:
+        split_topic(sf01, name, col, scratch, 2)
+    once = {"availableNow": True}
+    for q in jobs.order_window_sums(spark, scratch, f"{scratch}/ow", f"{scratch}/oq", trigger=once):
+        q.awaitTermination()
+    bad = spark.read.parquet(f"{scratch}/oq")
+    assert rows_of_spark(bad) == rows_of_spark(orders.order_bad_messages(spark, sf01))
+    assert spark.read.parquet(f"{scratch}/ow").count() > 0
+    q = jobs.behavior_ingest(spark, scratch, f"{scratch}/bi", f"{scratch}/bq")
+    q.processAllAvailable()
+    q.stop()
+    good = spark.read.parquet(f"{scratch}/bi").drop("batch_id")
+    assert rows_of_spark(good) == rows_of_spark(clickstream.behavior_ingest(spark, sf01))
+    jobs.running_word_count(spark, scratch, f"{scratch}/wc", once).awaitTermination()
+    assert rows_of_spark(spark.read.parquet(f"{scratch}/wc")) == rows_of_spark(words.running_word_count(spark, sf01))
+    jobs.sensor_rolling_reduce(spark, scratch, f"{scratch}/sr", once).awaitTermination()
+    assert rows_of_spark(spark.read.parquet(f"{scratch}/sr")) == rows_of_spark(
+        sensors.sensor_rolling_reduce(spark, sf01)
+    )
