@@ -30,6 +30,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 BUCKET = "_order_bucket"
 DEFAULT_ROWS_PER_BUCKET = 2_000_000
@@ -137,6 +138,19 @@ def global_ordinal(
     )
 
 
+def _null_safe_keys(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, list[str]]:
+    """Replace each key by a NULL-free copy plus a NULL flag, so that plain
+    equality on the copies matches NULL keys too and a window and a join on
+    them share one hash partitioning."""
+    cols = {}
+    for i, k in enumerate(keys):
+        dtype = df.schema[k].dataType
+        default = F.lit("") if isinstance(dtype, StringType) else F.lit(0).cast(dtype)
+        cols[f"_key{i}"] = F.coalesce(F.col(k), default)
+        cols[f"_null{i}"] = F.col(k).isNull()
+    return df.withColumns(cols), list(cols)
+
+
 def running_occurrence(
     df: DataFrame,
     keys: Sequence[str],
@@ -154,21 +168,22 @@ def running_occurrence(
     ``first_of`` maps output columns to value columns whose value at the
     key's first row (in ``order_cols`` order) is added to every row of the
     key; it travels with the piece offsets, so no join on the bare key (which
-    a hot key would skew) is needed.
+    a hot key would skew) is needed.  The rows are shuffled once, by key and
+    range; the piece offsets join them there.
     """
     keys, order_cols = list(keys), list(order_cols)
     first_of = dict(first_of or {})
     if buckets is None:
         buckets = plan_buckets(df, order_cols[0])
-    b = _with_bucket(df, order_cols, buckets)
+    b, skeys = _null_safe_keys(_with_bucket(df, order_cols, buckets), keys)
     order_key = F.struct(*order_cols)
-    pieces = b.groupBy(*keys, BUCKET).agg(
+    pieces = b.groupBy(*skeys, BUCKET).agg(
         F.count(F.lit(1)).alias("_piece_rows"),
         *[F.min_by(v, order_key).alias(f"_piece_{o}") for o, v in first_of.items()],
     )
-    per_key = Window.partitionBy(*keys).orderBy(BUCKET)
+    per_key = Window.partitionBy(*skeys).orderBy(BUCKET)
     offsets = pieces.select(
-        *keys,
+        *skeys,
         BUCKET,
         F.coalesce(
             F.sum("_piece_rows").over(per_key.rowsBetween(Window.unboundedPreceding, -1)),
@@ -176,12 +191,9 @@ def running_occurrence(
         ).alias("_piece_offset"),
         *[F.first(f"_piece_{o}").over(per_key).alias(o) for o in first_of],
     )
-    inside = Window.partitionBy(*keys, BUCKET).orderBy(*order_cols)
+    inside = Window.partitionBy(*skeys, BUCKET).orderBy(*order_cols)
     numbered = b.withColumn("_inside_no", F.row_number().over(inside))
-    cond = [numbered[k].eqNullSafe(offsets[k]) for k in keys] + [numbered[BUCKET] == offsets[BUCKET]]
-    joined = numbered.join(offsets, cond, "inner").select(
-        numbered["*"], offsets["_piece_offset"], *[offsets[o] for o in first_of]
-    )
+    joined = numbered.join(offsets, [*skeys, BUCKET], "inner")
     return joined.withColumn(out_col, F.col("_piece_offset") + F.col("_inside_no")).drop(
-        BUCKET, "_inside_no", "_piece_offset"
+        BUCKET, "_inside_no", "_piece_offset", *skeys
     )
