@@ -2,7 +2,8 @@
 
 Each parser adds typed columns and a boolean ``valid`` column and never
 drops a row, so that a job can keep the good rows and write the rest to a
-quarantine table (:func:`split_valid`).  All parsing is native Spark
+quarantine table (:func:`split_valid`), drop them, or fail on the first one
+(:func:`handle_invalid`).  All parsing is native Spark
 expressions; nothing here runs Python per row.
 """
 
@@ -29,6 +30,25 @@ def split_valid(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
     return good, bad
 
 
+def handle_invalid(parsed: DataFrame, on_error: str, text_col: str) -> DataFrame:
+    """Apply an error mode to a parsed frame.
+
+    ``keep`` returns every row with its ``valid`` flag (for quarantine);
+    ``drop`` keeps the valid rows only; ``fail`` raises as soon as a task
+    meets an invalid row, naming its text.  The check runs inside the job,
+    so nothing is collected or scanned twice to enforce it.
+    """
+    if on_error == "keep":
+        return parsed
+    if on_error == "drop":
+        return parsed.where(F.col(VALID)).drop(VALID)
+    if on_error == "fail":
+        message = F.concat(F.lit("invalid input: "), F.coalesce(F.col(text_col).cast("string"), F.lit("null")))
+        checked = F.when(~F.col(VALID), F.raise_error(message)).otherwise(F.lit(True))
+        return parsed.where(checked).drop(VALID)
+    raise ValueError(f"on_error must be keep, drop or fail, not {on_error!r}")
+
+
 def parse_behavior_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Clickstream lines ``user_id,item_id,category_id,behavior,ts``.
 

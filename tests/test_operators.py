@@ -116,3 +116,18 @@ def test_number_texts(spark):
     df = spark.createDataFrame([(20.0, "1.500000"), (-3.25, "0.000000"), (1e-3, None)], "d double, s string")
     got = df.select(java_double_text("d"), plain_decimal_text(F.col("s").cast("decimal(20,6)"))).collect()
     assert [tuple(r) for r in got] == [("20.0", "1.5"), ("-3.25", "0"), ("0.001", None)]
+
+
+def test_error_modes(spark):
+    import pytest
+
+    from eventlens.operators.ingest import handle_invalid, parse_behavior_lines
+
+    # Made-up clickstream lines for the test: one good, one with a bad number.
+    lines = spark.createDataFrame([(1, "1,2,3,pv,10"), (2, "1,x,3,pv,10")], "line_no long, line string")
+    parsed = parse_behavior_lines(lines)
+    assert handle_invalid(parsed, "keep", "line").count() == 2
+    assert [r["line_no"] for r in handle_invalid(parsed, "drop", "line").collect()] == [1]
+    with pytest.raises(Exception, match="invalid input: 1,x,3,pv,10"):
+        handle_invalid(parsed, "fail", "line").collect()
+    assert handle_invalid(parse_behavior_lines(lines.where("line_no = 1")), "fail", "line").count() == 1
