@@ -26,11 +26,6 @@ def parse(text: Column | str) -> Column:
     return F.try_parse_json(_col(text))
 
 
-def is_object(v: Column) -> Column:
-    """True when the variant holds a JSON object."""
-    return F.schema_of_variant(v).startswith("OBJECT")
-
-
 def text_at(v: Column, path: str) -> Column:
     """The value at ``path`` as text: strings as written, numbers in their
     JSON spelling, objects and arrays as JSON; NULL when absent or null."""

@@ -144,30 +144,3 @@ def parse_order_messages(messages: DataFrame, value_col: str = "value", arrival_
     )
     ok = F.col("user").isNotNull() & F.col("product").isNotNull() & F.col("amount").isNotNull()
     return out.withColumn(VALID, F.coalesce(ok, F.lit(False))).drop("_json", "_v", "_f")
-
-
-ACTIVITY_FIELDS = {
-    "user_id": "bigint",
-    "item_id": "bigint",
-    "behavior": "string",
-    "temperature": "bigint",
-    "app_time": "bigint",
-}
-
-
-def parse_activity_messages(messages: DataFrame, value_col: str = "value") -> DataFrame:
-    """Activity JSON objects ``{user_id, item_id, behavior, temperature,
-    app_time}``: integers may be quoted digits, absent or null fields are
-    NULL, extra fields are ignored.  ``ts`` is ``app_time`` (epoch ms)
-    truncated to whole seconds.  Anything that is not a JSON object is
-    invalid."""
-    value = F.col(value_col)
-    out = compute_once(messages, {"_v": J.parse(value)})
-    v = F.col("_v")
-    cols = {}
-    for name, type_name in ACTIVITY_FIELDS.items():
-        path = f"$.{name}"
-        cols[name] = J.string_at(v, path) if type_name == "string" else J.integer_at(v, path, type_name)
-    out = out.withColumns(cols).withColumn("ts", F.timestamp_seconds(F.floor(F.col("app_time") / 1000)))
-    ok = v.isNotNull() & value.rlike(r"^[ \t\r\n]*\{")
-    return out.withColumn(VALID, F.coalesce(ok, F.lit(False))).drop("_v")

@@ -239,25 +239,6 @@ def category_top2_changelog(spark: SparkSession, base: str, batches: int = 64) -
     return changelog_from_snapshots(ranked.select("batch", "rownum", "category_id", "cnt"), "batch", last)
 
 
-__all__ = [
-    "behavior_bad_lines",
-    "behavior_ingest",
-    "category_event_counts",
-    "category_top2_changelog",
-    "category_top2_ranked",
-    "category_top2_upsert",
-    "daily_distinct_items_approx",
-    "duplicate_click_rows",
-    "hot_items_hourly",
-    "hourly_unique_visitors_approx",
-    "item_behavior_daily",
-    "item_gapped_window_counts",
-    "item_hopping_counts",
-    "item_page_views",
-    "late_click_lines",
-    "user_click_sessions",
-]
-
 
 def hourly_page_views(spark: SparkSession, base: str) -> DataFrame:
     """Page views (behavior exactly ``pv``) per UTC hour of event time; the

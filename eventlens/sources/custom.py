@@ -176,4 +176,5 @@ class OffsetFeedSource(DataSource):
 def register_feed_source(spark) -> None:
     spark.dataSource.register(OffsetFeedSource)
 
+
 ship_with_tasks(__name__)

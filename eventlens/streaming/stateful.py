@@ -115,4 +115,5 @@ def count_windows_stream(df: DataFrame, order: str, value: str, size: int, key:
         fold, out_schema, "done long, pending string", "append", GroupStateTimeout.NoTimeout
     )
 
+
 ship_with_tasks(__name__)

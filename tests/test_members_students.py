@@ -129,3 +129,21 @@ def test_registered_aggregate_matches_accumulator(spark):
     via_sql = {r["k"]: r["s"] for r in spark.sql("SELECT k, aggretrans(v) AS s FROM agg_input GROUP BY k").collect()}
     via_job = {r["k"]: r["s"] for r in aggregate_with(df, ["k"], "v", SUM_AS_DOUBLE, "s").collect()}
     assert via_sql == via_job == {1: 21.0, 2: None, None: 5.0, 3: float(2**40)}
+
+
+def test_member_messages_and_epoch_helpers(spark, sf01):
+    import json as _json
+
+    from pyspark.sql import functions as F
+
+    from eventlens.functions.time import epoch_ms_to_second_timestamp, timestamp_to_epoch_ms
+    from eventlens.plans.members import member_messages
+
+    msgs = member_messages(member_profiles_publish(spark, sf01)).collect()
+    first = _json.loads(msgs[0]["value"])
+    assert msgs[0]["key"] == first["member_id"] and set(first) == set(PROFILE_FIELDS)
+    row = spark.range(1).select(
+        epoch_ms_to_second_timestamp(F.lit(1512057604999)).alias("t"),
+        timestamp_to_epoch_ms(F.timestamp_millis(F.lit(1512057604999))).alias("ms"),
+    ).first()
+    assert row["t"].second == 4 and row["t"].microsecond == 0 and row["ms"] == 1512057604999
