@@ -10,16 +10,17 @@ window partitioned by a hot key would do the same for that key.
 All three operators here use the same two-level plan instead:
 
 1. cut the arrival order into contiguous *range buckets* (one small
-   aggregate over the order column decides the bucket width);
+   aggregate over the order column decides the bucket width; sparse
+   positions are balanced with a bounded histogram);
 2. compute the quantity inside each bucket (or each key and bucket) with a
    partitioned window;
 3. aggregate each bucket to one row, take the prefix over buckets (a table
    with at most ``max_buckets`` rows, so broadcasting it is bounded), and
    combine it with the in-bucket value.
 
-Arrival positions are dense sequence numbers, so equal-width ranges give
-buckets of about equal size.  A hot key is split across buckets like any
-other key, so no task ever holds more than one bucket of one key.
+Dense arrival positions get equal-width ranges; sparse or clustered ones
+get ranges of about equal row counts.  A hot key is split across buckets
+like any other key, so no task ever holds more than one bucket of one key.
 """
 
 from __future__ import annotations
@@ -33,21 +34,45 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 BUCKET = "_order_bucket"
+CELL = "_order_cell"
+SUB = "_order_subcell"
 DEFAULT_ROWS_PER_BUCKET = 2_000_000
 DEFAULT_MAX_BUCKETS = 262_144
+# Resolution of the position histogram used when positions are sparse, and
+# the total number of sub-cells that crowded cells are split into.
+DEFAULT_CELLS = 1 << 19
+DEFAULT_SUBCELLS = 1 << 19
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class OrderBuckets:
-    """Equal-width ranges over an integer order column."""
+    """Contiguous ranges over an integer order column.
+
+    Positions are cut into equal-width cells; without ``cells`` each cell is
+    a bucket.  With ``cells`` (a ``(cell, sub-cell, bucket)`` table of
+    bounded size) consecutive cells are grouped into buckets of about equal
+    row counts, and the cells listed in ``crowded`` are first split into
+    sub-cells ``sub_width`` wide so that a dense cluster can be divided too.
+    """
 
     low: int
     width: int
     count: int
+    cells: DataFrame | None = None
+    crowded: tuple[int, ...] = ()
+    sub_width: int = 1
 
-    def bucket_of(self, order: Column) -> Column:
+    def cell_of(self, order: Column) -> Column:
         return ((order - F.lit(self.low)) / F.lit(self.width)).cast("long")
 
+    def subcell_of(self, order: Column, cell: Column) -> Column:
+        if not self.crowded:
+            return F.lit(0).cast("long")
+        offset = order - F.lit(self.low) - cell * F.lit(self.width)
+        return F.when(cell.isin(list(self.crowded)), (offset / F.lit(self.sub_width)).cast("long")).otherwise(
+            F.lit(0).cast("long")
+        )
+
 
 def plan_buckets(
     df: DataFrame,
@@ -55,10 +80,22 @@ def plan_buckets(
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
     max_buckets: int = DEFAULT_MAX_BUCKETS,
     min_buckets: int | None = None,
+    cells: int = DEFAULT_CELLS,
 ) -> OrderBuckets:
-    """Choose bucket ranges from one aggregate (min, max, count) of the order
-    column.  At least ``min_buckets`` (default: the cluster's parallelism)
-    buckets are used so that small inputs still spread over every core."""
+    """Choose bucket ranges for an order column.
+
+    One aggregate (min, max, count) decides the number of buckets (at least
+    ``min_buckets``, default the cluster's parallelism, so small inputs still
+    spread over every core).  Dense positions (line numbers, offsets) get
+    equal-width ranges.  Sparse or clustered positions, where equal widths
+    could put most rows into one range, get ranges cut from a histogram so
+    that each holds about the same number of rows: positions fall into
+    ``cells`` equal-width cells, cells holding more than one bucket's worth
+    of rows (a bounded list, at most the number of buckets) are split
+    further, and the resulting table maps each cell to its bucket.  Plan on
+    the rows the buckets will be applied to, or on a superset of their
+    positions.
+    """
     stats = df.agg(F.min(order_col), F.max(order_col), F.count(order_col)).first()
     low, high, n = stats[0], stats[1], stats[2]
     if n == 0 or low is None:
@@ -68,13 +105,41 @@ def plan_buckets(
     wanted = max(min_buckets, math.ceil(n / rows_per_bucket))
     wanted = max(1, min(wanted, max_buckets))
     span = int(high) - int(low) + 1
-    width = max(1, math.ceil(span / wanted))
-    count = math.ceil(span / width)
-    return OrderBuckets(int(low), width, count)
+    if span <= 4 * n:
+        width = max(1, math.ceil(span / wanted))
+        return OrderBuckets(int(low), width, math.ceil(span / width))
+    width = max(1, math.ceil(span / min(cells, span)))
+    target = max(1, math.ceil(n / wanted))
+    coarse = OrderBuckets(int(low), width, wanted)
+    order = F.col(order_col)
+    crowded = tuple(
+        int(r[0])
+        for r in df.where(order.isNotNull())
+        .groupBy(coarse.cell_of(order).alias(CELL))
+        .agg(F.count(F.lit(1)).alias("_rows"))
+        .where(F.col("_rows") > F.lit(target))
+        .select(CELL)
+        .collect()
+    )
+    sub_width = max(1, math.ceil(width / max(1, DEFAULT_SUBCELLS // max(1, len(crowded)))))
+    plan = OrderBuckets(int(low), width, wanted, None, crowded, sub_width)
+    cell = plan.cell_of(order)
+    keyed = df.where(order.isNotNull()).select(cell.alias(CELL), plan.subcell_of(order, cell).alias(SUB))
+    hist = keyed.groupBy(CELL, SUB).agg(F.count(F.lit(1)).alias("_rows"))
+    before = F.coalesce(
+        F.sum("_rows").over(Window.orderBy(CELL, SUB).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+    )
+    mapping = hist.select(CELL, SUB, (before / F.lit(target)).cast("long").alias(BUCKET))
+    return OrderBuckets(int(low), width, wanted, mapping, crowded, sub_width)
 
 
 def _with_bucket(df: DataFrame, order_cols: Sequence[str], buckets: OrderBuckets) -> DataFrame:
-    return df.withColumn(BUCKET, buckets.bucket_of(F.col(order_cols[0])))
+    order = F.col(order_cols[0])
+    cell = buckets.cell_of(order)
+    if buckets.cells is None:
+        return df.withColumn(BUCKET, cell)
+    keyed = df.withColumns({CELL: cell}).withColumn(SUB, buckets.subcell_of(order, F.col(CELL)))
+    return keyed.join(F.broadcast(buckets.cells), [CELL, SUB], "left").drop(CELL, SUB)
 
 
 def prior_max(

@@ -131,3 +131,24 @@ def test_error_modes(spark):
     with pytest.raises(Exception, match="invalid input: 1,x,3,pv,10"):
         handle_invalid(parsed, "fail", "line").collect()
     assert handle_invalid(parse_behavior_lines(lines.where("line_no = 1")), "fail", "line").count() == 1
+
+
+def test_sparse_positions_get_balanced_buckets(spark):
+    from eventlens.operators.ordering import BUCKET, _with_bucket, plan_buckets
+
+    # Two far-apart clusters: equal widths would put every row in the first
+    # and last bucket.
+    positions = list(range(2000)) + [10**12 + i for i in range(2000)]
+    df = spark.createDataFrame([(p, p % 97) for p in positions], "pos long, v long")
+    buckets = plan_buckets(df, "pos", rows_per_bucket=500, min_buckets=1)
+    assert buckets.cells is not None
+    sizes = [r["n"] for r in _with_bucket(df, ["pos"], buckets).groupBy(BUCKET).agg(F.count("*").alias("n")).collect()]
+    assert len(sizes) == 8 and max(sizes) <= 2 * 500
+    got = {r["pos"]: r["m"] for r in prior_max(df, ["pos"], "v", "m", buckets).collect()}
+    seen = None
+    for p in positions:
+        assert got[p] == seen
+        v = p % 97
+        seen = v if seen is None else max(seen, v)
+    ords = {r["pos"]: r["n"] for r in global_ordinal(df, ["pos"], "n", buckets).collect()}
+    assert ords == {p: i for i, p in enumerate(positions)}
