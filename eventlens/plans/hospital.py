@@ -231,3 +231,23 @@ def topic_read_from_offset(spark: SparkSession, base: str, start: int | None = N
     unchanged; the streaming form records progress in its checkpoint."""
     msgs = _topic(spark, base)
     return msgs if start is None else msgs.where(F.col("msg_offset") >= F.lit(start))
+
+
+def hospital_daily_prescriptions(spark: SparkSession, base: str) -> DataFrame:
+    """Herb prescription count and amount per hospital and UTC day of the
+    record time (records with a time and a hospital); amounts are exact and
+    rounded half up to six decimals, NULL when none could be summed."""
+    recs = _records_with(
+        spark,
+        base,
+        E.PRESCRIPTION,
+        {
+            "ts": ("ts", "bigint"),
+            "hospital_soid": ("hospitalSoid", E.ID),
+            "amount": ("recipeAmount", E.EXACT_AMOUNT),
+        },
+    ).where(F.col("ts").isNotNull() & F.col("hospital_soid").isNotNull())
+    day = F.timestamp_millis(F.col("ts") - F.pmod(F.col("ts"), F.lit(86_400_000)))
+    return recs.groupBy("hospital_soid", day.alias("day")).agg(
+        F.count(F.lit(1)).alias("prescriptions"), E.round_money(F.sum("amount")).alias("amount")
+    )

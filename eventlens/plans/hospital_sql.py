@@ -189,3 +189,15 @@ WHERE rn = 1
 TOPIC_READ_FROM_OFFSET_SQL = """
 SELECT msg_offset, arrival_ms, value FROM his_envelopes
 """
+
+HOSPITAL_DAILY_PRESCRIPTIONS_SQL = f"""
+WITH {ROUTED_CTE},
+r AS (
+  SELECT {_typed(_field('ts'), 'bigint')} AS ts,
+         TRY_CAST({_field('hospitalSoid')} AS DECIMAL(38,0)) AS hospital_soid,
+         TRY_CAST({_field('recipeAmount')} AS DECIMAL(38,12)) AS amount
+  FROM record_keys WHERE type = 376582)
+SELECT hospital_soid, make_timestamp((ts - ((ts % 86400000) + 86400000) % 86400000) * 1000) AS day,
+       count(*) AS prescriptions, CAST(round(sum(amount), 6) AS DECIMAL(38,6)) AS amount
+FROM r WHERE ts IS NOT NULL AND hospital_soid IS NOT NULL GROUP BY 1, 2
+"""

@@ -220,3 +220,20 @@ def sensor_hash_commands(spark: SparkSession, base: str, hash_name: str = "senso
     in one hash: the sensor id is the field, the temperature the value."""
     latest = sensor_latest_hash(spark, base)
     return latest.select(F.lit(hash_name).alias("key"), F.col("id").alias("field"), F.col("temperature").alias("value"))
+
+
+def sensor_daily_stats(spark: SparkSession, base: str) -> DataFrame:
+    """Per sensor id and UTC day of the reading's own timestamp (``file`` and
+    ``csv`` feeds): readings, lowest, highest and mean temperature, and how
+    many readings were above the high threshold."""
+    from eventlens.functions.time import day_start
+
+    rows = readings(spark, base, "file", "csv")
+    t = F.col("temperature")
+    return rows.groupBy("id", day_start("timestamp").alias("day")).agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.min(t).alias("min_temperature"),
+        F.max(t).alias("max_temperature"),
+        F.round(F.avg(t), 6).alias("mean_temperature"),
+        F.count(F.when(t > F.lit(HIGH_ABOVE), F.lit(1))).alias("high_readings"),
+    )

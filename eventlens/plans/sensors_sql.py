@@ -120,3 +120,11 @@ WITH {VALID_READINGS_CTE}
 SELECT line_no, channel, line FROM sensor_lines
 WHERE line_no NOT IN (SELECT line_no FROM valid_readings)
 """
+
+SENSOR_DAILY_STATS_SQL = f"""
+WITH {VALID_READINGS_CTE}
+SELECT id, make_timestamp(("timestamp" - (("timestamp" % 86400) + 86400) % 86400) * 1000000) AS day,
+       count(*) AS readings, min(temperature) AS min_temperature, max(temperature) AS max_temperature,
+       round(avg(temperature), 6) AS mean_temperature, count(*) FILTER (WHERE temperature > 20) AS high_readings
+FROM valid_readings WHERE channel IN ('file', 'csv') GROUP BY 1, 2
+"""
