@@ -314,3 +314,19 @@ def test_upsert_statements_are_standard_sql():
     assert delete.startswith("DELETE FROM top2 WHERE NOT EXISTS")
     check, _, insert = jdbc_progress_statements("progress", "top2", 7)
     assert "max(\"batch_id\")" in check and insert.endswith("('top2', 7)")
+
+
+def test_custom_sink_on_a_stream(spark, sf01, scratch):
+    split_topic(sf01, "sensor_lines", "line_no", scratch, 2)
+    folder = f"{scratch}/sink"
+    os.makedirs(folder)
+    raw = read_table_stream(spark, scratch, "sensor_lines", 1)
+    good, _ = split_valid(parse_sensor_lines(raw))
+    rows = good.select("line_no", "id", "timestamp", "temperature")
+    q = deliver(rows, FileRowSink(folder), f"{scratch}/ckpt")
+    q.processAllAvailable()
+    q.stop()
+    got = sorted(
+        tuple(json.loads(l).values()) for p in Path(folder).glob("*.jsonl") for l in p.read_text().splitlines()
+    )
+    assert got == sorted(tuple(r) for r in sensors.sensor_custom_sink(spark, sf01).collect())
