@@ -267,23 +267,18 @@ def to_append(df: DataFrame, fmt: str, path: str, checkpoint: str, trigger: dict
     return writer.start(path)
 
 
-def write_with_quarantine(
-    parsed: DataFrame,
+def quarantine_batch_writer(
     good_cols: Sequence[str],
     bad_cols: Sequence[str],
     good_path: str,
     bad_path: str,
-    checkpoint: str | None = None,
     valid_col: str = "valid",
-):
-    """Write the valid rows of a parsed frame to one table and the invalid
-    ones (with their raw text) to a quarantine table.
-
-    Batch: one pass over the input (persisted while both tables are
-    written).  Stream: one ``foreachBatch`` writing both tables per
-    micro-batch, partitioned by batch id so that a retried batch overwrites
-    its own files instead of appending them twice.
-    """
+) -> Callable[[DataFrame, int | None], None]:
+    """The function that writes one batch of parsed rows: valid rows to
+    ``good_path``, invalid ones to ``bad_path``.  With a batch id (a stream's
+    micro-batch) each table gets a ``batch_id=<id>`` folder that a retried
+    batch overwrites, so a retry never appends twice; without one (a batch
+    job) both tables are appended to."""
 
     def write(batch: DataFrame, batch_id: int | None) -> None:
         batch = batch.persist()
@@ -299,6 +294,23 @@ def write_with_quarantine(
         finally:
             batch.unpersist()
 
+    return write
+
+
+def write_with_quarantine(
+    parsed: DataFrame,
+    good_cols: Sequence[str],
+    bad_cols: Sequence[str],
+    good_path: str,
+    bad_path: str,
+    checkpoint: str | None = None,
+    valid_col: str = "valid",
+):
+    """Write the valid rows of a parsed frame to one table and the invalid
+    ones (with their raw text) to a quarantine table: in one pass for a batch
+    frame (persisted while both tables are written), in one ``foreachBatch``
+    per micro-batch for a stream (see :func:`quarantine_batch_writer`)."""
+    write = quarantine_batch_writer(good_cols, bad_cols, good_path, bad_path, valid_col)
     if parsed.isStreaming:
         return parsed.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).start()
     write(parsed, None)

@@ -330,3 +330,26 @@ def test_custom_sink_on_a_stream(spark, sf01, scratch):
         tuple(json.loads(l).values()) for p in Path(folder).glob("*.jsonl") for l in p.read_text().splitlines()
     )
     assert got == sorted(tuple(r) for r in sensors.sensor_custom_sink(spark, sf01).collect())
+
+
+def test_retried_micro_batches_do_not_duplicate(spark, scratch):
+    from eventlens.sinks.writers import quarantine_batch_writer
+
+    sink = SnapshotChangelog(f"{scratch}/snaps", f"{scratch}/log")
+    first = spark.createDataFrame([("a", 1), ("b", 2)], "k string, n bigint")
+    second = spark.createDataFrame([("a", 1), ("b", 3)], "k string, n bigint")
+    sink(first, 0)
+    sink(second, 1)
+    sink(second, 1)  # the same micro-batch run again after a failure
+    log = spark.read.parquet(f"{scratch}/log")
+    assert sorted((r["batch"], r["k"], r["n"], r["is_add"]) for r in log.collect()) == [
+        (0, "a", 1, True), (0, "b", 2, True), (1, "b", 2, False), (1, "b", 3, True)
+    ]
+
+    # Made-up parsed rows for the test: one valid, one invalid.
+    parsed = spark.createDataFrame([(1, "x", True), (2, "y", False)], "line_no long, line string, valid boolean")
+    write = quarantine_batch_writer(["line_no"], ["line_no", "line"], f"{scratch}/good", f"{scratch}/bad")
+    write(parsed, 0)
+    write(parsed, 0)  # retried
+    assert spark.read.parquet(f"{scratch}/good").count() == 1
+    assert spark.read.parquet(f"{scratch}/bad").count() == 1
