@@ -116,4 +116,43 @@ def count_windows_stream(df: DataFrame, order: str, value: str, size: int, key:
     )
 
 
+
+def top_values_stream(
+    df: DataFrame, keys: Sequence[str], value: str, end_col: str, n: int = 2, rank_col: str = "rank"
+) -> DataFrame:
+    """Streaming table aggregate: the ``n`` largest non-NULL ``value`` per
+    group of ``keys`` (equal values take consecutive ranks), emitted once as
+    ``(keys..., rank, value)`` rows when the watermark passes the group's
+    ``end_col`` (a timestamp, such as a window end).  State holds at most
+    ``n`` values per open group.  ``df`` needs a watermark and must keep
+    its watermarked event-time column."""
+    keys = list(keys)
+    fields = {f.name: f.dataType.simpleString() for f in df.schema.fields}
+    out_schema = ", ".join([f"`{k}` {fields[k]}" for k in keys] + [f"`{rank_col}` int", f"`{value}` {fields[value]}"])
+
+    def fold(key, chunks, state):
+        if state.hasTimedOut:
+            top = json.loads(state.get[0]) if state.exists else []
+            state.remove()
+            if top:
+                yield pd.DataFrame(
+                    [(*key, rank, v) for rank, v in enumerate(top, start=1)], columns=[*keys, rank_col, value]
+                )
+            return
+        top = json.loads(state.get[0]) if state.exists else []
+        end_ms = None
+        for pdf in chunks:
+            vals = pdf[value].dropna()
+            top = sorted([*top, *[int(v) for v in vals]], reverse=True)[:n]
+            if len(pdf):
+                end_ms = int(pd.Timestamp(pdf[end_col].iloc[0]).timestamp() * 1000)
+        state.update((json.dumps(top),))
+        if end_ms is not None:
+            state.setTimeoutTimestamp(end_ms)
+
+    return df.groupBy(*keys).applyInPandasWithState(
+        fold, out_schema, "top string", "append", GroupStateTimeout.EventTimeTimeout
+    )
+
+
 ship_with_tasks(__name__)

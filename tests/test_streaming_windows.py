@@ -162,3 +162,33 @@ def test_job_starters_run_to_completion(spark, sf01, scratch):
     assert rows_of_spark(spark.read.parquet(f"{scratch}/sr")) == rows_of_spark(
         sensors.sensor_rolling_reduce(spark, sf01)
     )
+
+
+def test_top_two_on_a_stream_flushes_when_the_window_closes(spark, scratch):
+    from eventlens.streaming.stateful import top_values_stream
+
+    folder = Path(scratch) / "temps.parquet"
+    folder.mkdir()
+    base = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
+    # Made-up readings: user 1 sends 5, 9 and 9 in the first 5 s window,
+    # user 2 one value; later readings move the watermark past that window.
+    batches = [[(1, 0, 5), (1, 1, 9), (2, 2, 5)], [(1, 3, 9), (3, 30, 1)], [(3, 60, 1)]]
+    for i, rows in enumerate(batches):
+        part = folder / f"part-{i}"
+        data = [(u, base + dt.timedelta(seconds=s), t) for u, s, t in rows]
+        spark.createDataFrame(data, "user_id long, ts timestamp, temperature long").coalesce(1).write.parquet(str(part))
+        for f in part.iterdir():
+            os.utime(f, (1_700_000_000 + i * 60, 1_700_000_000 + i * 60))
+    stream = spark.readStream.schema("user_id long, ts timestamp, temperature long").option(
+        "maxFilesPerTrigger", 1
+    ).parquet(str(folder / "part-*"))
+    w = F.window("ts", "5 seconds")
+    windowed = stream.withWatermark("ts", "5 seconds").select(
+        "user_id", "ts", w.start.alias("window_start"), w.end.alias("window_end"), "temperature"
+    )
+    out = top_values_stream(windowed, ["user_id", "window_start"], "temperature", "window_end")
+    q = to_append(out, "parquet", f"{scratch}/out", f"{scratch}/ckpt", {"availableNow": True})
+    q.awaitTermination()
+    got = sorted((r["user_id"], r["rank"], r["temperature"]) for r in spark.read.parquet(f"{scratch}/out").collect())
+    assert (1, 1, 9) in got and (1, 2, 9) in got and (2, 1, 5) in got
+    assert all(u != 1 or t == 9 for u, _, t in got)
