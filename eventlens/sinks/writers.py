@@ -163,10 +163,20 @@ def _q(name: str) -> str:
     return f'"{name}"'
 
 
-def jdbc_upsert_statements(table: str, staging: str, columns: Sequence[str], keys: Sequence[str]) -> list[str]:
-    """SQL that makes ``table`` equal to ``staging`` by key: a MERGE that
-    updates and inserts, then a DELETE of keys missing from the staging
-    table (standard SQL; quoted identifiers)."""
+def jdbc_upsert_statements(
+    table: str,
+    staging: str,
+    columns: Sequence[str],
+    keys: Sequence[str],
+    delete_missing: bool = True,
+    newer_than: str | None = None,
+) -> list[str]:
+    """SQL that merges ``staging`` into ``table`` by key (standard SQL,
+    quoted identifiers): a MERGE that updates and inserts and, with
+    ``delete_missing``, a DELETE of keys missing from the staging table, so
+    the table equals the staging rows.  With ``newer_than`` (a version
+    column such as a topic offset) a row only replaces one whose version is
+    not newer, so replaying old messages leaves the table unchanged."""
     on = " AND ".join(f"t.{_q(k)} = s.{_q(k)}" for k in keys)
     others = [c for c in columns if c not in keys]
     update = ", ".join(f"{_q(c)} = s.{_q(c)}" for c in others)
@@ -174,8 +184,11 @@ def jdbc_upsert_statements(table: str, staging: str, columns: Sequence[str], key
     vals = ", ".join(f"s.{_q(c)}" for c in columns)
     merge = f"MERGE INTO {table} t USING {staging} s ON {on} "
     if update:
-        merge += f"WHEN MATCHED THEN UPDATE SET {update} "
+        guard = f" AND s.{_q(newer_than)} >= t.{_q(newer_than)}" if newer_than else ""
+        merge += f"WHEN MATCHED{guard} THEN UPDATE SET {update} "
     merge += f"WHEN NOT MATCHED THEN INSERT ({cols}) VALUES ({vals})"
+    if not delete_missing:
+        return [merge]
     missing = " AND ".join(f"s.{_q(k)} = {table}.{_q(k)}" for k in keys)
     delete = f"DELETE FROM {table} WHERE NOT EXISTS (SELECT 1 FROM {staging} s WHERE {missing})"
     return [merge, delete]
@@ -197,11 +210,15 @@ def jdbc_upsert(
     properties: dict | None = None,
     batch_id: int | None = None,
     progress_table: str | None = None,
+    delete_missing: bool = True,
+    newer_than: str | None = None,
 ) -> bool:
-    """Make database table ``table`` equal to ``df`` by key: write ``df`` to
-    a staging table with Spark's JDBC writer, then merge, delete missing keys
-    and (with ``batch_id`` and ``progress_table``) record the batch in one
-    transaction over a JDBC connection.  A batch at or below the recorded
+    """Merge ``df`` into database table ``table`` by key: write ``df`` to a
+    staging table with Spark's JDBC writer (in parallel from the executors),
+    then merge, optionally delete missing keys (see
+    :func:`jdbc_upsert_statements`) and (with ``batch_id`` and
+    ``progress_table``) record the batch in one transaction over a JDBC
+    connection.  A batch at or below the recorded
     one is skipped, so a retried micro-batch changes nothing.  Returns
     whether the table was changed."""
     properties = dict(properties or {})
@@ -222,7 +239,7 @@ def jdbc_upsert(
             if last is not None and int(last) >= batch_id:
                 conn.rollback()
                 return False
-        for sql in jdbc_upsert_statements(table, staging, df.columns, keys):
+        for sql in jdbc_upsert_statements(table, staging, df.columns, keys, delete_missing, newer_than):
             stmt.executeUpdate(sql)
         if batch_id is not None and progress_table:
             stmt.executeUpdate(delete)

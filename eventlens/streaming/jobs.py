@@ -154,3 +154,49 @@ def sensor_rolling_reduce(spark: SparkSession, topic_base: str, out: str, trigge
     raw = read_table_stream(spark, topic_base, "sensor_lines").where(F.col("channel") == "file")
     good, _ = split_valid(parse_sensor_lines(raw))
     return _start(first_time_plus_steps_stream(good), "sensor_rolling_reduce", "parquet", out, trigger=trigger)
+
+
+def settlement_latest_upsert(
+    spark: SparkSession,
+    topic_base: str,
+    url: str,
+    table: str,
+    properties: dict | None = None,
+    progress_table: str | None = None,
+    trigger: dict | None = None,
+) -> StreamingQuery:
+    """Keep a database table of settlements keyed by settlement id holding
+    the latest delivered version: each micro-batch's latest version per id
+    (largest offset, then array position) is merged in, replacing a row only
+    when its offset is not older, so replayed messages change nothing; ids
+    absent from a micro-batch stay."""
+    from eventlens.functions import json as J
+    from eventlens.sinks.writers import jdbc_upsert
+
+    recs = E.record_maps(E.unnest(E.route(read_table_stream(spark, topic_base, "his_envelopes"))
+                                  .where(F.col("type") == E.SETTLEMENT)))
+    fields = {
+        "settlement_id": ("settlementId", E.ID),
+        "self_paying_amount": ("settlementSelfPayingAmount", E.MONEY),
+        "is_del": ("isDel", "smallint"),
+        "hospital_soid": ("hospitalSoid", E.ID),
+    }
+    typed = recs.select(
+        "msg_offset",
+        "position",
+        *[E.typed_value(J.record_text(F.col("_m"), src), t).alias(n) for n, (src, t) in fields.items()],
+    ).where(F.col("settlement_id").isNotNull())
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        latest = batch.groupBy("settlement_id").agg(
+            F.max_by(
+                F.struct("msg_offset", "self_paying_amount", "is_del", "hospital_soid"),
+                F.struct("msg_offset", "position"),
+            ).alias("v")
+        ).select("settlement_id", "v.*")
+        jdbc_upsert(latest, url, table, ["settlement_id"], properties, batch_id, progress_table,
+                    delete_missing=False, newer_than="msg_offset")
+
+    name = "settlement_latest"
+    w = typed.writeStream.queryName(name).foreachBatch(merge).option("checkpointLocation", checkpoint_for(spark, name))
+    return (w.trigger(**trigger) if trigger else w).start()

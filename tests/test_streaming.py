@@ -353,3 +353,41 @@ def test_retried_micro_batches_do_not_duplicate(spark, scratch):
     write(parsed, 0)  # retried
     assert spark.read.parquet(f"{scratch}/good").count() == 1
     assert spark.read.parquet(f"{scratch}/bad").count() == 1
+
+
+def test_versioned_merge_statements_keep_absent_keys():
+    from eventlens.sinks.writers import jdbc_upsert_statements
+
+    stmts = jdbc_upsert_statements(
+        "settlements", "settlements_staging", ["settlement_id", "msg_offset", "is_del"], ["settlement_id"],
+        delete_missing=False, newer_than="msg_offset",
+    )
+    assert len(stmts) == 1
+    assert 'WHEN MATCHED AND s."msg_offset" >= t."msg_offset" THEN UPDATE' in stmts[0]
+
+
+def test_settlement_merge_job_keeps_latest_versions(spark, sf01, scratch, monkeypatch):
+    from eventlens.sinks import writers
+    from eventlens.streaming import jobs
+
+    table: dict = {}
+
+    def merge(df, url, name, keys, properties, batch_id, progress_table, delete_missing, newer_than):
+        # Stand-in for the database: the same versioned merge, in memory.
+        assert not delete_missing and newer_than == "msg_offset"
+        for r in df.collect():
+            old = table.get(r["settlement_id"])
+            if old is None or r["msg_offset"] >= old[0]:
+                table[r["settlement_id"]] = tuple(r[c] for c in df.columns[1:])
+        return True
+
+    monkeypatch.setattr(writers, "jdbc_upsert", merge)
+    files = split_topic(sf01, "his_envelopes", "msg_offset", scratch, 3)
+    show = hide(files[1:])
+    for restart in range(2):
+        jobs.settlement_latest_upsert(spark, scratch, "jdbc:none", "settlements",
+                                      trigger={"availableNow": True}).awaitTermination()
+        if restart == 0:
+            show()
+    want = {r[0]: tuple(r[1:]) for r in hospital.settlement_latest_upsert(spark, sf01).collect()}
+    assert table == want
