@@ -131,6 +131,51 @@ def gapped_window_start_ms(time_ms: Column, size_ms: int, slide_ms: int) -> Colu
     return F.when(offset < F.lit(size_ms), time_ms - offset)
 
 
+def gapped_window_aggregate(
+    df: DataFrame,
+    time_col: str,
+    keys: Sequence[str],
+    aggs: Sequence[Column],
+    size_s: float,
+    slide_s: float,
+    lateness: tuple[Sequence[str], float] | None = None,
+    buckets: OrderBuckets | None = None,
+) -> DataFrame:
+    """Aggregate per key over windows ``[k*slide, k*slide + size)`` that are
+    shorter than their slide; rows in the gaps belong to no window.  The
+    result has ``window_start_ms`` and ``window_end_ms`` (epoch ms).
+
+    Batch: late rows are judged per row in ``order_cols`` order, every row
+    (gap rows included) moving the watermark.  Stream: Spark's ``window``
+    needs a slide no longer than the size, so rows are tumbled by the slide
+    and kept when they fall within ``size`` of the start; the filter reads
+    the event-time column, so it stays above the watermark and gap rows still
+    advance it.  A stream emits each window once the watermark passes
+    ``start + slide`` and judges lateness against that end.
+    """
+    size_ms, slide_ms = _ms(size_s), _ms(slide_s)
+    t_ms = F.unix_millis(time_col)
+    in_window = F.pmod(t_ms, F.lit(slide_ms)) < F.lit(size_ms)
+    if df.isStreaming:
+        if lateness is not None:
+            df = df.withWatermark(time_col, _interval(lateness[1]))
+        out = df.where(in_window).groupBy(*keys, F.window(time_col, _interval(slide_s)).alias("_w")).agg(*aggs)
+        start = F.unix_millis("_w.start")
+        return out.select(
+            *keys, start.alias("window_start_ms"), (start + F.lit(size_ms)).alias("window_end_ms"),
+            *[c for c in out.columns if c not in (*keys, "_w")],
+        )
+    rows = df.withColumn("_t_ms", t_ms)
+    if lateness is not None:
+        rows = with_watermark_column(rows, lateness[0], "_t_ms", lateness[1], buckets)
+    start = gapped_window_start_ms(F.col("_t_ms"), size_ms, slide_ms)
+    rows = rows.withColumn("window_start_ms", start).where(F.col("window_start_ms").isNotNull())
+    rows = rows.withColumn("window_end_ms", F.col("window_start_ms") + F.lit(size_ms))
+    if lateness is not None:
+        rows = rows.where(F.col(WATERMARK).isNull() | (F.col("window_end_ms") > F.col(WATERMARK)))
+    return rows.groupBy(*keys, "window_start_ms", "window_end_ms").agg(*aggs)
+
+
 def session_aggregate(
     df: DataFrame,
     time_col: str,

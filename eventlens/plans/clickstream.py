@@ -18,7 +18,7 @@ from eventlens.operators.ingest import parse_behavior_lines, split_valid
 from eventlens.operators.ordering import OrderBuckets, plan_buckets
 from eventlens.operators.ranking import top_n
 from eventlens.operators.windows import (
-    gapped_window_start_ms,
+    gapped_window_aggregate,
     paned_hopping_count,
     session_aggregate,
     window_aggregate,
@@ -205,14 +205,18 @@ def item_gapped_window_counts(
 ) -> DataFrame:
     """Events per item in windows ``[k*slide, k*slide + size)`` (rows in the
     gaps belong to no window), window end in epoch ms, late rows dropped."""
-    rows = _valid_lines(spark, base).withColumn("ts_ms", F.col("ts") * 1000)
-    marked = with_watermark_column(rows, ["line_no"], "ts_ms", delay_s, _line_buckets(spark, base))
-    start = gapped_window_start_ms(F.col("ts_ms"), size_s * 1000, slide_s * 1000)
-    windowed = marked.withColumn("window_end_ms", start + F.lit(size_s * 1000)).where(
-        F.col("window_end_ms").isNotNull()
+    rows = _valid_lines(spark, base).withColumn("event_time", F.timestamp_seconds("ts"))
+    counts = gapped_window_aggregate(
+        rows,
+        "event_time",
+        ["item_id"],
+        [F.count(F.lit(1)).alias("cnt")],
+        size_s,
+        slide_s,
+        lateness=(["line_no"], delay_s),
+        buckets=_line_buckets(spark, base),
     )
-    kept = windowed.where(F.col("watermark_ms").isNull() | (F.col("window_end_ms") > F.col("watermark_ms")))
-    return kept.groupBy("item_id", "window_end_ms").agg(F.count(F.lit(1)).alias("cnt"))
+    return counts.select("item_id", "window_end_ms", "cnt")
 
 
 def category_top2_upsert(spark: SparkSession, base: str) -> DataFrame:

@@ -192,3 +192,24 @@ def test_top_two_on_a_stream_flushes_when_the_window_closes(spark, scratch):
     got = sorted((r["user_id"], r["rank"], r["temperature"]) for r in spark.read.parquet(f"{scratch}/out").collect())
     assert (1, 1, 9) in got and (1, 2, 9) in got and (2, 1, 5) in got
     assert all(u != 1 or t == 9 for u, _, t in got)
+
+
+def test_gapped_windows_on_a_stream(spark, scratch):
+    from eventlens.operators.windows import gapped_window_aggregate
+
+    T = 1512057600
+    # Made-up clicks: three items in the window [T, T+5), two in the gap,
+    # and a far later click that moves the watermark past the first window.
+    rows = [(665, T), (266, T), (665, T + 2), (266, T + 3), (267, T + 4), (666, T + 8), (668, T + 9),
+            (669, T + 400)]
+    data = [(i, item, dt.datetime.fromtimestamp(t, dt.timezone.utc)) for i, (item, t) in enumerate(rows)]
+    folder = Path(scratch) / "clicks"
+    spark.createDataFrame(data, "line_no long, item_id long, t timestamp").coalesce(1).write.parquet(str(folder))
+    stream = spark.readStream.schema("line_no long, item_id long, t timestamp").parquet(str(folder))
+    counts = gapped_window_aggregate(stream, "t", ["item_id"], [F.count(F.lit(1)).alias("cnt")], 5, 10,
+                                     lateness=(["line_no"], 1))
+    q = to_append(counts, "parquet", f"{scratch}/out", f"{scratch}/ckpt", {"availableNow": True})
+    q.awaitTermination()
+    got = {(r["item_id"], r["window_end_ms"]): r["cnt"] for r in spark.read.parquet(f"{scratch}/out").collect()}
+    end = (T + 5) * 1000
+    assert got == {(266, end): 2, (665, end): 2, (267, end): 1}
