@@ -213,3 +213,20 @@ def test_gapped_windows_on_a_stream(spark, scratch):
     got = {(r["item_id"], r["window_end_ms"]): r["cnt"] for r in spark.read.parquet(f"{scratch}/out").collect()}
     end = (T + 5) * 1000
     assert got == {(266, end): 2, (665, end): 2, (267, end): 1}
+
+
+def test_avro_topic_as_a_stream(spark, sf01, scratch):
+    from eventlens.plans import students
+    from eventlens.sources.declare import declare_table_split
+
+    files = split_topic(sf01, "student_avro", "msg_offset", scratch, 2)
+    good, bad = declare_table_split(spark, students.student_spec(scratch), streaming=True)
+    assert good.isStreaming and files
+    run_available(good.select("msg_offset", "id", "name", "age", "timestamp"), f"{scratch}/good", f"{scratch}/c1")
+    run_available(bad.select("msg_offset"), f"{scratch}/bad", f"{scratch}/c2")
+    assert rows_of_spark(spark.read.parquet(f"{scratch}/good")) == rows_of_spark(
+        students.student_avro_decode(spark, sf01)
+    )
+    assert rows_of_spark(spark.read.parquet(f"{scratch}/bad")) == rows_of_spark(
+        students.student_bad_messages(spark, sf01).select("msg_offset")
+    )
