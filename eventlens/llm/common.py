@@ -21,16 +21,18 @@ def table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base}/{name}.parquet")
 
 
-def settled(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and go on from its rows in the checkpoint folder.
-
-    The folder is the one the session names (``spark.checkpoint.dir``), which
-    every executor can read, so the rows outlive a lost executor.  Only a
-    session without one, such as a local test, gets a temporary folder.
-    """
-    context = df.sparkSession.sparkContext
+def shared_folder(spark: SparkSession) -> str:
+    """The checkpoint folder the session names (``spark.checkpoint.dir``),
+    which the driver and every executor can read.  Only a session without one,
+    such as a local test, gets a temporary folder."""
+    context = spark.sparkContext
     if not context.getCheckpointDir():
-        context.setCheckpointDir(
-            df.sparkSession.conf.get("spark.checkpoint.dir", None) or tempfile.mkdtemp(prefix="checkpoints-")
-        )
+        context.setCheckpointDir(spark.conf.get("spark.checkpoint.dir", None) or tempfile.mkdtemp(prefix="checkpoints-"))
+    return context.getCheckpointDir().rstrip("/")
+
+
+def settled(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and go on from its rows in the shared folder, so
+    that they outlive a lost executor."""
+    shared_folder(df.sparkSession)
     return df.checkpoint()

@@ -2,13 +2,27 @@
 
 from __future__ import annotations
 
+import os
+import uuid
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.llm.common import table
+from eventlens.llm.common import shared_folder, table
+from eventlens.llm.line_dedup import dedup_lines
 from eventlens.llm.mixing import mix_sources
+from eventlens.llm.near_duplicates import near_duplicates
+from eventlens.llm.neighbours import nearest_vectors
+from eventlens.llm.piece_encoding import encode_pieces
 from eventlens.llm.quality_rules import judge_documents
 from eventlens.llm.sharding import assign_shards, jump_shard
+from eventlens.llm.token_files import read_token_files, write_token_files
+
+
+def _tokenizer_file(name: str, folder: str | None) -> Path:
+    """A vocabulary file in ``folder`` or the one ``TOKENIZER_DIR`` names."""
+    return Path(folder or os.environ["TOKENIZER_DIR"]) / name
 
 
 def quality_verdicts(spark: SparkSession, base: str) -> DataFrame:
@@ -38,3 +52,35 @@ def document_shards(spark: SparkSession, base: str, shards: int = 8) -> DataFram
         "doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", F.col("slot").cast("long").alias("slot"),
         jump_shard(F.col("doc_id"), shards + 1).alias("grown_shard"),
     )
+
+
+def line_dedup(spark: SparkSession, base: str) -> DataFrame:
+    """Per document, its text without lines that nearly repeat earlier ones."""
+    return dedup_lines(table(spark, base, "documents")).select("doc_id", "n_lines", "n_removed", "text")
+
+
+def token_files(spark: SparkSession, base: str, tokenizers: str | None = None) -> DataFrame:
+    """Write all documents' token ids to files, and what reading them gives:
+    where each document starts, its length and a checksum of its ids."""
+    path = f"{shared_folder(spark)}/token-files-{uuid.uuid4().hex}"
+    tokenizer = _tokenizer_file("byte_bpe_50k.json", tokenizers).read_text()
+    write_token_files(table(spark, base, "documents"), tokenizer, path)
+    return read_token_files(spark, path, with_ids=False)
+
+
+def nearest_embeddings(spark: SparkSession, base: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth one."""
+    vectors = table(spark, base, "embeddings")
+    return nearest_vectors(vectors, vectors.where(F.col("vec_id") % 50 == 0))
+
+
+def piece_ids(spark: SparkSession, base: str, tokenizers: str | None = None) -> DataFrame:
+    """SentencePiece ids of every document, and whether they decode to it."""
+    model = _tokenizer_file("piece_bpe_32k.model", tokenizers).read_bytes()
+    encoded = encode_pieces(table(spark, base, "documents").select("doc_id", "text"), model)
+    return encoded.select("doc_id", F.size("ids").alias("n_tokens"), "ids", "restored")
+
+
+def near_duplicate_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Components of documents that share most of their runs of three words."""
+    return near_duplicates(table(spark, base, "documents"), words=3, percent=85)
