@@ -21,10 +21,10 @@ from pyspark.sql import functions as F
 from eventlens.llm.common import settled, words
 from eventlens.operators.columns import compute_once
 
-# Counters for word frequencies.  Words that share one are as common as all of
-# them together, which changes the order's quality, never the result.
+# Slots for word frequencies.  Words that share one are as common as all of them
+# together, which changes the order's quality, never the result.
 COUNTERS = 1 << 19
-# A word's code keeps its rarity (1 to 127) above 56 bits of its hash.
+# A word's code keeps its rarity (2 to 127) above 56 bits of its hash.
 _HASH_BITS = 56
 
 
@@ -32,30 +32,28 @@ def _tokens(text: Column) -> Column:
     return F.transform(words(text), lambda w: F.xxhash64(w).bitwiseAND(F.lit((1 << _HASH_BITS) - 1)))
 
 
-def rarity_table(docs: DataFrame, counters: int = COUNTERS) -> bytes:
-    """One byte per counter, growing with the logarithm of how many words of
-    the corpus fall to it: 1 for none or one word, 127 at most."""
-    counts = (
-        docs.select(F.explode(F.transform(_tokens(F.col("text")), lambda t: (t % counters).cast("int"))).alias("slot"))
-        .groupBy("slot").count()
-    )
-    level = F.least(F.lit(127), 1 + F.floor(4 * F.log2(F.coalesce("count", F.lit(1)))))
-    rows = docs.sparkSession.range(counters).withColumnRenamed("id", "slot").join(counts, "slot", "left")
+def slot_levels(slots: DataFrame) -> bytes:
+    """One byte for each of ``COUNTERS`` slots, growing with the logarithm of
+    its number of rows in ``slots`` (``slot``): 1 for none, 2 for one row, up
+    to 127.  Its size is fixed, whatever the data."""
+    counts = slots.groupBy("slot").count()
+    level = F.when(F.col("count").isNull(), 1).otherwise(F.least(F.lit(127), 2 + F.floor(4 * F.log2("count"))))
+    rows = slots.sparkSession.range(COUNTERS).withColumnRenamed("id", "slot").join(counts, "slot", "left")
     parts = rows.groupBy((F.col("slot") / 1024).cast("int").alias("part")).agg(
-        F.array_join(
-            F.transform(F.sort_array(F.collect_list(F.struct("slot", F.char(level).alias("level")))), lambda x: x["level"]), ""
-        ).alias("levels")
+        F.sort_array(F.collect_list(F.struct("slot", F.char(level).alias("level")))).alias("levels")
     )
-    return "".join(r["levels"] for r in parts.orderBy("part").collect()).encode("ascii")
+    joined = parts.select("part", F.array_join(F.transform("levels", lambda x: x["level"]), "").alias("levels"))
+    return "".join(r["levels"] for r in joined.orderBy("part").collect()).encode("ascii")
+
+
+def _level(table: bytes, slot: Column) -> Column:
+    return F.ascii(F.substring(F.lit(table), slot.cast("int") + 1, F.lit(1)).cast("string"))
 
 
 def _coded(tokens: Column, rarity: bytes) -> Column:
     """Distinct word codes, the rarest first."""
-    table = F.lit(rarity)
-
     def code(token: Column) -> Column:
-        level = F.ascii(F.substring(table, (token % len(rarity)).cast("int") + 1, F.lit(1)).cast("string"))
-        return F.shiftleft(level.cast("long"), _HASH_BITS).bitwiseOR(token)
+        return F.shiftleft(_level(rarity, token % COUNTERS).cast("long"), _HASH_BITS).bitwiseOR(token)
 
     return F.sort_array(F.transform(F.array_distinct(tokens), code))
 
@@ -67,22 +65,19 @@ def _needed(size: Column, percent: int) -> Column:
 
 def distinct_lines(docs: DataFrame, percent: int) -> DataFrame:
     """The first place of every distinct line with a word, as ``doc_id`` and
-    ``line``, with its number of words, a 128-bit bitmap of them and the codes
+    ``line``, with its number of words, a 64-bit bitmap of them and the codes
     of its prefix."""
-    rarity = rarity_table(docs)
+    slots = F.transform(_tokens(F.col("text")), lambda t: (t % COUNTERS).cast("int"))
+    rarity = slot_levels(docs.select(F.explode(slots).alias("slot")))
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "_text"))
     lines = lines.where(F.col("_text").rlike(r"[^\x20\x09-\x0D]"))
     coded = compute_once(lines, {"_codes": _coded(_tokens(F.col("_text")), rarity)})
     codes, size = F.col("_codes"), F.size("_codes")
-
-    def bits(start: int) -> Column:
-        one = F.lit(1).cast("long")
-        own = F.filter(codes, lambda c: F.shiftright(c, 6).bitwiseAND(F.lit(1)) == start)
-        return F.aggregate(own, F.lit(0).cast("long"), lambda a, c: a.bitwiseOR(F.call_function(
-            "shiftleft", one, c.bitwiseAND(F.lit(63)).cast("int"))))
-
+    one = F.lit(1).cast("long")
+    bits = F.aggregate(codes, F.lit(0).cast("long"), lambda found, code: found.bitwiseOR(
+        F.call_function("shiftleft", one, code.bitwiseAND(F.lit(63)).cast("int"))))
     first = F.min(F.struct(
-        "doc_id", "line", size.alias("size"), bits(0).alias("low"), bits(1).alias("high"),
+        "doc_id", "line", size.alias("size"), bits.alias("bits"),
         F.slice(codes, F.lit(1), size - _needed(size, percent) + 1).alias("prefix"),
     ))
     return (
@@ -98,8 +93,8 @@ def _may_match(x: str, y: str, percent: int) -> Column:
     both = a("size") + b("size")
     earlier = (b("doc_id") < a("doc_id")) | ((b("doc_id") == a("doc_id")) & (b("line") < a("line")))
     long_enough = (100 * a("size") >= percent * b("size")) & (100 * b("size") >= percent * a("size"))
-    reachable = (100 + percent) * (1 + F.least(a("size") - a("at"), b("size") - b("at")) - 1) >= percent * both
-    apart = F.bit_count(a("low").bitwiseXOR(b("low"))) + F.bit_count(a("high").bitwiseXOR(b("high")))
+    reachable = (100 + percent) * F.least(a("size") - a("at"), b("size") - b("at")) >= percent * both
+    apart = F.bit_count(a("bits").bitwiseXOR(b("bits")))
     return earlier & long_enough & reachable & ((100 + percent) * apart <= (100 - percent) * both)
 
 
@@ -108,13 +103,13 @@ def _verified(docs: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
     are similar enough."""
     pairs = settled(pairs)
     places = pairs.select("doc_id", "line").union(pairs.select("to_doc", "to_line")).distinct()
-    asked = places.groupBy("doc_id").agg(F.collect_set("line").alias("_asked"))
-    # Only the lines asked for leave their document.
-    texts = docs.select("doc_id", "text").join(asked, "doc_id")
-    sets = texts.select(
-        "doc_id", F.explode("_asked").alias("line"), F.split("text", "\n").alias("_lines")
-    ).select("doc_id", "line", F.array_distinct(_tokens(F.get("_lines", F.col("line")))).alias("words"))
-    other = sets.select(F.col("doc_id").alias("to_doc"), F.col("line").alias("to_line"), F.col("words").alias("to_words"))
+    slot = F.pmod(F.xxhash64("doc_id", "line"), F.lit(COUNTERS))
+    # Most lines that weren't asked for are dropped before the shuffle.
+    asked = slot_levels(places.select(slot.alias("slot")))
+    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "_text"))
+    lines = settled(lines.where(_level(asked, slot) > 1).join(places, ["doc_id", "line"]))
+    sets = lines.select("doc_id", "line", F.array_distinct(_tokens(F.col("_text"))).alias("words"))
+    other = sets.toDF("to_doc", "to_line", "to_words")
     common = F.size(F.array_intersect("words", "to_words"))
     union = F.size("words") + F.size("to_words") - common
     return (
@@ -133,11 +128,11 @@ def surviving_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     """
     lines = settled(distinct_lines(docs, percent))
     # A word that occurs once in the corpus can't be shared.
-    shared = F.col("code") >= F.lit(2 << _HASH_BITS)
+    shared = F.col("code") >= F.lit(3 << _HASH_BITS)
     words_of = lines.select(
-        "doc_id", "line", "size", "low", "high", F.posexplode("prefix").alias("at", "code")
+        "doc_id", "line", "size", "bits", F.posexplode("prefix").alias("at", "code")
     ).where(shared)
-    found = ["doc_id", "line", "size", "low", "high", "at"]
+    found = ["doc_id", "line", "size", "bits", "at"]
     leaders = words_of.groupBy("code").agg(F.min(F.struct(*found)).alias("first")).select("code", "first.*")
     to = [F.col("y.doc_id").alias("to_doc"), F.col("y.line").alias("to_line")]
 

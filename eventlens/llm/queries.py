@@ -10,12 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.llm.common import shared_folder, table
-from eventlens.llm.line_dedup import dedup_lines
+from eventlens.llm.line_dedup import surviving_lines
 from eventlens.llm.mixing import mix_sources
 from eventlens.llm.near_duplicates import near_duplicates
 from eventlens.llm.neighbours import nearest_vectors
 from eventlens.llm.piece_encoding import encode_pieces
 from eventlens.llm.quality_rules import judge_documents
+from eventlens.llm.repeated_passages import remove_repeats
 from eventlens.llm.sharding import assign_shards, jump_shard
 from eventlens.llm.token_files import read_token_files, write_token_files
 
@@ -55,8 +56,13 @@ def document_shards(spark: SparkSession, base: str, shards: int = 8) -> DataFram
 
 
 def line_dedup(spark: SparkSession, base: str) -> DataFrame:
-    """Per document, its text without lines that nearly repeat earlier ones."""
-    return dedup_lines(table(spark, base, "documents")).select("doc_id", "n_lines", "n_removed", "text")
+    """Per document, the numbers of its lines that don't nearly repeat an
+    earlier line of the corpus."""
+    docs = table(spark, base, "documents")
+    kept = surviving_lines(docs).groupBy("doc_id").agg(F.sort_array(F.collect_set("line")).alias("kept_lines"))
+    return docs.select("doc_id").join(kept, "doc_id", "left").select(
+        "doc_id", F.coalesce("kept_lines", F.array().cast("array<int>")).alias("kept_lines")
+    )
 
 
 def token_files(spark: SparkSession, base: str, tokenizers: str | None = None) -> DataFrame:
@@ -84,3 +90,14 @@ def piece_ids(spark: SparkSession, base: str, tokenizers: str | None = None) ->
 def near_duplicate_documents(spark: SparkSession, base: str) -> DataFrame:
     """Components of documents that share most of their runs of three words."""
     return near_duplicates(table(spark, base, "documents"), words=3, percent=85)
+
+
+def repeated_passages(spark: SparkSession, base: str) -> DataFrame:
+    """How much of each document repeats earlier ones, and a digest of the
+    rest."""
+    cleaned = remove_repeats(table(spark, base, "documents"))
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, run: n + run["end"] - run["start"])
+    return cleaned.select(
+        "doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
