@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import tempfile
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -31,8 +32,17 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir().rstrip("/")
 
 
+def free_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of finished steps.  It does so once
+    their owners are collected as garbage, which a driver with memory to spare
+    puts off for long, while the executors' disks fill up."""
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+
+
 def settled(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and go on from its rows in the shared folder, so
     that they outlive a lost executor."""
     shared_folder(df.sparkSession)
+    free_shuffles(df.sparkSession)
     return df.checkpoint()

@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.llm.common import settled
+from eventlens.llm.common import free_shuffles, settled
 from eventlens.workers import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -35,7 +35,7 @@ PIECE = 20
 # fixed, and what it lets through by chance is sorted out later.
 FILTER_WORDS = 1 << 20
 # Bytes of contexts whose suffixes are ordered together.
-CHUNK = 3_000_000
+CHUNK = 700_000
 _M = np.uint64(0x9E3779B97F4A7C15)
 _PLACE = np.uint64((1 << 31) - 1)
 
@@ -46,28 +46,32 @@ def _mixed(h: np.ndarray) -> np.ndarray:
 
 
 def _windows(values: np.ndarray, size: int, join) -> np.ndarray:
-    """``join`` over every run of ``size`` values, by doubling."""
+    """``join(left, right, width of right)`` over every run of ``size``
+    values, by doubling."""
     width, out, total, at = 1, None, values, 0
     while size:
         if size & 1:
             part = total[at:]
-            out = part if out is None else join(out[: len(part)], part[: len(out)])
+            out = part if out is None else join(out[: len(part)], part[: len(out)], width)
             at += width
-        total = join(total[:-width], total[width:]) if size > 1 else total
+        total = join(total[:-width], total[width:], width) if size > 1 else total
         width, size = width * 2, size >> 1
     return out
 
 
+def _hashes(left: np.ndarray, right: np.ndarray, width: int) -> np.ndarray:
+    return left * np.uint64(pow(int(_M), width, 1 << 64)) + right
+
+
 def contexts(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The landmark, first start and last start of every context of a text."""
     none = np.array([], np.int64)
     if len(text) < length:
         return none, none, none
-    pieces = _windows(np.frombuffer(text, np.uint8).astype(np.uint64) + np.uint64(1), PIECE, lambda a, b: _mixed(a * _M + b))
-    pieces = _mixed(pieces)
+    pieces = _mixed(_windows(np.frombuffer(text, np.uint8).astype(np.uint64) + np.uint64(1), PIECE, _hashes))
     # The place in the low bits makes the leftmost of equal pieces the least.
     placed = (pieces & ~_PLACE) | np.arange(len(pieces), dtype=np.uint64)
-    least = (_windows(placed, length - PIECE + 1, np.minimum) & _PLACE).astype(np.int64)
+    least = (_windows(placed, length - PIECE + 1, lambda a, b, _: np.minimum(a, b)) & _PLACE).astype(np.int64)
     first = np.nonzero(np.diff(least, prepend=-1))[0]
     return pieces[least[first]].view(np.int64), first, np.append(first[1:], len(least)) - 1
 
@@ -82,7 +86,7 @@ def common_prefixes(text: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarr
     for i in range(depth):
         rank = rank << np.uint64(9) | np.append(text[i:], np.zeros(min(i, n), text.dtype)).astype(np.uint64)
     while True:
-        order = np.argsort(rank, kind="stable")
+        order = np.argsort(rank)
         ordered = rank[order]
         rank = np.empty(n, np.uint64)
         rank[order] = np.cumsum(np.append(True, ordered[1:] != ordered[:-1])).astype(np.uint64)
@@ -104,7 +108,7 @@ def common_prefixes(text: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarr
         owner = np.repeat(np.arange(len(low)), size)
         at = np.arange(len(owner)) + np.repeat(low - np.cumsum(size) + size, size)
         group, to = owner * 512 + before[at], back[at]
-        by = np.argsort(group, kind="stable")
+        by = np.argsort(group)
         group, to = group[by], to[by]
         start = np.nonzero(np.diff(group, prepend=-1))[0]
         low, high = np.minimum.reduceat(to, start), np.maximum.reduceat(to, start) + 1
@@ -116,25 +120,25 @@ def common_prefixes(text: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarr
     return order, split[:n]
 
 
-def _first_docs(texts: list[bytes], docs: np.ndarray, length: int) -> list[tuple[list[int], list[int], list[int]]]:
-    """For each context (text, smallest document), stretches of starts and the
-    smallest document that any of the contexts with their string has."""
+def _first_docs(texts: list[bytes], docs: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """For contexts with their smallest document: stretches of starts (the
+    context's number, first start, end) and the smallest document that any of
+    the contexts with their strings has."""
     sizes = np.array([len(t) + 1 for t in texts])
     ends = np.cumsum(sizes)
     text = np.frombuffer(b"\0".join(texts) + b"\0", np.uint8).astype(np.int16) + 1
     text[ends - 1] = 0
     order, split = common_prefixes(text, length)
     owner = np.repeat(np.arange(len(texts)), sizes)
-    least = np.where(ends[owner] - np.arange(len(text)) > length, docs[owner], np.iinfo(np.int64).max)[order]
+    whole = ends[owner] - np.arange(len(text)) > length
+    least = np.where(whole, docs[owner], np.iinfo(np.int64).max)[order]
     starts = np.nonzero(split)[0]
     first = np.empty(len(text), np.int64)
     first[order] = np.repeat(np.minimum.reduceat(least, starts), np.diff(np.append(starts, len(text))))
-    out = []
-    for end, size in zip(ends, sizes):
-        own = first[end - size : end - length]
-        cut = np.nonzero(np.diff(own, prepend=own[0] - 1 if own[0] > np.iinfo(np.int64).min else 0))[0]
-        out.append((cut.tolist(), np.append(cut[1:], len(own)).tolist(), own[cut].tolist()))
-    return out
+    first, owner, at = first[whole], owner[whole], (np.arange(len(text)) - (ends - sizes)[owner])[whole]
+    cut = np.nonzero((np.diff(first, prepend=0) != 0) | (np.diff(owner, prepend=-1) != 0))[0]
+    last = np.append(cut[1:], len(first)) - 1
+    return owner[cut], at[cut], at[last] + 1, first[cut]
 
 
 def _landmarks(docs: DataFrame, length: int) -> DataFrame:
@@ -193,9 +197,17 @@ def repeated_stretches(docs: DataFrame, length: int = 50) -> DataFrame:
 
         def compared() -> pa.RecordBatch:
             marks, names, first, texts = zip(*held)
-            parts = list(zip(*_first_docs(list(texts), np.array(first), length)))
-            types = [pa.int64(), pa.int64(), *[pa.list_(pa.int32())] * 2, pa.list_(pa.int64())]
-            return pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip([marks, names, *parts], types)], names=["landmark", "name", "from", "to", "first"])
+            marks, names, first = (np.array(x, np.int64) for x in (marks, names, first))
+            # A context that is alone with its landmark shares no string.
+            same = marks[1:] == marks[:-1]
+            met = np.append(False, same) | np.append(same, False)
+            alone, met = np.nonzero(~met)[0], np.nonzero(met)[0]
+            parts = [alone, np.zeros(len(alone), np.int64), np.array([len(t) for t in texts])[alone] - length + 1, first[alone]]
+            if len(met):
+                found = _first_docs([texts[i] for i in met], first[met], length)
+                parts = [np.concatenate(p) for p in zip(parts, (met[found[0]], *found[1:]))]
+            columns = [marks[parts[0]], names[parts[0]], parts[1].astype(np.int32), parts[2].astype(np.int32), parts[3]]
+            return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["landmark", "name", "from", "to", "first"])
 
         for batch in batches:
             for row in zip(*(c.to_pylist() for c in batch.columns)):
@@ -210,12 +222,11 @@ def repeated_stretches(docs: DataFrame, length: int = 50) -> DataFrame:
 
     merged = named.groupBy("landmark", "name").agg(F.min(F.struct("doc_id", "context")).alias("f")).select("landmark", "name", "f.*")
     judged = merged.repartition("landmark").sortWithinPartitions("landmark").mapInArrow(
-        compare, "landmark long, name long, `from` array<int>, `to` array<int>, first array<long>"
+        compare, "landmark long, name long, `from` int, `to` int, first long"
     )
     pieces = named.select("landmark", "name", "doc_id", "start").join(judged, ["landmark", "name"])
-    span = F.inline(F.arrays_zip("from", "to", "first"))
     return (
-        pieces.select("doc_id", "start", span).where("first < doc_id").groupBy("doc_id")
+        pieces.where("first < doc_id").groupBy("doc_id")
         .agg(F.collect_list(F.struct((F.col("start") + F.col("from")).alias("a"), (F.col("start") + F.col("to") + (length - 1)).alias("b"))).alias("spans"))
     )
 
@@ -231,6 +242,7 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     """
     raw = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
     spans = settled(repeated_stretches(raw.where("doc_id is not null"), length))
+    free_shuffles(docs.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
