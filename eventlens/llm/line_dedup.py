@@ -8,9 +8,9 @@ words only, and length, position and bitmap bounds drop most pairs before the
 full sets are compared.
 
 Large groups of similar lines don't multiply: each line is first compared with
-the earliest line of every prefix word, which settles nearly all of a group.
-Only lines that this leaves are compared with all earlier lines they share a
-prefix word with.
+those of the earliest document that has the same prefix word, which settles
+nearly all of a group.  Only lines that this leaves are compared with all
+earlier lines they share a prefix word with.
 """
 
 from __future__ import annotations
@@ -129,11 +129,13 @@ def surviving_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     lines = settled(distinct_lines(docs, percent))
     # A word that occurs once in the corpus can't be shared.
     shared = F.col("code") >= F.lit(3 << _HASH_BITS)
-    words_of = lines.select(
-        "doc_id", "line", "size", "bits", F.posexplode("prefix").alias("at", "code")
-    ).where(shared)
-    found = ["doc_id", "line", "size", "bits", "at"]
-    leaders = words_of.groupBy("code").agg(F.min(F.struct(*found)).alias("first")).select("code", "first.*")
+    def postings(of: DataFrame) -> DataFrame:
+        return of.select("doc_id", "line", "size", "bits", F.posexplode("prefix").alias("at", "code")).where(shared)
+
+    every = postings(lines)
+    # The earliest document of each word, and its lines with the word.
+    earliest = every.groupBy("code").agg(F.min("doc_id").alias("_first"))
+    leaders = every.join(earliest, "code").where("doc_id = _first").drop("_first")
     to = [F.col("y.doc_id").alias("to_doc"), F.col("y.line").alias("to_line")]
 
     def pairs(later: DataFrame, earlier: DataFrame) -> DataFrame:
@@ -142,9 +144,9 @@ def surviving_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
         )
         return met.select("x.doc_id", "x.line", *to).distinct()
 
-    led = settled(_verified(docs, pairs(words_of, leaders), percent))
-    left = words_of.join(led, ["doc_id", "line"], "left_anti")
-    others = _verified(docs, pairs(left, words_of), percent)
+    led = settled(_verified(docs, pairs(every, leaders), percent))
+    left = postings(lines.join(led, ["doc_id", "line"], "left_anti"))
+    others = _verified(docs, pairs(left, every), percent)
     return lines.select("doc_id", "line").join(led.union(others), ["doc_id", "line"], "left_anti")
 
 
