@@ -101,7 +101,6 @@ def _may_match(x: str, y: str, percent: int) -> Column:
 def _verified(docs: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
     """The later lines ``(doc_id, line)`` of those pairs whose full word sets
     are similar enough."""
-    pairs = settled(pairs)
     places = pairs.select("doc_id", "line").union(pairs.select("to_doc", "to_line")).distinct()
     slot = F.pmod(F.xxhash64("doc_id", "line"), F.lit(COUNTERS))
     # Most lines that weren't asked for are dropped before the shuffle.
@@ -144,9 +143,11 @@ def surviving_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
         )
         return met.select("x.doc_id", "x.line", *to).distinct()
 
-    led = settled(_verified(docs, pairs(every, leaders), percent))
+    met = settled(pairs(every, leaders))
+    led = settled(_verified(docs, met, percent))
     left = postings(lines.join(led, ["doc_id", "line"], "left_anti"))
-    others = _verified(docs, pairs(left, every), percent)
+    met = settled(pairs(left, every))
+    others = settled(_verified(docs, met, percent))
     return lines.select("doc_id", "line").join(led.union(others), ["doc_id", "line"], "left_anti")
 
 
