@@ -22,8 +22,16 @@ def _col(c: Column | str) -> Column:
 
 
 def parse(text: Column | str) -> Column:
-    """JSON text to VARIANT; NULL when the text is not JSON."""
-    return F.try_parse_json(_col(text))
+    """JSON text to VARIANT; NULL when the text is not JSON.
+
+    The parser stops after the first value and ignores what follows it.  Text
+    with anything after its value is told apart by wrapping it: only a single
+    value can stand both in an array and in an object.
+    """
+    text = _col(text)
+    in_array = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    in_object = F.try_parse_json(F.concat(F.lit('{"value":'), text, F.lit("}")))
+    return F.when(in_array.isNotNull(), F.try_variant_get(in_object, "$.value", "variant"))
 
 
 def text_at(v: Column, path: str) -> Column:

@@ -31,8 +31,10 @@ def epoch_to_timestamp(x: Column | str, unit: str) -> Column:
 
 
 def epoch_ms_to_second_timestamp(ms: Column | str) -> Column:
-    """Epoch milliseconds to a timestamp truncated to whole seconds."""
-    return F.timestamp_seconds(F.floor(_col(ms) / 1000))
+    """Epoch milliseconds to a timestamp truncated to whole seconds, towards
+    1970 for earlier times."""
+    ms = _col(ms)
+    return F.timestamp_seconds((ms - ms % 1000) / 1000)
 
 
 def timestamp_to_epoch_ms(ts: Column | str) -> Column:
