@@ -35,7 +35,6 @@ from pyspark.sql.types import StringType
 
 BUCKET = "_order_bucket"
 CELL = "_order_cell"
-SUB = "_order_subcell"
 DEFAULT_ROWS_PER_BUCKET = 2_000_000
 DEFAULT_MAX_BUCKETS = 262_144
 # Resolution of the position histogram used when positions are sparse, and
@@ -48,30 +47,31 @@ DEFAULT_SUBCELLS = 1 << 19
 class OrderBuckets:
     """Contiguous ranges over an integer order column.
 
-    Positions are cut into equal-width cells; without ``cells`` each cell is
-    a bucket.  With ``cells`` (a ``(cell, sub-cell, bucket)`` table of
-    bounded size) consecutive cells are grouped into buckets of about equal
-    row counts, and the cells listed in ``crowded`` are first split into
-    sub-cells ``sub_width`` wide so that a dense cluster can be divided too.
+    Positions are cut into cells ``width`` wide.  Without ``cells`` each cell
+    is a bucket.  ``cells`` is a table of bounded size with one row for each
+    cell from 0 to ``count - 1``, empty ones included: ``_order_cell`` and
+    ``_buckets``, the bucket of each of its equal-width sub-cells.  Every
+    position has a bucket, also one that wasn't there at planning time;
+    positions outside the planned range go to the nearest one.
     """
 
     low: int
     width: int
     count: int
     cells: DataFrame | None = None
-    crowded: tuple[int, ...] = ()
-    sub_width: int = 1
 
     def cell_of(self, order: Column) -> Column:
-        return ((order - F.lit(self.low)) / F.lit(self.width)).cast("long")
+        cell = (self._offset(order) / F.lit(self.width)).cast("long")
+        return cell if self.cells is None else F.least(cell, F.lit(self.count - 1))
 
-    def subcell_of(self, order: Column, cell: Column) -> Column:
-        if not self.crowded:
-            return F.lit(0).cast("long")
-        offset = order - F.lit(self.low) - cell * F.lit(self.width)
-        return F.when(cell.isin(list(self.crowded)), (offset / F.lit(self.sub_width)).cast("long")).otherwise(
-            F.lit(0).cast("long")
-        )
+    def part_of(self, order: Column, cell: Column, parts: Column) -> Column:
+        """The sub-cell, from 0, of a cell cut into ``parts``."""
+        inside = self._offset(order) - cell * F.lit(self.width)
+        return F.least(inside / F.lit(self.width) * parts, parts - 1).cast("int")
+
+    def _offset(self, order: Column) -> Column:
+        # Missing positions come first, as in a window's order.
+        return F.greatest(order, F.lit(self.low)) - F.lit(self.low)
 
 
 def plan_buckets(
@@ -91,15 +91,13 @@ def plan_buckets(
     could put most rows into one range, get ranges cut from a histogram so
     that each holds about the same number of rows: positions fall into
     ``cells`` equal-width cells, cells holding more than one bucket's worth
-    of rows (a bounded list, at most the number of buckets) are split
-    further, and the resulting table maps each cell to its bucket.  Plan on
-    the rows the buckets will be applied to, or on a superset of their
-    positions.
+    of rows are split further, and the resulting table maps each cell to its
+    buckets.  Rows that arrive after planning get a bucket as well.
     """
     stats = df.agg(F.min(order_col), F.max(order_col), F.count(order_col)).first()
     low, high, n = stats[0], stats[1], stats[2]
     if n == 0 or low is None:
-        return OrderBuckets(0, 1, 1)
+        return OrderBuckets(0, DEFAULT_ROWS_PER_BUCKET, 1)
     if min_buckets is None:
         min_buckets = df.sparkSession.sparkContext.defaultParallelism
     wanted = max(min_buckets, math.ceil(n / rows_per_bucket))
@@ -110,36 +108,38 @@ def plan_buckets(
         return OrderBuckets(int(low), width, math.ceil(span / width))
     width = max(1, math.ceil(span / min(cells, span)))
     target = max(1, math.ceil(n / wanted))
-    coarse = OrderBuckets(int(low), width, wanted)
+    grid = df.sparkSession.range(math.ceil(span / width)).withColumnRenamed("id", CELL)
+    plan = OrderBuckets(int(low), width, math.ceil(span / width), grid)
     order = F.col(order_col)
-    crowded = tuple(
-        int(r[0])
-        for r in df.where(order.isNotNull())
-        .groupBy(coarse.cell_of(order).alias(CELL))
-        .agg(F.count(F.lit(1)).alias("_rows"))
-        .where(F.col("_rows") > F.lit(target))
-        .select(CELL)
-        .collect()
+    coarse = df.groupBy(plan.cell_of(order).alias(CELL)).agg(F.count(F.lit(1)).alias("_rows"))
+    crowded = coarse.where(F.col("_rows") > F.lit(target))
+    parts = min(width, max(1, DEFAULT_SUBCELLS // max(1, crowded.count())))
+    split = crowded.select(CELL, F.lit(parts).alias("_parts"))
+    placed = df.select(order, plan.cell_of(order).alias(CELL)).join(F.broadcast(split), CELL)
+    fine = placed.groupBy(CELL, plan.part_of(order, F.col(CELL), F.col("_parts")).alias("_part")).agg(
+        F.count(F.lit(1)).alias("_rows")
+    )
+    rest = coarse.where(F.col("_rows") <= F.lit(target)).select(CELL, F.lit(0).alias("_part"), "_rows")
+    every = grid.join(split, CELL, "left").withColumn(
+        "_part", F.explode(F.sequence(F.lit(0), F.coalesce("_parts", F.lit(1)) - 1))
     )
-    sub_width = max(1, math.ceil(width / max(1, DEFAULT_SUBCELLS // max(1, len(crowded)))))
-    plan = OrderBuckets(int(low), width, wanted, None, crowded, sub_width)
-    cell = plan.cell_of(order)
-    keyed = df.where(order.isNotNull()).select(cell.alias(CELL), plan.subcell_of(order, cell).alias(SUB))
-    hist = keyed.groupBy(CELL, SUB).agg(F.count(F.lit(1)).alias("_rows"))
-    before = F.coalesce(
-        F.sum("_rows").over(Window.orderBy(CELL, SUB).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+    hist = every.join(fine.union(rest), [CELL, "_part"], "left")
+    before = F.sum("_rows").over(Window.orderBy(CELL, "_part").rowsBetween(Window.unboundedPreceding, -1))
+    bucket = (F.coalesce(before, F.lit(0)) / F.lit(target)).cast("long")
+    mapping = hist.select(CELL, F.struct("_part", bucket.alias("bucket")).alias("_at")).groupBy(CELL).agg(
+        F.sort_array(F.collect_list("_at"))["bucket"].alias("_buckets")
     )
-    mapping = hist.select(CELL, SUB, (before / F.lit(target)).cast("long").alias(BUCKET))
-    return OrderBuckets(int(low), width, wanted, mapping, crowded, sub_width)
+    return OrderBuckets(int(low), width, plan.count, mapping)
 
 
 def _with_bucket(df: DataFrame, order_cols: Sequence[str], buckets: OrderBuckets) -> DataFrame:
     order = F.col(order_cols[0])
-    cell = buckets.cell_of(order)
+    keyed = df.withColumn(BUCKET if buckets.cells is None else CELL, buckets.cell_of(order))
     if buckets.cells is None:
-        return df.withColumn(BUCKET, cell)
-    keyed = df.withColumns({CELL: cell}).withColumn(SUB, buckets.subcell_of(order, F.col(CELL)))
-    return keyed.join(F.broadcast(buckets.cells), [CELL, SUB], "left").drop(CELL, SUB)
+        return keyed
+    part = buckets.part_of(order, F.col(CELL), F.size("_buckets"))
+    mapped = keyed.join(F.broadcast(buckets.cells), CELL, "left")
+    return mapped.withColumn(BUCKET, F.get("_buckets", part)).drop(CELL, "_buckets")
 
 
 def prior_max(
