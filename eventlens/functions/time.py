@@ -18,23 +18,26 @@ def _col(c: Column | str) -> Column:
 
 
 def floor_to(x: Column | str, step: int) -> Column:
-    """Largest multiple of ``step`` not above ``x`` (exact integer maths)."""
+    """Largest multiple of ``step`` not above ``x`` (exact integer maths);
+    NULL if it is below the smallest integer."""
     x = _col(x)
-    return x - F.pmod(x, F.lit(step))
+    return F.try_subtract(x, F.pmod(x, F.lit(step)))
 
 
 def epoch_to_timestamp(x: Column | str, unit: str) -> Column:
-    """Epoch number to a timestamp; ``unit`` is ``"s"`` or ``"ms"``."""
+    """Epoch number to a timestamp; ``unit`` is ``"s"`` or ``"ms"``.  Times
+    that a timestamp can't hold give NULL."""
     scale = _UNITS[unit]
     x = _col(x)
-    return F.timestamp_seconds(x) if scale == 1 else F.timestamp_millis(x)
+    most = (2**63 - 1) // (1_000_000 // scale)
+    return F.when(x.between(-most, most), F.timestamp_seconds(x) if scale == 1 else F.timestamp_millis(x))
 
 
 def epoch_ms_to_second_timestamp(ms: Column | str) -> Column:
     """Epoch milliseconds to a timestamp truncated to whole seconds, towards
     1970 for earlier times."""
     ms = _col(ms)
-    return F.timestamp_seconds((ms - ms % 1000) / 1000)
+    return epoch_to_timestamp(((ms - ms % 1000) / 1000).cast("long"), "s")
 
 
 def timestamp_to_epoch_ms(ts: Column | str) -> Column:
@@ -44,12 +47,12 @@ def timestamp_to_epoch_ms(ts: Column | str) -> Column:
 
 def day_start(epoch_seconds: Column | str) -> Column:
     """The UTC calendar day holding an epoch-seconds value, as a timestamp."""
-    return F.timestamp_seconds(floor_to(epoch_seconds, 86_400))
+    return epoch_to_timestamp(floor_to(epoch_seconds, 86_400), "s")
 
 
 def hour_start(epoch_seconds: Column | str) -> Column:
     """The UTC hour holding an epoch-seconds value, as a timestamp."""
-    return F.timestamp_seconds(floor_to(epoch_seconds, 3_600))
+    return epoch_to_timestamp(floor_to(epoch_seconds, 3_600), "s")
 
 
 def local_text_timestamp(text: Column | str, offset: str = "+08:00") -> Column:
@@ -67,5 +70,5 @@ def lenient_timestamp(text: Column | str, offset: str = "+08:00") -> Column:
     """Epoch milliseconds as digits, or local wall-clock text, to a timestamp."""
     text = _col(text)
     return F.when(
-        text.rlike(r"^-?[0-9]+\z"), F.timestamp_millis(text.try_cast("bigint"))
+        text.rlike(r"^-?[0-9]+\z"), epoch_to_timestamp(text.try_cast("bigint"), "ms")
     ).otherwise(local_text_timestamp(text, offset))

@@ -217,7 +217,7 @@ def typed_value(text: Column, type_name: str) -> Column:
         return text
     if type_name == "timestamp":
         return lenient_timestamp(text)
-    if type_name.startswith("decimal"):
+    if type_name.startswith("decimal") and type_name != ID:
         return text.try_cast(type_name)
     return J.integer_text(text, type_name)
 

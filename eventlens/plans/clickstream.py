@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.functions.time import day_start, hour_start
+from eventlens.functions.time import day_start, epoch_to_timestamp, hour_start
 from eventlens.operators.changelog import changelog_from_snapshots, snapshots_by_arrival
 from eventlens.operators.ingest import parse_behavior_lines, split_valid
 from eventlens.operators.ordering import OrderBuckets, plan_buckets
@@ -120,7 +120,7 @@ def item_behavior_daily(spark: SparkSession, base: str) -> DataFrame:
 
 def user_click_sessions(spark: SparkSession, base: str, gap_s: int = 1800) -> DataFrame:
     """Per visitor, sessions separated by more than ``gap_s`` without events."""
-    rows = _behavior(spark, base, "user_id", "behavior", "ts").withColumn("event_time", F.timestamp_seconds("ts"))
+    rows = _behavior(spark, base, "user_id", "behavior", "ts").withColumn("event_time", epoch_to_timestamp("ts", "s"))
     sessions = session_aggregate(
         rows,
         "event_time",
@@ -144,7 +144,7 @@ def behavior_ingest(spark: SparkSession, base: str) -> DataFrame:
     """Typed rows of the valid raw clickstream lines."""
     good, _ = split_valid(behavior_lines(spark, base))
     return good.select(
-        "line_no", "user_id", "item_id", "category_id", "behavior", F.timestamp_seconds("ts").alias("ts")
+        "line_no", "user_id", "item_id", "category_id", "behavior", epoch_to_timestamp("ts", "s").alias("ts")
     )
 
 
@@ -172,7 +172,7 @@ def _valid_lines(spark: SparkSession, base: str) -> DataFrame:
 def late_click_lines(spark: SparkSession, base: str, delay_s: int = 1) -> DataFrame:
     """Valid lines whose event time is behind the watermark when they arrive."""
     marked = with_watermark_column(
-        _valid_lines(spark, base).withColumn("ts_ms", F.col("ts") * 1000),
+        _valid_lines(spark, base).withColumn("ts_ms", F.try_multiply(F.col("ts"), F.lit(1000))),
         ["line_no"],
         "ts_ms",
         delay_s,
@@ -186,7 +186,7 @@ def late_click_lines(spark: SparkSession, base: str, delay_s: int = 1) -> DataFr
 def item_hopping_counts(spark: SparkSession, base: str) -> DataFrame:
     """Events per item in 30 s windows sliding every 15 s, late rows dropped
     per window with a one-second watermark in arrival order."""
-    rows = _valid_lines(spark, base).withColumn("event_time", F.timestamp_seconds("ts"))
+    rows = _valid_lines(spark, base).withColumn("event_time", epoch_to_timestamp("ts", "s"))
     counts = window_aggregate(
         rows,
         "event_time",
@@ -205,7 +205,7 @@ def item_gapped_window_counts(
 ) -> DataFrame:
     """Events per item in windows ``[k*slide, k*slide + size)`` (rows in the
     gaps belong to no window), window end in epoch ms, late rows dropped."""
-    rows = _valid_lines(spark, base).withColumn("event_time", F.timestamp_seconds("ts"))
+    rows = _valid_lines(spark, base).withColumn("event_time", epoch_to_timestamp("ts", "s"))
     counts = gapped_window_aggregate(
         rows,
         "event_time",

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from eventlens.functions import json as J
 from eventlens.functions.text import plain_decimal_text
+from eventlens.functions.time import epoch_to_timestamp, floor_to
 from eventlens.operators import envelopes as E
 from eventlens.operators.changelog import changelog_from_snapshots, snapshots_by_arrival
 from eventlens.operators.ordering import plan_buckets
@@ -173,7 +174,7 @@ def registrations_per_10min(spark: SparkSession, base: str, delay_s: int = 20) -
     kept = marked.withColumn("_start", start).where(
         F.col("watermark_ms").isNull() | (F.col("_start") + F.lit(600_000) > F.col("watermark_ms"))
     )
-    return kept.groupBy("hospital_soid", F.timestamp_millis("_start").alias("window_start")).agg(
+    return kept.groupBy("hospital_soid", epoch_to_timestamp("_start", "ms").alias("window_start")).agg(
         F.count(F.lit(1)).alias("registrations")
     )
 
@@ -191,7 +192,7 @@ def hospital_hourly_charges(spark: SparkSession, base: str) -> DataFrame:
             "amount": ("settlementSelfPayingAmount", E.EXACT_AMOUNT),
         },
     ).where(F.col("ts").isNotNull() & F.col("hospital_soid").isNotNull())
-    hour = F.timestamp_millis(F.col("ts") - F.pmod(F.col("ts"), F.lit(3_600_000)))
+    hour = epoch_to_timestamp(floor_to("ts", 3_600_000), "ms")
     return recs.groupBy("hospital_soid", hour.alias("hour_start")).agg(
         F.count(F.lit(1)).alias("settlements"), E.round_money(F.sum("amount")).alias("self_paid")
     )
@@ -247,7 +248,7 @@ def hospital_daily_prescriptions(spark: SparkSession, base: str) -> DataFrame:
             "amount": ("recipeAmount", E.EXACT_AMOUNT),
         },
     ).where(F.col("ts").isNotNull() & F.col("hospital_soid").isNotNull())
-    day = F.timestamp_millis(F.col("ts") - F.pmod(F.col("ts"), F.lit(86_400_000)))
+    day = epoch_to_timestamp(floor_to("ts", 86_400_000), "ms")
     return recs.groupBy("hospital_soid", day.alias("day")).agg(
         F.count(F.lit(1)).alias("prescriptions"), E.round_money(F.sum("amount")).alias("amount")
     )

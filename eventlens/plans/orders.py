@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventlens.functions.time import epoch_to_timestamp
 from eventlens.operators.ingest import parse_order_messages, split_valid
 from eventlens.operators.ordering import OrderBuckets, plan_buckets
 from eventlens.operators.windows import session_aggregate, window_aggregate, with_watermark_column
@@ -45,7 +46,7 @@ def _offset_buckets(spark: SparkSession, base: str) -> OrderBuckets:
 
 
 def _timed(spark: SparkSession, base: str) -> DataFrame:
-    return orders(spark, base).withColumn("event_time", F.timestamp_millis("rowtime"))
+    return orders(spark, base).withColumn("event_time", epoch_to_timestamp("rowtime", "ms"))
 
 
 def windowed_amounts(

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.functions.text import field, java_double_text, split_fields, strict_integer
+from eventlens.functions.time import epoch_to_timestamp
 from eventlens.operators.ingest import parse_sensor_lines, split_valid
 from eventlens.operators.merge import co_map, select_branch, split_tags, union_all
 from eventlens.operators.ordering import OrderBuckets, plan_buckets, running_occurrence
@@ -102,7 +103,7 @@ def sensor_rolling_reduce(spark: SparkSession, base: str) -> DataFrame:
 def reading_tumbling_counts(spark: SparkSession, base: str) -> DataFrame:
     """Readings per sensor in 10 s windows of arrival time (``tagged`` feed)."""
     rows = readings(spark, base, "tagged").select(
-        F.col("id").cast("int").alias("id"), F.timestamp_millis("arrival_ms").alias("arrival_time")
+        F.col("id").cast("int").alias("id"), epoch_to_timestamp("arrival_ms", "ms").alias("arrival_time")
     )
     counts = window_aggregate(rows, "arrival_time", ["id"], [F.count(F.lit(1)).alias("cnt")], 10)
     return counts.select("id", F.col("window.start").alias("window_start"), "cnt")
@@ -119,7 +120,7 @@ def sensor_window_counts_end(spark: SparkSession, base: str) -> DataFrame:
     a row is late when its window ended at or before the largest earlier
     timestamp (a watermark with no delay)."""
     rows = readings(spark, base, "csv").select(
-        "line_no", "id", F.timestamp_seconds("timestamp").alias("event_time")
+        "line_no", "id", epoch_to_timestamp("timestamp", "s").alias("event_time")
     )
     counts = window_aggregate(
         rows,
@@ -143,7 +144,7 @@ def _leading_ints(spark: SparkSession, base: str) -> DataFrame:
 def sensor_global_window_sum(spark: SparkSession, base: str) -> DataFrame:
     """Unkeyed sum of the leading integers in 10 s windows of arrival time
     sliding every 2 s."""
-    rows = _leading_ints(spark, base).withColumn("arrival_time", F.timestamp_millis("arrival_ms"))
+    rows = _leading_ints(spark, base).withColumn("arrival_time", epoch_to_timestamp("arrival_ms", "ms"))
     sums = window_aggregate(rows, "arrival_time", [], [F.sum("lead").alias("id_sum")], 10, 2)
     return sums.select(
         F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "id_sum"

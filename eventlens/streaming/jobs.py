@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from eventlens.functions.text import plain_decimal_text
+from eventlens.functions.time import epoch_to_timestamp
 from eventlens.operators import envelopes as E
 from eventlens.operators.ingest import parse_behavior_lines, parse_order_messages, parse_sensor_lines, split_valid
 from eventlens.operators.ranking import top_n
@@ -48,7 +49,7 @@ def order_window_sums(
     the watermark passes its end; invalid messages go to ``quarantine``."""
     parsed = parse_order_messages(read_table_stream(spark, topic_base, "order_messages"))
     good, _ = split_valid(parsed)
-    timed = good.withColumn("event_time", F.timestamp_millis("rowtime"))
+    timed = good.withColumn("event_time", epoch_to_timestamp("rowtime", "ms"))
     sums = windowed_amounts(timed, size_s, slide_s, delay_s)
     bad = parsed.where(~F.col("valid")).select("msg_offset", "value")
     return [
@@ -131,7 +132,7 @@ def behavior_ingest(spark: SparkSession, topic_base: str, out: str, quarantine:
     micro-batch by one query."""
     parsed = parse_behavior_lines(read_table_stream(spark, topic_base, "behavior_lines"))
     return write_with_quarantine(
-        parsed.withColumn("ts", F.timestamp_seconds("ts")),
+        parsed.withColumn("ts", epoch_to_timestamp("ts", "s")),
         ["line_no", "user_id", "item_id", "category_id", "behavior", "ts"],
         ["line_no", "line"],
         out,

@@ -152,3 +152,36 @@ def test_sparse_positions_get_balanced_buckets(spark):
         seen = v if seen is None else max(seen, v)
     ords = {r["pos"]: r["n"] for r in global_ordinal(df, ["pos"], "n", buckets).collect()}
     assert ords == {p: i for i, p in enumerate(positions)}
+
+
+def test_sparse_buckets_hold_rows_that_arrive_after_planning(spark):
+    from eventlens.operators.ordering import plan_buckets
+
+    planned = list(range(2000)) + [10**12 + i for i in range(2000)]
+    # Between the planned clusters, inside them, before and far behind them.
+    later = [-5, 2001, 5 * 10**11, 5 * 10**11 + 7, 10**12 - 3, 10**12 + 2500, 9 * 10**15]
+    buckets = plan_buckets(spark.createDataFrame([(p,) for p in planned], "pos long"), "pos", 500, min_buckets=1)
+    positions = sorted(planned + later)
+    df = spark.createDataFrame([(p, p % 3, p % 97) for p in positions], "pos long, k long, v long")
+    ordinals = {r["pos"]: r["n"] for r in global_ordinal(df, ["pos"], "n", buckets).collect()}
+    assert ordinals == {p: i for i, p in enumerate(positions)}
+    highest = {r["pos"]: r["m"] for r in prior_max(df, ["pos"], "v", "m", buckets).collect()}
+    assert highest == {p: max((q % 97 for q in positions[max(0, i - 200):i]), default=None) for i, p in enumerate(positions)}
+    counts = {r["pos"]: r["n"] for r in running_occurrence(df, ["k"], ["pos"], "n", buckets).collect()}
+    seen = {}
+    for p in positions:
+        seen[p % 3] = seen.get(p % 3, 0) + 1
+        assert counts[p] == seen[p % 3]
+    assert len(counts) == len(positions)
+
+
+def test_times_out_of_range_give_null(spark):
+    from eventlens.functions.time import day_start, epoch_ms_to_second_timestamp, epoch_to_timestamp, lenient_timestamp
+
+    df = spark.createDataFrame([(99999999999999999,), (-(2**63),), (1500,)], "x long")
+    text = F.col("x").cast("string")
+    got = df.select(
+        epoch_to_timestamp("x", "s"), epoch_to_timestamp("x", "ms"), lenient_timestamp(text),
+        epoch_ms_to_second_timestamp("x"), day_start("x"),
+    ).collect()
+    assert [[v is None for v in row] for row in got] == [[True] * 5, [True] * 5, [False] * 5]
