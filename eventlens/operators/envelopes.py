@@ -33,7 +33,7 @@ METRICS = {
 }
 
 # Exact amounts are summed at this scale before rounding half up to 6 places.
-EXACT_AMOUNT = "decimal(38,12)"
+EXACT_AMOUNT = "decimal(38,18)"
 MONEY = "decimal(28,6)"
 ID = "decimal(38,0)"
 

@@ -122,7 +122,7 @@ def parse_order_messages(messages: DataFrame, value_col: str = "value", arrival_
     """
     value = F.col(value_col)
     is_json = value.rlike(r"^ *\{")
-    v = J.parse(value)
+    v = F.when(is_json, J.parse(value))
     f = split_fields(value, "@")
     out = compute_once(messages, {"_json": is_json, "_v": v, "_f": f})
     jv, jf = F.col("_v"), F.col("_f")

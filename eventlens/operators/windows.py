@@ -147,19 +147,21 @@ def gapped_window_aggregate(
 
     Batch: late rows are judged per row in ``order_cols`` order, every row
     (gap rows included) moving the watermark.  Stream: Spark's ``window``
-    needs a slide no longer than the size, so rows are tumbled by the slide
-    and kept when they fall within ``size`` of the start; the filter reads
-    the event-time column, so it stays above the watermark and gap rows still
-    advance it.  A stream emits each window once the watermark passes
-    ``start + slide`` and judges lateness against that end.
+    needs a slide no longer than the size, so rows are tumbled by the size
+    and those in the gaps dropped; the filter reads the event-time column, so
+    it stays above the watermark and gap rows still advance it.  Each window
+    is emitted once, when the watermark passes its end.  The slide must be a
+    multiple of the size for that.
     """
     size_ms, slide_ms = _ms(size_s), _ms(slide_s)
     t_ms = F.unix_millis(time_col)
     in_window = F.pmod(t_ms, F.lit(slide_ms)) < F.lit(size_ms)
     if df.isStreaming:
+        if slide_ms % size_ms:
+            raise ValueError("on a stream, the slide must be a multiple of the size")
         if lateness is not None:
             df = df.withWatermark(time_col, _interval(lateness[1]))
-        out = df.where(in_window).groupBy(*keys, F.window(time_col, _interval(slide_s)).alias("_w")).agg(*aggs)
+        out = df.where(in_window).groupBy(*keys, F.window(time_col, _interval(size_s)).alias("_w")).agg(*aggs)
         start = F.unix_millis("_w.start")
         return out.select(
             *keys, start.alias("window_start_ms"), (start + F.lit(size_ms)).alias("window_end_ms"),
@@ -232,15 +234,22 @@ def count_windows(
     aggs: Sequence[Column],
     keep_partial: bool = False,
     buckets: OrderBuckets | None = None,
+    slide: int | None = None,
 ) -> DataFrame:
-    """Unkeyed count windows: number rows 0, 1, 2, ... in ``order_cols``
-    order and aggregate each block of ``size`` rows.  Only full blocks are
-    returned unless ``keep_partial``.  Numbering is distributed (see
+    """Unkeyed count windows: after every ``slide`` rows (default ``size``)
+    in ``order_cols`` order, aggregate the last ``size`` rows; the first
+    windows hold what there is.  Rows left over at the end form windows only
+    with ``keep_partial``.  Numbering is distributed (see
     :func:`eventlens.operators.ordering.global_ordinal`)."""
+    slide = slide or size
     numbered = global_ordinal(df, order_cols, "_ordinal", buckets)
-    blocks = numbered.groupBy((F.col("_ordinal") / F.lit(size)).cast("long").alias("window_no")).agg(
-        F.count(F.lit(1)).alias("_rows"), *aggs
-    )
+    place = F.col("_ordinal")
+    first, last = F.floor(place / F.lit(slide)), F.floor((place + F.lit(size)) / F.lit(slide)) - 1
+    if slide == size:
+        placed = numbered.withColumn("window_no", first)
+    else:
+        placed = numbered.where(first <= last).withColumn("window_no", F.explode(F.sequence(first, last)))
+    windows = placed.groupBy("window_no").agg(F.max("_ordinal").alias("_last"), *aggs)
     if not keep_partial:
-        blocks = blocks.where(F.col("_rows") == F.lit(size))
-    return blocks.drop("_rows")
+        windows = windows.where(F.col("_last") == (F.col("window_no") + 1) * F.lit(slide) - 1)
+    return windows.drop("_last")

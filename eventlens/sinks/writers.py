@@ -18,13 +18,17 @@ from pyspark.sql.streaming import StreamingQuery
 from eventlens.functions.text import null_text
 
 
-def write_console(df: DataFrame, label: str | None = None, rows: int = 20):
-    """Print rows under an optional label (a console stream for streams)."""
+def write_console(df: DataFrame, label: str | None = None):
+    """Print every row, fields joined by commas, under an optional label (a
+    console stream for streams).  A batch result is fetched one partition at
+    a time."""
     if df.isStreaming:
-        return df.writeStream.format("console").option("truncate", "false").queryName(label or None).start()
+        options = {"truncate": "false", "numRows": str(2**31 - 1)}
+        return df.writeStream.format("console").options(**options).queryName(label or None).start()
     if label:
         print(label)
-    df.show(rows, truncate=False)
+    for row in df.select(F.concat_ws(",", *[null_text(c) for c in df.columns])).toLocalIterator():
+        print(row[0])
     return None
 
 
@@ -159,8 +163,32 @@ def keyed_table_upsert(
     return run
 
 
-def _q(name: str) -> str:
-    return f'"{name}"'
+def _q(name: str, dialect: str = "standard") -> str:
+    return f"`{name}`" if dialect == "mysql" else f'"{name}"'
+
+
+def _mysql_upsert(
+    table: str, staging: str, columns: Sequence[str], keys: Sequence[str], newer_than: str | None
+) -> str:
+    """The upsert for MySQL, which has no MERGE; ``keys`` must be the table's
+    primary or a unique key."""
+    def q(name: str) -> str:
+        return _q(name, "mysql")
+
+    # Assignments run from left to right and see earlier ones, so the version
+    # that guards them changes last.
+    others = sorted((c for c in columns if c not in keys), key=lambda c: c == newer_than)
+    new = {c: f"s.{q(c)}" for c in others}
+    if newer_than:
+        newer = f"s.{q(newer_than)} >= {table}.{q(newer_than)}"
+        new = {c: f"IF({newer}, {v}, {table}.{q(c)})" for c, v in new.items()}
+    update = ", ".join(f"{table}.{q(c)} = {v}" for c, v in new.items())
+    cols = ", ".join(map(q, columns))
+    vals = ", ".join(f"s.{q(c)}" for c in columns)
+    unchanged = f"{table}.{q(keys[0])} = {table}.{q(keys[0])}"
+    return (
+        f"INSERT INTO {table} ({cols}) SELECT {vals} FROM {staging} s ON DUPLICATE KEY UPDATE {update or unchanged}"
+    )
 
 
 def jdbc_upsert_statements(
@@ -170,13 +198,16 @@ def jdbc_upsert_statements(
     keys: Sequence[str],
     delete_missing: bool = True,
     newer_than: str | None = None,
+    dialect: str = "standard",
 ) -> list[str]:
     """SQL that merges ``staging`` into ``table`` by key (standard SQL,
     quoted identifiers): a MERGE that updates and inserts and, with
     ``delete_missing``, a DELETE of keys missing from the staging table, so
     the table equals the staging rows.  With ``newer_than`` (a version
     column such as a topic offset) a row only replaces one whose version is
-    not newer, so replaying old messages leaves the table unchanged."""
+    not newer, so replaying old messages leaves the table unchanged.  With
+    ``dialect="mysql"`` the first statement is an INSERT that updates rows
+    whose key exists."""
     on = " AND ".join(f"t.{_q(k)} = s.{_q(k)}" for k in keys)
     others = [c for c in columns if c not in keys]
     update = ", ".join(f"{_q(c)} = s.{_q(c)}" for c in others)
@@ -187,18 +218,23 @@ def jdbc_upsert_statements(
         guard = f" AND s.{_q(newer_than)} >= t.{_q(newer_than)}" if newer_than else ""
         merge += f"WHEN MATCHED{guard} THEN UPDATE SET {update} "
     merge += f"WHEN NOT MATCHED THEN INSERT ({cols}) VALUES ({vals})"
+    if dialect == "mysql":
+        merge = _mysql_upsert(table, staging, columns, keys, newer_than)
     if not delete_missing:
         return [merge]
-    missing = " AND ".join(f"s.{_q(k)} = {table}.{_q(k)}" for k in keys)
+    missing = " AND ".join(f"s.{_q(k, dialect)} = {table}.{_q(k, dialect)}" for k in keys)
     delete = f"DELETE FROM {table} WHERE NOT EXISTS (SELECT 1 FROM {staging} s WHERE {missing})"
     return [merge, delete]
 
 
-def jdbc_progress_statements(progress_table: str, table: str, batch_id: int) -> tuple[str, str, str]:
+def jdbc_progress_statements(
+    progress_table: str, table: str, batch_id: int, dialect: str = "standard"
+) -> tuple[str, str, str]:
     """SQL reading and recording the last batch applied to ``table``."""
-    check = f"SELECT max(\"batch_id\") FROM {progress_table} WHERE \"target\" = '{table}'"
-    delete = f"DELETE FROM {progress_table} WHERE \"target\" = '{table}'"
-    insert = f"INSERT INTO {progress_table} (\"target\", \"batch_id\") VALUES ('{table}', {int(batch_id)})"
+    target, batch = _q("target", dialect), _q("batch_id", dialect)
+    check = f"SELECT max({batch}) FROM {progress_table} WHERE {target} = '{table}'"
+    delete = f"DELETE FROM {progress_table} WHERE {target} = '{table}'"
+    insert = f"INSERT INTO {progress_table} ({target}, {batch}) VALUES ('{table}', {int(batch_id)})"
     return check, delete, insert
 
 
@@ -223,6 +259,7 @@ def jdbc_upsert(
     whether the table was changed."""
     properties = dict(properties or {})
     staging = f"{table}_staging"
+    dialect = "mysql" if url.startswith(("jdbc:mysql:", "jdbc:mariadb:")) else "standard"
     df.write.jdbc(url, staging, mode="overwrite", properties=properties)
     jvm = df.sparkSession._jvm
     props = jvm.java.util.Properties()
@@ -233,13 +270,15 @@ def jdbc_upsert(
         conn.setAutoCommit(False)
         stmt = conn.createStatement()
         if batch_id is not None and progress_table:
-            check, delete, insert = jdbc_progress_statements(progress_table, table, batch_id)
+            check, delete, insert = jdbc_progress_statements(progress_table, table, batch_id, dialect)
             rs = stmt.executeQuery(check)
             last = rs.getObject(1) if rs.next() else None
             if last is not None and int(last) >= batch_id:
                 conn.rollback()
                 return False
-        for sql in jdbc_upsert_statements(table, staging, df.columns, keys, delete_missing, newer_than):
+        for sql in jdbc_upsert_statements(
+            table, staging, df.columns, keys, delete_missing, newer_than, dialect
+        ):
             stmt.executeUpdate(sql)
         if batch_id is not None and progress_table:
             stmt.executeUpdate(delete)

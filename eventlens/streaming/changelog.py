@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,7 +34,9 @@ class SnapshotChangelog:
     def _snapshot(self, spark, batch_id: int) -> DataFrame | None:
         try:
             return spark.read.parquet(f"{self.store}/batch={batch_id}")
-        except Exception:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:

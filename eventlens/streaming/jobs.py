@@ -19,6 +19,7 @@ from eventlens.functions.time import epoch_to_timestamp
 from eventlens.operators import envelopes as E
 from eventlens.operators.ingest import parse_behavior_lines, parse_order_messages, parse_sensor_lines, split_valid
 from eventlens.operators.ranking import top_n
+from eventlens.operators.windows import gapped_window_aggregate, window_aggregate
 from eventlens.plans.orders import windowed_amounts
 from eventlens.plans.words import tokenize
 from eventlens.sinks.writers import hash_commands, keyed_table_upsert, write_hashes, write_with_quarantine
@@ -58,6 +59,40 @@ def order_window_sums(
     ]
 
 
+def item_window_counts(
+    spark: SparkSession,
+    topic_base: str,
+    out: str,
+    quarantine: str,
+    size_s: int = 30,
+    slide_s: int = 15,
+    delay_s: int = 1,
+    trigger: dict | None = None,
+) -> list[StreamingQuery]:
+    """Clickstream events per item and window, each window appended once when
+    the watermark passes its end; invalid lines go to ``quarantine``.
+
+    Windows start every ``slide_s`` seconds: they overlap if that is less than
+    ``size_s``, and leave gaps, whose events aren't counted, if it is more."""
+    parsed = parse_behavior_lines(read_table_stream(spark, topic_base, "behavior_lines"))
+    good, _ = split_valid(parsed)
+    timed = good.withColumn("event_time", epoch_to_timestamp("ts", "s"))
+    counted, late = [F.count(F.lit(1)).alias("cnt")], (["line_no"], delay_s)
+    if slide_s > size_s:
+        counts = gapped_window_aggregate(timed, "event_time", ["item_id"], counted, size_s, slide_s, late)
+    else:
+        counts = window_aggregate(timed, "event_time", ["item_id"], counted, size_s, slide_s, late).select(
+            "item_id", F.unix_millis("window.start").alias("window_start_ms"),
+            F.unix_millis("window.end").alias("window_end_ms"), "cnt",
+        )
+    name = f"item_windows_{size_s}_{slide_s}"
+    bad = parsed.where(~F.col("valid")).select("line_no", "line")
+    return [
+        _start(counts, name, "parquet", out, trigger=trigger),
+        _start(bad, f"{name}_quarantine", "parquet", quarantine, trigger=trigger),
+    ]
+
+
 def kpi_board(
     spark: SparkSession,
     topic_base: str,

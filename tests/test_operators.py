@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -185,3 +186,11 @@ def test_times_out_of_range_give_null(spark):
         epoch_ms_to_second_timestamp("x"), day_start("x"),
     ).collect()
     assert [[v is None for v in row] for row in got] == [[True] * 5, [True] * 5, [False] * 5]
+
+
+@pytest.mark.parametrize("size, slide", [(5, 2), (4, 4), (2, 5), (3, 1)])
+def test_sliding_count_windows(spark, size, slide):
+    df = spark.range(23).withColumnRenamed("id", "pos")
+    out = count_windows(df, ["pos"], size, [F.sum("pos").alias("s")], slide=slide)
+    got = {r["window_no"]: r["s"] for r in out.collect()}
+    assert got == {n: sum(range(max(0, (n + 1) * slide - size), (n + 1) * slide)) for n in range(23 // slide)}

@@ -37,5 +37,24 @@ def test_topic_values_match_sensor_job(spark, sf01):
 
 
 def test_console(spark, capsys):
-    write_console(from_rows(spark, [(1,)], "x int"), "label")
-    assert "label" in capsys.readouterr().out
+    write_console(from_rows(spark, [(i, None) for i in range(50)], "x int, y string"), "label")
+    assert capsys.readouterr().out.splitlines() == ["label", *[f"{i},null" for i in range(50)]]
+
+
+def test_mysql_upsert_statements():
+    from eventlens.sinks.writers import jdbc_progress_statements, jdbc_upsert_statements
+
+    upsert, delete = jdbc_upsert_statements("top2", "staging", ["id", "cnt"], ["id"], dialect="mysql")
+    assert upsert == (
+        "INSERT INTO top2 (`id`, `cnt`) SELECT s.`id`, s.`cnt` FROM staging s "
+        "ON DUPLICATE KEY UPDATE top2.`cnt` = s.`cnt`"
+    )
+    assert delete == "DELETE FROM top2 WHERE NOT EXISTS (SELECT 1 FROM staging s WHERE s.`id` = top2.`id`)"
+    (guarded,) = jdbc_upsert_statements(
+        "t", "staging", ["id", "version", "x"], ["id"], False, newer_than="version", dialect="mysql"
+    )
+    newer = "s.`version` >= t.`version`"
+    assert guarded.endswith(
+        f"UPDATE t.`x` = IF({newer}, s.`x`, t.`x`), t.`version` = IF({newer}, s.`version`, t.`version`)"
+    )
+    assert '"' not in "".join(jdbc_progress_statements("progress", "top2", 7, "mysql"))

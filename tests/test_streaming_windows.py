@@ -7,6 +7,7 @@ import datetime as dt
 import os
 from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
 from eventlens.operators.event_time import ascending_watermark, with_arrival_time, with_event_time
@@ -230,3 +231,27 @@ def test_avro_topic_as_a_stream(spark, sf01, scratch):
     assert rows_of_spark(spark.read.parquet(f"{scratch}/bad")) == rows_of_spark(
         students.student_bad_messages(spark, sf01).select("msg_offset")
     )
+
+
+@pytest.mark.parametrize("size, slide", [(30, 15), (5, 10)])
+def test_item_window_job_resumes_and_emits_each_window_once(spark, sf01, scratch, size, slide):
+    from eventlens.streaming import jobs
+
+    files = split_topic(sf01, "behavior_lines", "line_no", scratch, 4)
+
+    def run():
+        started = jobs.item_window_counts(
+            spark, scratch, f"{scratch}/out", f"{scratch}/bad", size, slide, trigger={"availableNow": True}
+        )
+        for query in started:
+            query.awaitTermination()
+
+    show = hide(files[2:])
+    run()
+    show()
+    run()
+    counts = spark.read.parquet(f"{scratch}/out")
+    assert counts.count() == counts.select("item_id", "window_end_ms").distinct().count() > 0
+    assert counts.where(f"window_end_ms - window_start_ms <> {size * 1000} or window_start_ms % {slide * 1000} <> 0").count() == 0
+    bad = rows_of_spark(spark.read.parquet(f"{scratch}/bad"))
+    assert bad == rows_of_spark(clickstream.behavior_bad_lines(spark, sf01))
