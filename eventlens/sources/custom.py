@@ -27,11 +27,16 @@ class OffsetRange(InputPartition):
         self.end = end
 
 
+# A range never spans more offsets than this.
+MOST_OFFSETS = 1_000_000
+
+
 def split_range(start: int, end: int, parts: int) -> list[OffsetRange]:
-    """Cut ``[start, end)`` into at most ``parts`` contiguous ranges."""
+    """Cut ``[start, end)`` into ``parts`` contiguous ranges, or more if they
+    would span over ``MOST_OFFSETS`` offsets each."""
     if end <= start:
         return []
-    parts = max(1, min(parts, end - start))
+    parts = max(1, min(parts, end - start), -(-(end - start) // MOST_OFFSETS))
     step = -(-(end - start) // parts)
     return [OffsetRange(s, min(s + step, end)) for s in range(start, end, step)]
 
@@ -49,8 +54,9 @@ class OffsetFeed:
         """One past the last offset currently available."""
         raise NotImplementedError
 
-    def read_range(self, start: int, end: int) -> Iterator[tuple]:
-        """Rows with offsets in ``[start, end)``, as tuples of the schema."""
+    def read_range(self, start: int, end: int) -> Iterator:
+        """Rows with offsets in ``[start, end)``, as tuples of the schema or
+        as Arrow record batches."""
         raise NotImplementedError
 
 
@@ -68,22 +74,19 @@ class ParquetTableFeed(OffsetFeed):
 
     def _bounds(self) -> tuple[int | None, int | None]:
         """Smallest and largest offset, from Parquet footer statistics only."""
-        import pyarrow.compute as pc
-
         col = self._column()
         low = high = None
         for frag in self._dataset().get_fragments():
             md = frag.metadata
             idx = frag.physical_schema.get_field_index(col)
             for rg in range(md.num_row_groups):
-                stats = md.row_group(rg).column(idx).statistics
-                if stats is not None and stats.has_min_max:
-                    lo, hi = int(stats.min), int(stats.max)
-                else:
-                    values = frag.to_table(columns=[col]).column(0)
-                    lo, hi = pc.min(values).as_py(), pc.max(values).as_py()
-                    if lo is None:
-                        continue
+                group = md.row_group(rg)
+                stats = group.column(idx).statistics
+                if stats is None or not stats.has_min_max:
+                    if group.num_rows and (stats is None or stats.null_count != group.num_rows):
+                        raise ValueError(f"{frag.path} has no statistics of {col}; write it with them")
+                    continue
+                lo, hi = int(stats.min), int(stats.max)
                 low = lo if low is None else min(low, lo)
                 high = hi if high is None else max(high, hi)
         return low, high
@@ -98,14 +101,12 @@ class ParquetTableFeed(OffsetFeed):
         _, high = self._bounds()
         return self.earliest_offset() if high is None else high + 1
 
-    def read_range(self, start: int, end: int) -> Iterator[tuple]:
+    def read_range(self, start: int, end: int) -> Iterator:
         import pyarrow.dataset as ds
 
         c = ds.field(self._column())
         columns = [f.strip().split(" ")[0] for f in self.options["schema"].split(",")]
-        table = self._dataset().to_table(columns=columns, filter=(c >= start) & (c < end))
-        for batch in table.to_batches():
-            yield from zip(*(col.to_pylist() for col in batch.columns))
+        yield from self._dataset().to_batches(columns=columns, filter=(c >= start) & (c < end), batch_size=10_000)
 
 
 FEEDS = {"parquet_table": ParquetTableFeed}

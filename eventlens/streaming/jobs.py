@@ -176,6 +176,62 @@ def behavior_ingest(spark: SparkSession, topic_base: str, out: str, quarantine:
     )
 
 
+def sensor_ingest(spark: SparkSession, topic_base: str, out: str, quarantine: str) -> StreamingQuery:
+    """Typed readings of all sensor channels and quarantined lines, both
+    written per micro-batch by one query."""
+    return write_with_quarantine(
+        parse_sensor_lines(read_table_stream(spark, topic_base, "sensor_lines")),
+        ["line_no", "channel", "id", "timestamp", "temperature", "arrival_ms"],
+        ["line_no", "channel", "line"],
+        out,
+        quarantine,
+        checkpoint_for(spark, "sensor_ingest"),
+    )
+
+
+def order_ingest(spark: SparkSession, topic_base: str, out: str, quarantine: str) -> StreamingQuery:
+    """Typed orders and quarantined messages, both written per micro-batch by
+    one query."""
+    return write_with_quarantine(
+        parse_order_messages(read_table_stream(spark, topic_base, "order_messages")),
+        ["msg_offset", "user", "product", "amount", "rowtime"],
+        ["msg_offset", "value"],
+        out,
+        quarantine,
+        checkpoint_for(spark, "order_ingest"),
+    )
+
+
+def hospital_records(
+    spark: SparkSession, topic_base: str, type_code: int, out: str, quarantine: str, trigger: dict | None = None
+) -> list[StreamingQuery]:
+    """The typed records of one message type as a table; messages that cannot
+    be routed go to ``quarantine`` with their offset, reason and text."""
+    topic = read_table_stream(spark, topic_base, "his_envelopes")
+    bad = E.route(topic).where(F.col("status").isin("not_json", "no_type", "no_array"))
+    name = f"hospital_records_{type_code}"
+    return [
+        _start(E.typed_records(topic, type_code), name, "parquet", out, trigger=trigger),
+        _start(bad.select("msg_offset", F.col("status").alias("reason"), "value"), f"{name}_quarantine", "parquet",
+               quarantine, trigger=trigger),
+    ]
+
+
+def copy_topic(
+    spark: SparkSession,
+    topic_base: str,
+    topic: str,
+    out: str,
+    start: int = 0,
+    offset_col: str = "msg_offset",
+    trigger: dict | None = None,
+) -> StreamingQuery:
+    """Append a topic's messages from offset ``start`` on, unchanged, to a
+    table.  A restart goes on after the last message written."""
+    messages = read_table_stream(spark, topic_base, topic).where(F.col(offset_col) >= F.lit(start))
+    return _start(messages, f"copy_{topic}", "parquet", out, trigger=trigger)
+
+
 def running_word_count(spark: SparkSession, topic_base: str, out: str, trigger: dict | None = None) -> StreamingQuery:
     """One row per non-empty token occurrence with its word's running count;
     per-word counts live in the state store across restarts."""

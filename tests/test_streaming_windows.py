@@ -255,3 +255,47 @@ def test_item_window_job_resumes_and_emits_each_window_once(spark, sf01, scratch
     assert counts.where(f"window_end_ms - window_start_ms <> {size * 1000} or window_start_ms % {slide * 1000} <> 0").count() == 0
     bad = rows_of_spark(spark.read.parquet(f"{scratch}/bad"))
     assert bad == rows_of_spark(clickstream.behavior_bad_lines(spark, sf01))
+
+
+def test_ingest_jobs_write_typed_and_quarantined_rows(spark, sf01, scratch):
+    from eventlens.operators import envelopes
+    from eventlens.plans import hospital
+    from eventlens.streaming import jobs
+
+    for name, col in [("sensor_lines", "line_no"), ("order_messages", "msg_offset"), ("his_envelopes", "msg_offset")]:
+        split_topic(sf01, name, col, scratch, 2)
+    cases = [
+        (jobs.sensor_ingest, sensors.sensor_ingest, sensors.sensor_bad_lines),
+        (jobs.order_ingest, orders.order_ingest, orders.order_bad_messages),
+    ]
+    for i, (job, good, bad) in enumerate(cases):
+        query = job(spark, scratch, f"{scratch}/good{i}", f"{scratch}/bad{i}")
+        query.processAllAvailable()
+        query.stop()
+        for path, want in [(f"{scratch}/good{i}", good(spark, sf01)), (f"{scratch}/bad{i}", bad(spark, sf01))]:
+            assert rows_of_spark(spark.read.parquet(path).select(*want.columns)) == rows_of_spark(want)
+    once = {"availableNow": True}
+    for query in jobs.hospital_records(
+        spark, scratch, envelopes.SETTLEMENT, f"{scratch}/records", f"{scratch}/reasons", once
+    ):
+        query.awaitTermination()
+    want = hospital.unnest_settlements(spark, sf01)
+    assert rows_of_spark(spark.read.parquet(f"{scratch}/records").select(*want.columns)) == rows_of_spark(want)
+    reasons = spark.read.parquet(f"{scratch}/reasons").select("msg_offset", "reason")
+    assert rows_of_spark(reasons) == rows_of_spark(hospital.envelope_quarantine(spark, sf01))
+
+
+def test_copied_topic_starts_at_an_offset_and_resumes(spark, sf01, scratch):
+    from eventlens.plans import hospital
+    from eventlens.streaming import jobs
+
+    files = split_topic(sf01, "his_envelopes", "msg_offset", scratch, 4)
+    show = hide(files[2:])
+    for go_on in (show, None):
+        jobs.copy_topic(
+            spark, scratch, "his_envelopes", f"{scratch}/copy", 100, trigger={"availableNow": True}
+        ).awaitTermination()
+        if go_on:
+            go_on()
+    want = hospital.topic_read_from_offset(spark, sf01, 100)
+    assert rows_of_spark(spark.read.parquet(f"{scratch}/copy")) == rows_of_spark(want)
