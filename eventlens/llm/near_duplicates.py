@@ -8,8 +8,13 @@ exhaustively: first by their tokens, then on their full sets.  Independent
 trees repeat this, so that hardly any similar pair is separated in all of them.
 
 Equal sets count as one document.  A node that stays large is a group of close
-copies, which no token separates.  It is dealt out in small random parts, which
-all hold one common member and are dealt differently in every tree.
+copies, which no token separates, or a family of documents made from one
+template.  It is dealt out in small random parts, which all hold one common
+member and are dealt differently in every tree.  That connects close copies.
+
+Where members of a large node are still apart, an exact join looks for the pairs
+that the parts missed.  Similar sets share one of their rarest shingles, and a
+template's shingles are not among those, so only few members meet.
 """
 
 from __future__ import annotations
@@ -21,7 +26,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.llm.common import settled
@@ -37,6 +42,8 @@ LEAF = 24
 # Part of the tokens that two documents must share to be compared in full:
 # four standard errors below the similarity asked for.
 MARGIN = 4.0
+# Cells in which shingles are counted to tell rare ones from common ones.
+CELLS = 1 << 21
 _LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
 _STEP = np.random.default_rng(11).integers(1, 2**63, TOKENS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _M1, _M2 = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
@@ -94,9 +101,10 @@ def summaries(docs: DataFrame, words: int) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, schema)
 
 
-def leaves(sets: DataFrame) -> DataFrame:
+def leaves(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``(leaf, id)``: the small groups of sets ``(id, tokens)`` that the trees
-    end in, groups of one left out."""
+    end in, groups of one left out; and the nodes that stayed large, which the
+    small groups hold in parts."""
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             if len(frame):
@@ -120,7 +128,7 @@ def leaves(sets: DataFrame) -> DataFrame:
     out = ended[0]
     for more in ended[1:]:
         out = out.union(more)
-    return out
+    return out, large.select("leaf", "id")
 
 
 def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list[tuple]]]:
@@ -142,10 +150,15 @@ def _joined(n: int, alike) -> list[int]:
     return first
 
 
+def _least_common(percent: int) -> float:
+    """How many equal tokens suggest a link."""
+    share = percent / 100
+    return (share - MARGIN * (share * (1 - share) / TOKENS) ** 0.5) * TOKENS
+
+
 def likely_groups(ended: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """``(group, id)``: members of a leaf whose tokens suggest a link."""
-    share = percent / 100
-    least = (share - MARGIN * (share * (1 - share) / TOKENS) ** 0.5) * TOKENS
+    least = _least_common(percent)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = []
@@ -190,6 +203,96 @@ def confirmed_links(groups: DataFrame, docs: DataFrame, words: int, percent: int
     return texts.select("group", "id", "text").repartition("group").sortWithinPartitions("group", "id").mapInArrow(run, "a long, b long")
 
 
+def _rarity(texts: DataFrame, words: int) -> np.ndarray:
+    """How many shingles of all ``texts`` fall into each cell."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = np.zeros(CELLS, np.int64)
+        for batch in batches:
+            for text in batch.column(0):
+                seen[shingles(text.as_py(), words) % np.uint64(CELLS)] += 1
+        cells = np.nonzero(seen)[0]
+        yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(seen[cells])], names=["cell", "n"])
+
+    rows = texts.select("text").mapInArrow(run, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
+    found = np.zeros(CELLS, np.int64)
+    found[rows["cell"].to_numpy(np.int64)] = rows["n"].to_numpy(np.int64)
+    return found
+
+
+def rare_shingle_pairs(texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """``(a, b)``: all pairs of ``texts`` (``id``, ``root``, ``text``) with
+    different roots that may be similar, judged by their rarest shingles.
+
+    With every set in the same order, rare shingles first, the first shingle
+    that two sets share bounds what they can have in common: no more than what
+    follows it in either.  So each shingle tells the largest set (``most``) that
+    can be similar if nothing before it is shared.
+    """
+    rarity = texts.sparkSession.sparkContext.broadcast(_rarity(texts, words))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [[np.array([], np.int64)] for _ in range(5)]
+            for doc, root, text in zip(*(c.to_pylist() for c in batch.columns)):
+                own = shingles(text, words)
+                count, size = rarity.value[own % np.uint64(CELLS)], len(own)
+                order = np.lexsort((own, count))
+                most = (size - np.arange(size)) * (100 + percent) // percent - size
+                # A shingle that is alone in its cell is in no other set.
+                used = (100 * most >= percent * size) & (count[order] > 1)
+                own, most = own[order][used].view(np.int64), most[used]
+                for column, values in zip(found, (own, *(np.full(len(own), x) for x in (doc, root, size)), most)):
+                    column.append(values)
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in found], names=["shingle", "id", "root", "size", "most"])
+
+    entries = settled(texts.select("id", "root", "text").mapInArrow(run, "shingle long, id long, root long, size long, most long"))
+
+    def scale(size: Column) -> Column:
+        return F.floor(F.log(size) * 20)
+
+    def met(df: DataFrame, side: str) -> DataFrame:
+        """Entries by root, so that members of one component never meet."""
+        part = F.pmod(F.xxhash64("id"), F.lit(64))
+        return df.groupBy("shingle", "scale", F.col("root").alias(f"{side}_root"), part.alias(f"{side}_part")).agg(
+            F.collect_list(F.struct("id", "size", "most")).alias(side)
+        )
+
+    least = F.greatest(F.lit(1), F.floor(F.col("size") * percent / 100))
+    small = met(entries.where("most >= size").withColumn("scale", scale(F.col("size"))), "x")
+    large = met(entries.withColumn("scale", F.explode(F.sequence(scale(least), scale(F.least("size", "most"))))), "y")
+    both = small.join(large, ["shingle", "scale"]).where("x_root != y_root")
+
+    def fitting(x: Column) -> Column:
+        fit = F.filter("y", lambda y: (x["size"] <= y["size"]) & (y["size"] <= x["most"]) & (x["size"] <= y["most"]))
+        return F.transform(fit, lambda y: F.struct(F.least(x["id"], y["id"]).alias("a"), F.greatest(x["id"], y["id"]).alias("b")))
+
+    return both.select(F.inline(F.flatten(F.transform("x", fitting)))).distinct()
+
+
+def missed_groups(large: DataFrame, roots: DataFrame, sets: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame | None:
+    """``(group, id)``: pairs in large nodes that aren't connected by ``roots``
+    and whose tokens suggest a link; None if all large nodes are connected."""
+    placed = large.join(roots, "id", "left").select("leaf", "id", F.coalesce("root", "id").alias("root"))
+    apart = placed.groupBy("leaf").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
+    members = settled(placed.join(apart, "leaf").select("id", "root").distinct())
+    if members.isEmpty():
+        return None
+    least = _least_common(percent)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            x, y = (np.frombuffer(b"".join(c.to_pylist()), np.uint32).reshape(-1, TOKENS) for c in batch.columns[2:])
+            near = (x == y).sum(axis=1) >= least
+            ids = np.stack([c.to_numpy() for c in batch.columns[:2]], axis=1)[near]
+            names = [xxhash.xxh3_64_intdigest(pair.tobytes()) >> 1 for pair in ids]
+            yield pa.RecordBatch.from_arrays([pa.array(np.repeat(np.array(names, np.int64), 2)), pa.array(ids.reshape(-1))], names=["group", "id"])
+
+    texts = members.join(docs.select(F.col("doc_id").cast("long").alias("id"), "text"), "id")
+    pairs = rare_shingle_pairs(texts, words, percent)
+    tokens = pairs.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b").select("a", "b", "x", "y")
+    return settled(tokens.mapInArrow(run, "group long, id long"))
+
+
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` per document.
 
@@ -202,8 +305,12 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     worded = known.where("n_shingles > 0 and doc_id is not null")
     classes = settled(worded.groupBy("a", "b", "n_shingles").agg(F.min("doc_id").alias("id"), F.first("tokens").alias("tokens")))
     sets = classes.select("id", "tokens")
-    groups = settled(likely_groups(leaves(sets), sets, percent))
+    ended, large = leaves(sets)
+    groups = settled(likely_groups(ended, sets, percent))
     roots = connected_components(confirmed_links(groups, docs, words, percent))
+    missed = missed_groups(large, roots, sets, docs, words, percent)
+    if missed is not None:
+        roots = connected_components(roots.union(confirmed_links(missed, docs, words, percent)).toDF("a", "b"))
     named = classes.join(roots, "id", "left").select("a", "b", "n_shingles", F.coalesce("root", "id").alias("component_id"))
     linked = known.join(named, ["a", "b", "n_shingles"], "left")
     return linked.select(

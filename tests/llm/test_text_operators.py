@@ -101,6 +101,18 @@ def test_near_duplicates_match_all_pairs(docs, texts, words, percent):
     }
 
 
+def test_near_copies_in_a_large_family_are_found(spark):
+    """Made-up documents from one template: all resemble each other just below
+    the threshold, and only every fiftieth has a near copy."""
+    template = [f"common{i}" for i in range(90)]
+    rows = [(i, " ".join(template + [f"own{i}x{k}" for k in range(10)])) for i in range(3000)]
+    for i in range(0, 3000, 50):
+        same = 6 + i // 50 % 4
+        rows.append((3000 + i, " ".join(template + [f"own{i}x{k}" for k in range(same)] + [f"new{i}x{k}" for k in range(10 - same)])))
+    got = _by_id(near_duplicates(spark.createDataFrame(rows, "doc_id long, text string").repartition(4), 1, 90))
+    assert {i: r.component_id for i, r in got.items()} == {i: i - 3000 if i >= 3000 else i for i, _ in rows}
+
+
 def test_line_dedup_matches_all_pairs(docs, texts):
     seen, want = [], {}
     for i, text in texts.items():
