@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlens.llm.common import settled
@@ -71,30 +71,39 @@ def call_levels(calls: DataFrame) -> DataFrame:
 
 
 def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: Schemas) -> DataFrame:
-    """One row per call or unclaimed result.
+    """One row per call or unclaimed result; no row of either table is lost.
 
     ``calls`` holds ``conv_id``, ``call_id``, ``turn``, ``name``, ``arguments``
     (JSON text) and ``needs`` (ids of calls whose results it uses); ``results``
     holds ``conv_id``, ``call_id``, ``turn`` and ``content``.  Returned are
     ``conv_id``, ``level``, ``turn``, ``call_id`` (their order is the order of
     the chat's calls), ``status``, ``errors`` and ``line``.  The first call and
-    the first result of an identifier count; a result before its call is
-    ``early``.  Rows without a chat or identifier link with nothing.
+    the first result of an identifier are linked, others are ``repeated``; a
+    result before its call is ``early``.  Rows without a chat or identifier
+    link with nothing and have the status ``no identifier``.
     """
     keys = ["conv_id", "call_id"]
 
-    def first(df: DataFrame, *columns: str) -> DataFrame:
-        named = df.where("conv_id is not null and call_id is not null")
-        return named.groupBy(*keys).agg(F.min(F.struct("turn", *columns)).alias("_f")).select(*keys, "_f.*")
+    unnamed = F.col("conv_id").isNull() | F.col("call_id").isNull()
 
-    own = settled(first(calls, "name", "arguments", "needs"))
-    answers = first(results, "content").select(*keys, F.col("turn").alias("answered"), "content")
-    linked = own.withColumn("called", F.lit(True)).join(answers, keys, "full").join(call_levels(own), keys, "left")
+    def placed(df: DataFrame, side: int, *columns: str) -> DataFrame:
+        """Add ``link``: 0 for the first row of an identifier, for all others a
+        number that no row of the other side has and that spreads them."""
+        spread = F.pmod(F.xxhash64("turn", *columns), F.lit(1 << 40))
+        same = Window.partitionBy(*keys, F.when(unnamed, spread)).orderBy("turn", *columns)
+        first = ~unnamed & (F.row_number().over(same) == 1)
+        return df.select(*keys, "turn", *columns, F.when(first, F.lit(0)).otherwise(2 * spread + side).alias("link"))
+
+    own = settled(placed(calls, 1, "name", "arguments", "needs"))
+    answers = placed(results, 2, "content").withColumnRenamed("turn", "answered")
+    levels = call_levels(own.where("link = 0")).withColumn("link", F.lit(0).cast("long"))
+    linked = own.withColumn("called", F.lit(True)).join(answers, [*keys, "link"], "full").join(levels, [*keys, "link"], "left")
     parsed = F.when(F.col("arguments").rlike(r"^\s*\{"), F.try_parse_json("arguments"))
     object_ = F.try_variant_get(parsed, "$", "map<string,variant>")
     linked = linked.withColumn("_arguments", object_)
     status = (
-        F.when(F.col("called").isNull(), "no call").when(F.col("answered").isNull(), "no result")
+        F.when(unnamed, "no identifier").when(F.col("link") != 0, "repeated")
+        .when(F.col("called").isNull(), "no call").when(F.col("answered").isNull(), "no result")
         .when(F.col("answered") <= F.col("turn"), "early").when(F.col("level").isNull(), "circular").otherwise("linked")
     )
     # Fields are named in alphabetical order; parsed objects keep theirs sorted.

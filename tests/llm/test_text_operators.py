@@ -220,12 +220,28 @@ def test_tool_calls_are_linked_in_order(spark):
         spark.createDataFrame(calls, "conv_id long, call_id string, turn int, name string, arguments string, needs array<string>"),
         spark.createDataFrame(results, "conv_id long, call_id string, turn int, content string"), schema).collect()}
     assert {k: (r.status, r.level) for k, r in got.items()} == {
-        "a": ("linked", 0), "b": ("early", 1), "c": ("circular", None), "d": ("no result", None), "z": ("no call", None)
+        "a": ("linked", 0), "b": ("early", 1), "c": ("circular", None), "d": ("no result", None), "z": ("no call", None),
+        "e": ("no identifier", None),
     }
     assert got["a"].line == '{"arguments":{"n":2,"q":"x"},"id":"a","name":"find","result":"found"}' and got["a"].errors == []
     assert got["b"].errors == ["missing q", "wrong type n"] and got["c"].errors == ["not an object"] and got["d"].errors == ["unknown tool"]
 
 
+def test_repeated_and_unnamed_tool_calls_keep_their_rows(spark):
+    """Made-up calls: one retried, one sent twice alike, some without a chat or
+    identifier."""
+    calls = [(1, "a", t, "find", '{"q": "%s"}' % q, []) for t, q in ((1, "x"), (3, "y"), (3, "y"))] + [(1, None, 5, "find", "{}", []), (None, "a", 1, "find", "{}", [])]
+    results = [(1, "a", 2, "one"), (1, "a", 4, "two"), (1, None, 6, "three"), (None, "a", 2, "four")]
+    got = link_tool_calls(
+        spark.createDataFrame(calls, "conv_id long, call_id string, turn int, name string, arguments string, needs array<string>"),
+        spark.createDataFrame(results, "conv_id long, call_id string, turn int, content string"), {"find": {"q": ("string", False)}}).collect()
+    assert Counter((r.conv_id, r.call_id, r.turn, r.status) for r in got) == {
+        (1, "a", 1, "linked"): 1, (1, "a", 3, "repeated"): 2, (1, "a", 4, "repeated"): 1, (1, None, 5, "no identifier"): 1,
+        (1, None, 6, "no identifier"): 1, (None, "a", 1, "no identifier"): 1, (None, "a", 2, "no identifier"): 1,
+    }
+    assert '{"id":"a","result":"two"}' in {r.line for r in got}
+
+
 def test_empty_tables_stay_empty(spark, docs):
     none = docs.where("false")
     for made in (near_duplicates(none), dedup_lines(none), remove_repeats(none), mix_sources(none), measure(none), sharding.assign_shards(none, "doc_id", 8)):
