@@ -29,7 +29,6 @@ CUTOFFS: dict[str, tuple[float, ...]] = {
     "dup_line_share": (0.05, 0.1, 0.2, 0.3, 0.5, 0.7),
     "word_length": (5.5, 6.0, 6.5, 7.0, 7.5, 8.0, 9.0, 10.0, 12.0),
 }
-HOLDOUT_ROWS = 50_000
 
 
 def measure(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -158,7 +157,7 @@ def fit_cutoffs(
 def judge(measured: DataFrame, cutoffs: DataFrame, stratum: str = "lang") -> DataFrame:
     """Add ``base_failed`` and ``kept`` to measured documents.
 
-    The cutoffs become one constant expression.  Their number is bounded: a
+    The cutoffs become one constant expression.  There are few: a
     stratum without hundreds of labelled documents has none, and its
     documents only have to pass the base rules.
     """
@@ -177,17 +176,13 @@ def judge(measured: DataFrame, cutoffs: DataFrame, stratum: str = "lang") -> Dat
     return measured.withColumn("base_failed", base_failed()).withColumn("kept", ~F.col("base_failed") & ~rejected)
 
 
-def labelled_holdout(docs: DataFrame, labels: DataFrame, rows: int = HOLDOUT_ROWS) -> DataFrame:
-    """Measured documents with labels: at most ``rows`` labels, drawn by hash.
+def labelled_holdout(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Measures and language of all documents with labels.
 
-    The bounded sample is small enough to be sent to every task, so texts are
-    not shuffled.
+    Texts are measured where they are, so only numbers are shuffled.
     """
-    drawn = (
-        labels.where(F.col("quality").isNotNull()).select("doc_id", "quality")
-        .orderBy(F.xxhash64(F.lit("holdout"), "doc_id"), "doc_id").limit(rows)
-    )
-    return measure(docs.select("doc_id", "lang", "text").join(F.broadcast(drawn), "doc_id"))
+    known = labels.where(F.col("quality").isNotNull()).select("doc_id", "quality")
+    return measure(docs.select("doc_id", "lang", "text")).drop("text").join(known, "doc_id")
 
 
 def judge_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from eventlens.llm.mixing import mix_sources
 from eventlens.llm.near_duplicates import near_duplicates
 from eventlens.llm.neighbours import nearest_vectors
 from eventlens.llm.piece_encoding import encode_pieces
-from eventlens.llm.quality_rules import fit_cutoffs, judge, measure
+from eventlens.llm.quality_rules import fit_cutoffs, judge, judge_documents, measure
 from eventlens.llm.repeated_passages import remove_repeats
 from eventlens.llm.token_files import read_token_files, write_token_files
 from eventlens.llm.tool_calls import link_tool_calls
@@ -80,6 +80,16 @@ def test_cutoffs_need_proof(spark):
     assert {i: r.kept for i, r in _by_id(judge(bad, cutoffs)).items()} == {1: False, 2: True, 3: True}
 
 
+def test_rare_languages_get_cutoffs_from_all_their_labels(spark):
+    """Made-up labels: 1,600 good documents prove a cutoff, however many labels
+    another language has."""
+    text = " ".join(f"word{i}" for i in range(60))
+    lang = "if(id < 1600 or id = 70000, 'is', 'en') as lang"
+    docs = spark.range(70_001).selectExpr("id as doc_id", f"if(id = 70000, '{text} ### ###', '{text}') as text", lang)
+    labels = spark.range(70_000).selectExpr("id as doc_id", "1 as quality")
+    assert [r.doc_id for r in judge_documents(docs, labels).where("not kept").collect()] == [70_000]
+
+
 @pytest.mark.parametrize("words,percent", [(3, 85), (5, 80)])
 def test_near_duplicates_match_all_pairs(docs, texts, words, percent):
     sets = {}
