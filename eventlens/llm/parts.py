@@ -45,14 +45,16 @@ class PartEncoder:
         self.later: dict[str, bytes] = self.first if not lead else {}
 
     def _learn(self, known: dict[str, bytes], parts: set[str], lead: str) -> None:
-        if len(known) > self.most:
-            known.clear()
         new = [part for part in parts if part not in known]
         known.update(zip(new, (np.array(ids, np.int32).tobytes() for ids in self.encode([lead + part for part in new]))))
 
     def __call__(self, texts: Sequence[str | None]) -> list[np.ndarray]:
         """One int32 array of ids per text; NULL and empty texts have none."""
         whole = [cut(text) if text else [] for text in texts]
+        # Both tables may be one, so neither is emptied once parts are learnt.
+        for known in (self.first, self.later):
+            if len(known) > self.most:
+                known.clear()
         self._learn(self.later, {part for parts in whole for part in parts[1:]}, self.lead)
         self._learn(self.first, {parts[0] for parts in whole if parts}, "")
         later = self.later

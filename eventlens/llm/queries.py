@@ -17,6 +17,7 @@ from eventlens.llm.neighbours import nearest_vectors
 from eventlens.llm.piece_encoding import encode_pieces
 from eventlens.llm.quality_rules import judge_documents
 from eventlens.llm.repeated_passages import remove_repeats
+from eventlens.llm.shared_passages import remove_shared_passages
 from eventlens.llm.sharding import assign_shards, jump_shard
 from eventlens.llm.token_files import read_token_files, write_token_files
 
@@ -101,3 +102,11 @@ def repeated_passages(spark: SparkSession, base: str) -> DataFrame:
         "doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def shared_passages(spark: SparkSession, base: str) -> DataFrame:
+    """How many words of each document repeat passages of earlier ones, and a
+    digest of the rest."""
+    cleaned = remove_shared_passages(table(spark, base, "documents"))
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, run: n + run["end"] - run["start"])
+    return cleaned.select("doc_id", "n_words", removed.alias("n_removed"), F.sha2("kept", 256).alias("kept_sha256"))
