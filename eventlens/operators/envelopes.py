@@ -232,8 +232,62 @@ def record_maps(recs: DataFrame) -> DataFrame:
 def typed_records(messages: DataFrame, type_code: int, value_col: str = "value") -> DataFrame:
     """One typed row per record of ``type_code``: ``msg_offset``,
     ``position`` and the layout's columns in snake_case."""
-    recs = record_maps(unnest(route(messages, value_col).where(F.col("type") == type_code)))
+    return typed_routed(route(messages, value_col), type_code)
+
+
+def typed_routed(routed: DataFrame, type_code: int) -> DataFrame:
+    """:func:`typed_records` of messages that are already routed."""
+    recs = record_maps(unnest(routed.where(F.col("type") == type_code)))
     cols = [
         typed_value(J.record_text(F.col("_m"), src), t).alias(name) for name, src, t in LAYOUTS[type_code]
     ]
     return recs.select("msg_offset", F.col("position").cast("int").alias("position"), *cols)
+
+
+# Record id and summed amount (or None) per type code.
+VERSIONED = {
+    REGISTRATION: ("RegisterId", None),
+    SETTLEMENT: ("settlementId", "settlementSelfPayingAmount"),
+    PRESCRIPTION: ("recipeId", "recipeAmount"),
+}
+
+
+def record_versions(messages: DataFrame, value_col: str = "value") -> DataFrame:
+    """One row per delivered version of a record with an id: ``type``, ``id``,
+    ``msg_offset``, ``position``, and what it adds to its day's figures:
+    ``hospital_soid``, ``day_start_ms`` and ``amount``.  ``counted`` is false
+    for deleted records and those without a hospital or time."""
+    recs = record_maps(unnest(route(messages, value_col)))
+    m, t = F.col("_m"), F.col("type")
+    ids = {code: J.record_text(m, name) for code, (name, _) in VERSIONED.items()}
+    amounts = {code: exact_amount(J.record_text(m, name)) for code, (_, name) in VERSIONED.items() if name}
+    ts = typed_value(J.record_text(m, "ts"), "bigint")
+    versions = recs.select(
+        "type", typed_value(_by_type(t, ids), ID).alias("id"), "msg_offset", "position",
+        typed_value(J.record_text(m, "hospitalSoid"), ID).alias("hospital_soid"),
+        (ts - F.pmod(ts, F.lit(86_400_000))).alias("day_start_ms"), _by_type(t, amounts).alias("amount"),
+        F.coalesce(typed_value(J.record_text(m, "isDel"), "smallint") == 1, F.lit(False)).alias("deleted"),
+    )
+    counted = ~F.col("deleted") & F.col("hospital_soid").isNotNull() & F.col("day_start_ms").isNotNull()
+    return versions.where(F.col("id").isNotNull()).withColumn("counted", counted).drop("deleted")
+
+
+def daily_figures(entries: DataFrame, sign: Column) -> DataFrame:
+    """Records and exact amounts per hospital and day.  An entry counts once
+    with ``sign`` 1 and is taken back with -1."""
+    t = F.col("type")
+
+    def number(code: int) -> Column:
+        return F.sum(F.when(t == code, sign).otherwise(0)).cast("bigint")
+
+    def total(code: int) -> Column:
+        amount = F.when(t == code, F.col("amount"))
+        some = F.sum(F.when(amount.isNotNull(), sign)) > 0
+        return F.when(some, round_money(F.sum(F.when(sign > 0, amount).otherwise(-amount))))
+
+    figures = entries.groupBy("hospital_soid", "day_start_ms").agg(
+        number(REGISTRATION).alias("registrations"),
+        number(SETTLEMENT).alias("settlements"), total(SETTLEMENT).alias("self_paid"),
+        number(PRESCRIPTION).alias("prescriptions"), total(PRESCRIPTION).alias("recipe_amount"),
+    )
+    return figures.where("registrations + settlements + prescriptions > 0")

@@ -3,11 +3,12 @@
 Streams carry an arrival position (a line number or topic offset).  Several
 jobs need a quantity defined over *all earlier rows* in that order: the
 running watermark (largest event time seen so far), a global row ordinal for
-count windows, or a per-key occurrence number for running counts.  A Spark
+count windows, a per-key occurrence number for running counts, or the next row
+of the same key.  A Spark
 ``Window`` without ``partitionBy`` would pull every row into one task, and a
 window partitioned by a hot key would do the same for that key.
 
-All three operators here use the same two-level plan instead:
+All operators here use the same two-level plan instead:
 
 1. cut the arrival order into contiguous *range buckets* (one small
    aggregate over the order column decides the bucket width; sparse
@@ -223,9 +224,11 @@ def running_occurrence(
     out_col: str,
     buckets: OrderBuckets | None = None,
     first_of: dict[str, str] | None = None,
+    summed: str | None = None,
 ) -> DataFrame:
     """Add ``out_col``: for each row, how many rows of its key come at or
-    before it in ``order_cols`` order (1 for a key's first row).
+    before it in ``order_cols`` order (1 for a key's first row), or the total
+    of their column ``summed``.
 
     Equivalent to ``row_number()`` over ``partitionBy(keys)``, but a key
     holding a large share of all rows is processed as many (key, range)
@@ -243,7 +246,7 @@ def running_occurrence(
     b, skeys = _null_safe_keys(_with_bucket(df, order_cols, buckets), keys)
     order_key = F.struct(*order_cols)
     pieces = b.groupBy(*skeys, BUCKET).agg(
-        F.count(F.lit(1)).alias("_piece_rows"),
+        F.sum(F.col(summed) if summed else F.lit(1)).alias("_piece_rows"),
         *[F.min_by(v, order_key).alias(f"_piece_{o}") for o, v in first_of.items()],
     )
     per_key = Window.partitionBy(*skeys).orderBy(BUCKET)
@@ -257,8 +260,39 @@ def running_occurrence(
         *[F.first(f"_piece_{o}").over(per_key).alias(o) for o in first_of],
     )
     inside = Window.partitionBy(*skeys, BUCKET).orderBy(*order_cols)
-    numbered = b.withColumn("_inside_no", F.row_number().over(inside))
+    so_far = F.sum(summed).over(inside.rowsBetween(Window.unboundedPreceding, 0)) if summed else F.row_number().over(inside)
+    numbered = b.withColumn("_inside_no", so_far)
     joined = numbered.join(offsets, [*skeys, BUCKET], "inner")
     return joined.withColumn(out_col, F.col("_piece_offset") + F.col("_inside_no")).drop(
         BUCKET, "_inside_no", "_piece_offset", *skeys
     )
+
+
+def next_of_key(
+    df: DataFrame,
+    keys: Sequence[str],
+    order_cols: Sequence[str],
+    next_values: dict[str, str],
+    buckets: OrderBuckets | None = None,
+) -> DataFrame:
+    """Add values of the row that follows each row of its key in
+    ``order_cols`` order; ``next_values`` maps output columns to the columns
+    they take.  They are NULL for a key's last row.
+
+    Equivalent to ``lead()`` over ``partitionBy(keys)``, but a key is cut into
+    ranges, and the first row of each range is handed to the one before it, so
+    that a busy key is spread over many tasks.
+    """
+    keys, order_cols = list(keys), list(order_cols)
+    if buckets is None:
+        buckets = plan_buckets(df, order_cols[0])
+    b, skeys = _null_safe_keys(_with_bucket(df, order_cols, buckets), keys)
+    values = F.struct(*[F.col(v).alias(o) for o, v in next_values.items()])
+    firsts = b.groupBy(*skeys, BUCKET).agg(F.min_by(values, F.struct(*order_cols)).alias("_first"))
+    handed = firsts.select(
+        *skeys, BUCKET, F.lead("_first").over(Window.partitionBy(*skeys).orderBy(BUCKET)).alias("_handed")
+    )
+    inside = Window.partitionBy(*skeys, BUCKET).orderBy(*order_cols)
+    joined = b.withColumn("_next", F.lead(values).over(inside)).join(handed, [*skeys, BUCKET])
+    following = F.coalesce("_next", "_handed")
+    return joined.withColumns({o: following[o] for o in next_values}).drop(BUCKET, "_next", "_handed", *skeys)

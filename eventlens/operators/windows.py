@@ -241,15 +241,28 @@ def count_windows(
     windows hold what there is.  Rows left over at the end form windows only
     with ``keep_partial``.  Numbering is distributed (see
     :func:`eventlens.operators.ordering.global_ordinal`)."""
-    slide = slide or size
     numbered = global_ordinal(df, order_cols, "_ordinal", buckets)
-    place = F.col("_ordinal")
+    return numbered_windows(numbered, "_ordinal", size, aggs, keep_partial, slide)
+
+
+def numbered_windows(
+    numbered: DataFrame,
+    ordinal: str,
+    size: int,
+    aggs: Sequence[Column],
+    keep_partial: bool = False,
+    slide: int | None = None,
+) -> DataFrame:
+    """:func:`count_windows` over rows that already have their 0-based
+    ``ordinal``."""
+    slide = slide or size
+    place = F.col(ordinal)
     first, last = F.floor(place / F.lit(slide)), F.floor((place + F.lit(size)) / F.lit(slide)) - 1
     if slide == size:
         placed = numbered.withColumn("window_no", first)
     else:
         placed = numbered.where(first <= last).withColumn("window_no", F.explode(F.sequence(first, last)))
-    windows = placed.groupBy("window_no").agg(F.max("_ordinal").alias("_last"), *aggs)
+    windows = placed.groupBy("window_no").agg(F.max(ordinal).alias("_last"), *aggs)
     if not keep_partial:
         windows = windows.where(F.col("_last") == (F.col("window_no") + 1) * F.lit(slide) - 1)
     return windows.drop("_last")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from eventlens.functions.time import day_start, epoch_to_timestamp, hour_start
 from eventlens.operators.changelog import changelog_from_snapshots, snapshots_by_arrival
 from eventlens.operators.ingest import parse_behavior_lines, split_valid
-from eventlens.operators.ordering import OrderBuckets, plan_buckets
+from eventlens.operators.ordering import OrderBuckets, next_of_key, plan_buckets
 from eventlens.operators.ranking import top_n
 from eventlens.operators.windows import (
     gapped_window_aggregate,
@@ -275,3 +275,52 @@ def category_funnel(spark: SparkSession, base: str) -> DataFrame:
         *steps.values(),
         F.when(F.col("viewers") > 0, F.round(F.col("viewer_buyers") / F.col("viewers"), 6)).alias("view_to_buy"),
     )
+
+
+def cart_steps(events: DataFrame) -> DataFrame:
+    """Cart and purchase rows with ``bought``.  Of one visitor and item, the
+    row with the largest ``(ts, bought)`` tells whether the item is still in
+    the cart: a purchase in the same second settles it."""
+    steps = events.where(F.col("behavior").isin("cart", "buy"))
+    return steps.select("user_id", "item_id", "ts", (F.col("behavior") == "buy").alias("bought"))
+
+
+def abandoned_carts(spark: SparkSession, base: str) -> DataFrame:
+    """Items that visitors put in the cart and haven't bought since, with the
+    time they last put them there."""
+    last = cart_steps(_behavior(spark, base, "user_id", "item_id", "behavior", "ts")).groupBy("user_id", "item_id").agg(
+        F.max(F.struct("ts", "bought")).alias("last")
+    )
+    return last.where(~F.col("last.bought")).select("user_id", "item_id", F.col("last.ts").alias("last_cart_ts"))
+
+
+def visitor_retention(spark: SparkSession, base: str) -> DataFrame:
+    """Of the visitors first seen on each UTC day (``cohort_day``, days since
+    1970), how many were seen again ``day_no`` days later.
+
+    Each visitor's distinct days are combined before and after one shuffle, so
+    a busy visitor ships a few days per task, and the first of them is the
+    cohort: no join is needed."""
+    day = F.floor(F.col("ts") / 86_400).cast("bigint")
+    days = _behavior(spark, base, "user_id", "ts").groupBy("user_id").agg(F.collect_set(day).alias("days"))
+    seen = days.select(F.array_min("days").alias("cohort_day"), F.explode("days").alias("day"))
+    return seen.groupBy("cohort_day", (F.col("day") - F.col("cohort_day")).alias("day_no")).agg(
+        F.count(F.lit(1)).alias("visitors")
+    )
+
+
+def next_views(views: DataFrame, n: int = 3, buckets: OrderBuckets | None = None) -> DataFrame:
+    """For each item, the ``n`` others that the same visitor most often views
+    next, over ``views`` (``user_id``, ``item_id``, ``ts``, ``line_no``)."""
+    steps = next_of_key(views, ["user_id"], ["ts", "line_no"], {"next_item_id": "item_id"}, buckets)
+    counts = steps.where(F.col("next_item_id") != F.col("item_id")).groupBy("item_id", "next_item_id").agg(
+        F.count(F.lit(1)).alias("cnt")
+    )
+    ranked = top_n(counts, n, [F.col("cnt").desc(), F.col("next_item_id").asc()], partition_by=["item_id"])
+    return ranked.select("item_id", "rownum", "next_item_id", "cnt")
+
+
+def next_viewed_items(spark: SparkSession, base: str) -> DataFrame:
+    """For each item, the three items that visitors most often view next."""
+    good, _ = split_valid(behavior_lines(spark, base))
+    return next_views(good.where(F.col("behavior") == VIEW).select("user_id", "item_id", "ts", "line_no"))

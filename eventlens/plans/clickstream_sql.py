@@ -149,3 +149,29 @@ SELECT category_id, CAST(sum(pv) AS BIGINT) AS viewers, CAST(sum(cart) AS BIGINT
        CASE WHEN sum(pv) > 0 THEN round(sum(pv * buy) / sum(pv), 6) END AS view_to_buy
 FROM u GROUP BY 1
 """
+
+ABANDONED_CARTS_SQL = """
+SELECT user_id, item_id, last_cart_ts FROM (
+  SELECT user_id, item_id, max(ts) FILTER (behavior = 'cart') AS last_cart_ts,
+         max(ts) FILTER (behavior = 'buy') AS last_buy_ts
+  FROM user_behavior GROUP BY user_id, item_id)
+WHERE last_cart_ts IS NOT NULL AND (last_buy_ts IS NULL OR last_buy_ts < last_cart_ts)
+"""
+
+VISITOR_RETENTION_SQL = """
+WITH days AS (SELECT DISTINCT user_id, CAST(floor(ts / 86400) AS BIGINT) AS day FROM user_behavior),
+first_days AS (SELECT user_id, min(day) AS cohort_day FROM days GROUP BY user_id)
+SELECT cohort_day, day - cohort_day AS day_no, count(*) AS visitors
+FROM days JOIN first_days USING (user_id) GROUP BY cohort_day, day
+"""
+
+NEXT_VIEWED_ITEMS_SQL = f"""
+WITH {VALID_BEHAVIOR_LINES_CTE},
+steps AS (
+  SELECT item_id, lead(item_id) OVER (PARTITION BY user_id ORDER BY ts, line_no) AS next_item_id
+  FROM valid_lines WHERE behavior = 'pv'),
+counts AS (SELECT item_id, next_item_id, count(*) AS cnt FROM steps WHERE next_item_id <> item_id GROUP BY ALL)
+SELECT item_id, CAST(rn AS INTEGER) AS rownum, next_item_id, cnt FROM (
+  SELECT *, row_number() OVER (PARTITION BY item_id ORDER BY cnt DESC, next_item_id) AS rn FROM counts)
+WHERE rn <= 3
+"""

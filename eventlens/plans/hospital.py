@@ -10,6 +10,8 @@ places at the end.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +22,10 @@ from eventlens.operators import envelopes as E
 from eventlens.operators.changelog import changelog_from_snapshots, snapshots_by_arrival
 from eventlens.operators.ordering import plan_buckets
 from eventlens.operators.windows import with_watermark_column
+from eventlens.sinks.commits import TableSet
 from eventlens.sources.tables import read_table
+from eventlens.streaming import jobs
+from eventlens.streaming.checkpoints import checkpoint_root
 
 TOPIC = "his_envelopes"
 
@@ -252,3 +257,24 @@ def hospital_daily_prescriptions(spark: SparkSession, base: str) -> DataFrame:
     return recs.groupBy("hospital_soid", day.alias("day")).agg(
         F.count(F.lit(1)).alias("prescriptions"), E.round_money(F.sum("amount")).alias("amount")
     )
+
+
+def hospital_daily_close(spark: SparkSession, base: str) -> DataFrame:
+    """Records and exact amounts per hospital and UTC day of the record time,
+    each record counted once in its latest version and not if that is
+    deleted."""
+    entry = F.struct("counted", "hospital_soid", "day_start_ms", "amount")
+    latest = E.record_versions(_topic(spark, base)).groupBy("type", "id").agg(
+        F.max_by(entry, F.struct("msg_offset", "position")).alias("v")
+    )
+    return E.daily_figures(latest.where("v.counted").select("type", "v.*"), F.lit(1))
+
+
+def hospital_tables_load(spark: SparkSession, base: str) -> DataFrame:
+    """Load the whole topic into a new set of typed tables below the
+    checkpoint folder (:func:`eventlens.streaming.jobs.hospital_tables`) and
+    return its ledger: per message, its table and the rows it added there."""
+    name = f"hospital-tables-{uuid.uuid4().hex}"
+    out = f"{checkpoint_root(spark)}/{name}-data"
+    jobs.hospital_tables(spark, base, out, name, {"availableNow": True}).awaitTermination()
+    return TableSet(spark, out).read("ledger")

@@ -201,3 +201,36 @@ SELECT hospital_soid, make_timestamp((ts - ((ts % 86400000) + 86400000) % 864000
        count(*) AS prescriptions, CAST(round(sum(amount), 6) AS DECIMAL(38,6)) AS amount
 FROM r WHERE ts IS NOT NULL AND hospital_soid IS NOT NULL GROUP BY 1, 2
 """
+
+HOSPITAL_TABLES_LOAD_SQL = f"""
+WITH {ROUTED_CTE}
+SELECT msg_offset,
+       CASE WHEN status <> 'ok' THEN 'quarantine' WHEN type = 376749 THEN 'registrations'
+            WHEN type = 399303919 THEN 'settlements' ELSE 'prescriptions' END AS target,
+       CAST(CASE WHEN status = 'ok' THEN json_array_length(arr) ELSE 1 END AS BIGINT) AS rows_written
+FROM env_status WHERE status <> 'other'
+"""
+
+HOSPITAL_DAILY_CLOSE_SQL = f"""
+WITH {ROUTED_CTE},
+versions AS (
+  SELECT type, msg_offset, position,
+         CASE type WHEN 376749 THEN {_typed(_field('RegisterId'), 'decimal(38,0)')}
+                   WHEN 399303919 THEN {_typed(_field('settlementId'), 'decimal(38,0)')}
+                   ELSE {_typed(_field('recipeId'), 'decimal(38,0)')} END AS id,
+         {_typed(_field('isDel'), 'smallint')} AS is_del, {_typed(_field('hospitalSoid'), 'decimal(38,0)')} AS hospital_soid,
+         {_typed(_field('ts'), 'bigint')} AS ts,
+         TRY_CAST(CASE type WHEN 399303919 THEN {_field('settlementSelfPayingAmount')}
+                            WHEN 376582 THEN {_field('recipeAmount')} END AS DECIMAL(38,18)) AS amount
+  FROM record_keys),
+latest AS (
+  SELECT *, row_number() OVER (PARTITION BY type, id ORDER BY msg_offset DESC, position DESC) AS age
+  FROM versions WHERE id IS NOT NULL)
+SELECT hospital_soid, CAST(floor(ts / 86400000) AS BIGINT) * 86400000 AS day_start_ms,
+       count(*) FILTER (type = 376749) AS registrations, count(*) FILTER (type = 399303919) AS settlements,
+       CAST(round(sum(amount) FILTER (type = 399303919), 6) AS DECIMAL(38,6)) AS self_paid,
+       count(*) FILTER (type = 376582) AS prescriptions,
+       CAST(round(sum(amount) FILTER (type = 376582), 6) AS DECIMAL(38,6)) AS recipe_amount
+FROM latest WHERE age = 1 AND coalesce(is_del, 0) <> 1 AND hospital_soid IS NOT NULL AND ts IS NOT NULL
+GROUP BY hospital_soid, day_start_ms
+"""

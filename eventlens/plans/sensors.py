@@ -16,8 +16,8 @@ from eventlens.functions.text import field, java_double_text, split_fields, stri
 from eventlens.functions.time import epoch_to_timestamp
 from eventlens.operators.ingest import parse_sensor_lines, split_valid
 from eventlens.operators.merge import co_map, select_branch, split_tags, union_all
-from eventlens.operators.ordering import OrderBuckets, plan_buckets, running_occurrence
-from eventlens.operators.windows import count_windows, window_aggregate
+from eventlens.operators.ordering import OrderBuckets, global_ordinal, plan_buckets, running_occurrence
+from eventlens.operators.windows import count_windows, numbered_windows, window_aggregate
 from eventlens.sources.tables import read_table
 
 # Readings strictly above this temperature form the ``high`` branch.
@@ -134,9 +134,9 @@ def sensor_window_counts_end(spark: SparkSession, base: str) -> DataFrame:
     return counts.select("id", F.col("window.end").alias("window_end"), "cnt")
 
 
-def _leading_ints(spark: SparkSession, base: str) -> DataFrame:
+def leading_integers(lines: DataFrame) -> DataFrame:
     """``csv`` lines whose first field is a base-10 INT, with that integer."""
-    raw = _raw(spark, base, "csv")
+    raw = lines.where(F.col("channel") == "csv")
     lead = strict_integer(field(split_fields(F.col("line"), ","), 0), "int")
     return raw.select("line_no", "arrival_ms", lead.alias("lead")).where(F.col("lead").isNotNull())
 
@@ -144,7 +144,7 @@ def _leading_ints(spark: SparkSession, base: str) -> DataFrame:
 def sensor_global_window_sum(spark: SparkSession, base: str) -> DataFrame:
     """Unkeyed sum of the leading integers in 10 s windows of arrival time
     sliding every 2 s."""
-    rows = _leading_ints(spark, base).withColumn("arrival_time", epoch_to_timestamp("arrival_ms", "ms"))
+    rows = leading_integers(_raw(spark, base)).withColumn("arrival_time", epoch_to_timestamp("arrival_ms", "ms"))
     sums = window_aggregate(rows, "arrival_time", [], [F.sum("lead").alias("id_sum")], 10, 2)
     return sums.select(
         F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "id_sum"
@@ -155,7 +155,7 @@ def sensor_count_windows(spark: SparkSession, base: str, size: int = 100) -> Dat
     """Sum of the leading integers of each full block of ``size`` lines in
     arrival order."""
     return count_windows(
-        _leading_ints(spark, base),
+        leading_integers(_raw(spark, base)),
         ["line_no"],
         size,
         [
@@ -238,3 +238,46 @@ def sensor_daily_stats(spark: SparkSession, base: str) -> DataFrame:
         F.round(F.avg(t), 6).alias("mean_temperature"),
         F.count(F.when(t > F.lit(HIGH_ABOVE), F.lit(1))).alias("high_readings"),
     )
+
+
+def id_sum_windows(numbered: DataFrame, size: int = 100, slide: int = 20) -> DataFrame:
+    """After every ``slide`` lines, the sum of the leading integers of the last
+    ``size``, over lines with their 0-based ``number``; windows count from 1."""
+    windows = numbered_windows(
+        numbered, "number", size,
+        [
+            F.min("line_no").alias("first_line_no"), F.max("line_no").alias("last_line_no"),
+            F.count(F.lit(1)).alias("lines"), F.sum("lead").alias("id_sum"),
+        ],
+        slide=slide,
+    )
+    return windows.select((F.col("window_no") + 1).alias("window_no"), "first_line_no", "last_line_no", "lines", "id_sum")
+
+
+def sensor_sliding_count_windows(spark: SparkSession, base: str) -> DataFrame:
+    """After every 20 lines of the ``csv`` feed in arrival order, the sum of
+    the leading integers of the last 100 (all of them while there are fewer)."""
+    lines = leading_integers(_raw(spark, base))
+    return id_sum_windows(global_ordinal(lines, ["line_no"], "number", _line_buckets(spark, base)))
+
+
+def high_spells(rows: DataFrame, buckets: OrderBuckets | None = None) -> DataFrame:
+    """Unbroken spells of readings above the threshold per sensor, in order of
+    ``timestamp`` and ``line_no``.
+
+    The readings of a spell have the same number of low readings before them,
+    and that number is a running total that long sensor histories share out
+    over many tasks."""
+    marked = rows.withColumn("_low", F.when(F.col("temperature") > HIGH_ABOVE, 0).otherwise(1))
+    counted = running_occurrence(marked, ["id"], ["timestamp", "line_no"], "_lows", buckets, summed="_low")
+    return counted.where(F.col("_low") == 0).groupBy("id", "_lows").agg(
+        F.min_by("line_no", F.struct("timestamp", "line_no")).alias("first_line_no"),
+        F.min("timestamp").alias("start_ts"), F.max("timestamp").alias("end_ts"),
+        F.count(F.lit(1)).alias("readings"), F.max("temperature").alias("max_temperature"),
+    ).drop("_lows")
+
+
+def sensor_high_spells(spark: SparkSession, base: str) -> DataFrame:
+    """Per sensor of the ``file`` and ``csv`` feeds, each spell of readings
+    above 20 degrees with its start, end and peak."""
+    return high_spells(readings(spark, base, "file", "csv").select("line_no", "id", "timestamp", "temperature"))

@@ -128,3 +128,26 @@ SELECT id, make_timestamp(("timestamp" - (("timestamp" % 86400) + 86400) % 86400
        round(avg(temperature), 6) AS mean_temperature, count(*) FILTER (WHERE temperature > 20) AS high_readings
 FROM valid_readings WHERE channel IN ('file', 'csv') GROUP BY 1, 2
 """
+
+SENSOR_HIGH_SPELLS_SQL = f"""
+WITH {VALID_READINGS_CTE},
+marked AS (
+  SELECT id, line_no, "timestamp", temperature,
+         sum(CASE WHEN temperature > 20 THEN 0 ELSE 1 END)
+           OVER (PARTITION BY id ORDER BY "timestamp", line_no ROWS UNBOUNDED PRECEDING) AS lows
+  FROM valid_readings WHERE channel IN ('file', 'csv'))
+SELECT id, arg_min(line_no, ("timestamp", line_no)) AS first_line_no, min("timestamp") AS start_ts,
+       max("timestamp") AS end_ts, count(*) AS readings, max(temperature) AS max_temperature
+FROM marked WHERE temperature > 20 GROUP BY id, lows
+"""
+
+SENSOR_SLIDING_COUNT_WINDOWS_SQL = f"""
+WITH {LEADING_INTS_CTE},
+sums AS (
+  SELECT row_number() OVER w AS number, line_no, min(line_no) OVER last100 AS first_line_no,
+         count(*) OVER last100 AS lines, sum(lead) OVER last100 AS id_sum
+  FROM leading_ints
+  WINDOW w AS (ORDER BY line_no), last100 AS (ORDER BY line_no ROWS BETWEEN 99 PRECEDING AND CURRENT ROW))
+SELECT number // 20 AS window_no, first_line_no, line_no AS last_line_no, lines, CAST(id_sum AS BIGINT) AS id_sum
+FROM sums WHERE number % 20 = 0
+"""

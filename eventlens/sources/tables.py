@@ -41,7 +41,8 @@ def read_table_stream(
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path)
+    # Streams take folders and patterns only; a pattern also fits a single file.
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
 
 
 def read_lines(spark: SparkSession, path: str, streaming: bool = False) -> DataFrame:

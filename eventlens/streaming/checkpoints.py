@@ -7,12 +7,19 @@ resumes from the last committed micro-batch.
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder; an error when none is configured."""
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    """The session's checkpoint folder.  Without one, a session on this machine
+    alone gets a temporary folder, and a cluster raises an error."""
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not root and context.master.startswith("local"):
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="checkpoints-"))
+        root = context.getCheckpointDir()
     if not root:
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before starting streaming queries")
     return root.rstrip("/")

@@ -18,13 +18,18 @@ from eventlens.functions.text import plain_decimal_text
 from eventlens.functions.time import epoch_to_timestamp
 from eventlens.operators import envelopes as E
 from eventlens.operators.ingest import parse_behavior_lines, parse_order_messages, parse_sensor_lines, split_valid
+from eventlens.operators.ordering import global_ordinal
 from eventlens.operators.ranking import top_n
 from eventlens.operators.windows import gapped_window_aggregate, window_aggregate
+from eventlens.plans.clickstream import cart_steps
 from eventlens.plans.orders import windowed_amounts
+from eventlens.plans.sensors import id_sum_windows, leading_integers
 from eventlens.plans.words import tokenize
+from eventlens.sinks.commits import TableSet
 from eventlens.sinks.writers import hash_commands, keyed_table_upsert, write_hashes, write_with_quarantine
 from eventlens.sources.tables import read_table_stream
 from eventlens.streaming.checkpoints import checkpoint_for
+from eventlens.streaming.latest import keyed_state, newest_changelog
 from eventlens.streaming.stateful import first_time_plus_steps_stream, running_count_stream
 
 
@@ -292,3 +297,118 @@ def settlement_latest_upsert(
     name = "settlement_latest"
     w = typed.writeStream.queryName(name).foreachBatch(merge).option("checkpointLocation", checkpoint_for(spark, name))
     return (w.trigger(**trigger) if trigger else w).start()
+
+
+# Tables that a load of the hospital topic fills, by message type.
+HOSPITAL_TABLES = {E.REGISTRATION: "registrations", E.SETTLEMENT: "settlements", E.PRESCRIPTION: "prescriptions"}
+
+
+def hospital_tables(
+    spark: SparkSession, topic_base: str, out: str, name: str = "hospital_tables", trigger: dict | None = None,
+    max_files_per_trigger: int | None = None,
+) -> StreamingQuery:
+    """Load the hospital topic into typed tables from one read: registrations,
+    settlements, prescriptions, a ``quarantine`` of invalid messages and a
+    ``ledger`` of the rows that each message added to its table.
+
+    All five take a micro-batch together (see
+    :class:`~eventlens.sinks.commits.TableSet`, which also reads them), so a
+    stop at any moment neither loses nor repeats rows."""
+    tables = TableSet(spark, out)
+    target = F.coalesce(
+        *[F.when((F.col("status") == "ok") & (F.col("type") == code), F.lit(t)) for code, t in HOSPITAL_TABLES.items()],
+        F.lit("quarantine"),
+    )
+
+    def load(batch: DataFrame, batch_id: int) -> None:
+        # Parsed once and kept while the five tables are written.
+        routed = E.route(batch).where(F.col("status") != "other").drop("envelope").persist()
+        try:
+            tables.append(
+                {t: E.typed_routed(routed, code) for code, t in HOSPITAL_TABLES.items()}
+                | {
+                    "quarantine": routed.where(F.col("status") != "ok").select(
+                        "msg_offset", F.col("status").alias("reason"), "value"
+                    ),
+                    "ledger": routed.select(
+                        "msg_offset", target.alias("target"),
+                        F.when(F.col("status") == "ok", F.size("records")).otherwise(1).cast("bigint").alias("rows_written"),
+                    ),
+                },
+                batch_id,
+            )
+        finally:
+            routed.unpersist()
+
+    return _start_batches(read_table_stream(spark, topic_base, "his_envelopes", max_files_per_trigger), name, load, trigger)
+
+
+def _start_batches(
+    df: DataFrame, name: str, run: Callable[[DataFrame, int], None], trigger: dict | None
+) -> StreamingQuery:
+    w = df.writeStream.queryName(name).foreachBatch(run).option("checkpointLocation", checkpoint_for(df.sparkSession, name))
+    return (w.trigger(**trigger) if trigger else w).start()
+
+
+def abandoned_carts(
+    spark: SparkSession, topic_base: str, out: str, trigger: dict | None = None, max_files_per_trigger: int | None = None
+) -> StreamingQuery:
+    """The changelog of items left in carts: an entry is added when a visitor
+    puts an item in the cart and taken back when they buy it or put it there
+    again.  :func:`eventlens.streaming.latest.current_entries` of ``out`` is
+    the current list, equal to the batch job's."""
+    steps = cart_steps(read_table_stream(spark, topic_base, "user_behavior", max_files_per_trigger))
+    changes = newest_changelog(
+        steps.withColumn("last_cart_ts", F.col("ts")).withColumn("open", ~F.col("bought")),
+        ["user_id", "item_id"], ["ts", "bought"], ["last_cart_ts"], "open",
+    )
+    with keyed_state(spark):
+        return _start(changes, "abandoned_carts", "parquet", out, trigger=trigger)
+
+
+def hospital_daily_close(
+    spark: SparkSession, topic_base: str, out: str, trigger: dict | None = None, max_files_per_trigger: int | None = None
+) -> StreamingQuery:
+    """The changelog of what each hospital record adds to its day: a newer
+    version takes back what the one before added, and a deletion adds nothing
+    new.  :func:`eventlens.operators.envelopes.daily_figures` of ``out``, with
+    :func:`eventlens.streaming.latest.change` as sign, gives the current
+    figures."""
+    versions = E.record_versions(read_table_stream(spark, topic_base, "his_envelopes", max_files_per_trigger))
+    changes = newest_changelog(
+        versions, ["type", "id"], ["msg_offset", "position"], ["hospital_soid", "day_start_ms", "amount"], "counted"
+    )
+    with keyed_state(spark):
+        return _start(changes, "hospital_daily_close", "parquet", out, trigger=trigger)
+
+
+def sensor_sliding_count_windows(
+    spark: SparkSession, topic_base: str, out: str, size: int = 100, slide: int = 20, trigger: dict | None = None,
+    max_files_per_trigger: int | None = None,
+) -> StreamingQuery:
+    """Sliding count windows over the comma feed.  ``windows`` of the table set
+    at ``out`` gets each window once it closes; ``open`` keeps the rows that
+    later windows need, at most ``size`` per micro-batch.
+
+    Rows are numbered across all tasks, and both tables take a micro-batch
+    together, so a restart goes on with the open window."""
+    tables = TableSet(spark, out)
+
+    def advance(batch: DataFrame, batch_id: int) -> None:
+        earlier = tables.read("open", batch_id - 1) if batch_id else None
+        seen = earlier.agg(F.max("number")).first()[0] if earlier else None
+        seen = -1 if seen is None else seen
+        numbered = global_ordinal(leading_integers(batch).select("line_no", "lead"), ["line_no"], "number")
+        rows = numbered.withColumn("number", F.col("number") + (seen + 1))
+        if earlier:
+            rows = rows.unionByName(earlier)
+        rows = rows.persist()
+        try:
+            newest = rows.agg(F.max("number")).first()[0]
+            closed = id_sum_windows(rows, size, slide).where(F.col("window_no") * slide > seen + 1)
+            tables.append({"windows": closed, "open": rows.where(F.col("number") > (newest or 0) - size)}, batch_id)
+        finally:
+            rows.unpersist()
+
+    topic = read_table_stream(spark, topic_base, "sensor_lines", max_files_per_trigger)
+    return _start_batches(topic, "sensor_sliding_count_windows", advance, trigger)
