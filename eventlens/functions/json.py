@@ -11,10 +11,15 @@ lower-casing and removing underscores.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.functions.text import INTEGER_PATTERN
+from eventlens.operators.columns import compute_once
+
+# Stands behind a parsed text to show that the text ended where its value did.
+_END = "~end~"
+_REPEATED_KEYS = "spark.sql.variant.allowDuplicateKeys"
 
 
 def _col(c: Column | str) -> Column:
@@ -34,6 +39,25 @@ def parse(text: Column | str) -> Column:
     return F.when(in_array.isNotNull(), F.try_variant_get(in_object, "$.value", "variant"))
 
 
+def with_parsed(df: DataFrame, name: str, text: Column | str) -> DataFrame:
+    """Add ``name``: JSON text as VARIANT, or NULL when the text is not one
+    JSON value (see :func:`parse`), parsing each text once.  A key that an
+    object repeats has its last value."""
+    text = _col(text)
+    conf = df.sparkSession.conf
+    before = conf.get(_REPEATED_KEYS)
+    # Spark takes this setting over when it builds the expression.
+    conf.set(_REPEATED_KEYS, "true")
+    try:
+        closed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')))
+        out = compute_once(df, {"_closed": F.when(~text.contains(_END), closed)})
+        whole = F.try_variant_get("_closed", "$[1]", "string") == _END
+        value = F.when(text.contains(_END), parse(text)).when(whole, F.try_variant_get("_closed", "$[0]", "variant"))
+        return compute_once(out, {name: value}).drop("_closed")
+    finally:
+        conf.set(_REPEATED_KEYS, before)
+
+
 def text_at(v: Column, path: str) -> Column:
     """The value at ``path`` as text: strings as written, numbers in their
     JSON spelling, objects and arrays as JSON; NULL when absent or null."""

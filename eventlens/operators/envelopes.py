@@ -54,7 +54,7 @@ def route(messages: DataFrame, value_col: str = "value") -> DataFrame:
     ``not_json``, ``no_type`` (no integer ``input.type``; quoted digits count)
     or ``no_array`` (a routed type whose array is missing).
     """
-    out = compute_once(messages, {"envelope": J.parse(F.col(value_col))})
+    out = J.with_parsed(messages, "envelope", value_col)
     v = F.col("envelope")
     out = compute_once(out, {"type": J.integer_at(v, "$.input.type", "bigint")})
     t = F.col("type")

@@ -122,9 +122,8 @@ def parse_order_messages(messages: DataFrame, value_col: str = "value", arrival_
     """
     value = F.col(value_col)
     is_json = value.rlike(r"^ *\{")
-    v = F.when(is_json, J.parse(value))
     f = split_fields(value, "@")
-    out = compute_once(messages, {"_json": is_json, "_v": v, "_f": f})
+    out = J.with_parsed(compute_once(messages, {"_json": is_json, "_f": f}), "_v", F.when(is_json, value))
     jv, jf = F.col("_v"), F.col("_f")
     out = out.withColumns(
         {

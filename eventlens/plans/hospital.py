@@ -53,7 +53,7 @@ def envelope_quarantine(spark: SparkSession, base: str) -> DataFrame:
 def envelope_type_counts(spark: SparkSession, base: str) -> DataFrame:
     """Messages and records per type code (NULL type for unparseable ones);
     records count the elements of every array directly under ``message``."""
-    msgs = _topic(spark, base).select(J.parse(F.col("value")).alias("v"))
+    msgs = J.with_parsed(_topic(spark, base), "v", "value")
     parts = F.map_values(F.try_variant_get(F.col("v"), "$.message", "map<string,variant>"))
     records = F.aggregate(
         F.coalesce(parts, F.array().cast("array<variant>")),
