@@ -149,9 +149,11 @@ def prior_max(
     value_col: str,
     out_col: str,
     buckets: OrderBuckets | None = None,
+    earlier_max: int | None = None,
 ) -> DataFrame:
     """Add ``out_col``: the largest ``value_col`` over rows strictly before
     each row in ``order_cols`` order (NULL for the first row, NULLs ignored).
+    ``earlier_max`` stands for rows that came before all of these.
 
     ``order_cols`` must order rows totally; the first one must be an integer
     arrival position.  This is the per-row watermark of a bounded-delay
@@ -172,7 +174,7 @@ def prior_max(
     out = b.withColumn("_inside_max", F.max(value_col).over(inside)).join(
         F.broadcast(earlier), BUCKET, "left"
     )
-    return out.withColumn(out_col, F.greatest("_inside_max", "_earlier_max")).drop(
+    return out.withColumn(out_col, F.greatest("_inside_max", "_earlier_max", F.lit(earlier_max))).drop(
         BUCKET, "_inside_max", "_earlier_max"
     )
 
@@ -225,6 +227,7 @@ def running_occurrence(
     buckets: OrderBuckets | None = None,
     first_of: dict[str, str] | None = None,
     summed: str | None = None,
+    earlier: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``out_col``: for each row, how many rows of its key come at or
     before it in ``order_cols`` order (1 for a key's first row), or the total
@@ -235,7 +238,8 @@ def running_occurrence(
     pieces whose offsets come from a per-key prefix sum of piece sizes.
     ``first_of`` maps output columns to value columns whose value at the
     key's first row (in ``order_cols`` order) is added to every row of the
-    key; it travels with the piece offsets, so no join on the bare key (which
+    key (``earlier`` holds ``keys``, ``out_col`` and these columns for rows that
+    came before all of these); it travels with the piece offsets, so no join on the bare key (which
     a hot key would skew) is needed.  The rows are shuffled once, by key and
     range; the piece offsets join them there.
     """
@@ -249,6 +253,12 @@ def running_occurrence(
         F.sum(F.col(summed) if summed else F.lit(1)).alias("_piece_rows"),
         *[F.min_by(v, order_key).alias(f"_piece_{o}") for o, v in first_of.items()],
     )
+    if earlier is not None:
+        known, _ = _null_safe_keys(earlier, keys)
+        pieces = pieces.unionByName(known.select(
+            *skeys, F.lit(-1).cast("long").alias(BUCKET), F.col(out_col).alias("_piece_rows"),
+            *[F.col(o).alias(f"_piece_{o}") for o in first_of],
+        ))
     per_key = Window.partitionBy(*skeys).orderBy(BUCKET)
     offsets = pieces.select(
         *skeys,

@@ -37,12 +37,14 @@ def with_watermark_column(
     time_ms_col: str,
     delay_s: float,
     buckets: OrderBuckets | None = None,
+    seen_ms: int | None = None,
 ) -> DataFrame:
     """Add ``watermark_ms``: the largest ``time_ms_col`` of earlier rows in
     arrival order minus ``delay_s`` (NULL before the first timed row).
     ``buckets`` may be planned on the raw input's arrival column to spare a
-    pass over the parsed rows."""
-    out = prior_max(df, order_cols, time_ms_col, "_seen_max", buckets)
+    pass over the parsed rows; ``seen_ms`` is the largest time of rows that came
+    before all of these."""
+    out = prior_max(df, order_cols, time_ms_col, "_seen_max", buckets, seen_ms)
     return out.withColumn(WATERMARK, F.col("_seen_max") - F.lit(_ms(delay_s))).drop("_seen_max")
 
 

@@ -169,15 +169,18 @@ def _valid_lines(spark: SparkSession, base: str) -> DataFrame:
     return good.select("line_no", "item_id", "category_id", "behavior", "ts")
 
 
-def late_click_lines(spark: SparkSession, base: str, delay_s: int = 1) -> DataFrame:
+def late_click_lines(spark: SparkSession, base: str) -> DataFrame:
     """Valid lines whose event time is behind the watermark when they arrive."""
-    marked = with_watermark_column(
-        _valid_lines(spark, base).withColumn("ts_ms", F.try_multiply(F.col("ts"), F.lit(1000))),
-        ["line_no"],
-        "ts_ms",
-        delay_s,
-        _line_buckets(spark, base),
-    )
+    return late_lines(_valid_lines(spark, base), _line_buckets(spark, base))
+
+
+def late_lines(
+    lines: DataFrame, buckets: OrderBuckets | None = None, seen_ms: int | None = None, delay_s: int = 1
+) -> DataFrame:
+    """Valid lines (``line_no``, ``ts``) behind the watermark of the lines
+    before them, and of earlier ones with times up to ``seen_ms``."""
+    timed = lines.withColumn("ts_ms", F.try_multiply(F.col("ts"), F.lit(1000)))
+    marked = with_watermark_column(timed, ["line_no"], "ts_ms", delay_s, buckets, seen_ms)
     wm = (F.col("watermark_ms") / 1000).cast("long")
     late = marked.where(F.col("ts_ms") < F.col("watermark_ms"))
     return late.select("line_no", "ts", wm.alias("watermark"), (wm - F.col("ts")).alias("lag_s"))

@@ -80,6 +80,10 @@ def sensor_co_map_merge(spark: SparkSession, base: str) -> DataFrame:
     return co_map(high, low, _to_id, _to_id)
 
 
+# Output of the rolling fold from a reading's number and its sensor's first time.
+ROLLED = ("line_no", "id", "first_ts + reading - 1 AS timestamp", "temperature")
+
+
 def rolling_first_time_plus_steps(df: DataFrame, buckets: OrderBuckets | None = None) -> DataFrame:
     """Per sensor, fold readings in arrival order: the k-th reading emits the
     first reading's timestamp plus ``k - 1`` and its own temperature.
@@ -88,10 +92,7 @@ def rolling_first_time_plus_steps(df: DataFrame, buckets: OrderBuckets | None =
     the key's first timestamp, both computed per (sensor, arrival range)
     piece, so a busy sensor is spread over many tasks.
     """
-    out = running_occurrence(df, ["id"], ["line_no"], "_k", buckets, first_of={"_first_ts": "timestamp"})
-    return out.select(
-        "line_no", "id", (F.col("_first_ts") + F.col("_k") - 1).alias("timestamp"), "temperature"
-    )
+    return running_occurrence(df, ["id"], ["line_no"], "reading", buckets, first_of={"first_ts": "timestamp"}).selectExpr(*ROLLED)
 
 
 def sensor_rolling_reduce(spark: SparkSession, base: str) -> DataFrame:
@@ -111,8 +112,13 @@ def reading_tumbling_counts(spark: SparkSession, base: str) -> DataFrame:
 
 def reading_counts_by_id(spark: SparkSession, base: str) -> DataFrame:
     """Running number of readings per sensor id of the ``tagged`` feed."""
-    rows = readings(spark, base, "tagged").select(F.col("id").cast("int").alias("id"))
-    return rows.groupBy("id").agg(F.count(F.lit(1)).alias("cnt"))
+    return tagged_reading_counts(_raw(spark, base))
+
+
+def tagged_reading_counts(lines: DataFrame) -> DataFrame:
+    """Readings per sensor id among raw lines of the ``tagged`` feed."""
+    good, _ = split_valid(parse_sensor_lines(lines.where(F.col("channel") == "tagged")))
+    return good.groupBy(F.col("id").cast("int").alias("id")).agg(F.count(F.lit(1)).alias("cnt"))
 
 
 def sensor_window_counts_end(spark: SparkSession, base: str) -> DataFrame:
@@ -169,14 +175,23 @@ def sensor_count_windows(spark: SparkSession, base: str, size: int = 100) -> Dat
 
 def sensor_to_topic(spark: SparkSession, base: str) -> DataFrame:
     """Message values ``id-temperature`` for the ``file`` feed."""
-    rows = readings(spark, base, "file")
-    return rows.select("line_no", F.concat_ws("-", "id", java_double_text("temperature")).alias("value"))
+    return reading_messages(_raw(spark, base))
+
+
+def reading_messages(lines: DataFrame) -> DataFrame:
+    """``line_no`` and the message of each valid raw line of the ``file`` feed."""
+    good, _ = split_valid(parse_sensor_lines(lines.where(F.col("channel") == "file")))
+    return good.select("line_no", F.concat_ws("-", "id", java_double_text("temperature")).alias("value"))
 
 
 def sensor_latest_hash(spark: SparkSession, base: str) -> DataFrame:
     """Per sensor id (compared as text across channels), the temperature of
     its newest valid line, as written."""
-    rows = readings(spark, base)
+    return latest_temperatures(readings(spark, base))
+
+
+def latest_temperatures(rows: DataFrame) -> DataFrame:
+    """Per sensor id, the temperature of its newest reading, as written."""
     return rows.groupBy("id").agg(F.max_by("temperature_text", "line_no").alias("temperature"))
 
 
@@ -219,7 +234,12 @@ def sensor_custom_sink(spark: SparkSession, base: str) -> DataFrame:
 def sensor_hash_commands(spark: SparkSession, base: str, hash_name: str = "sensor") -> DataFrame:
     """``(key, field, value)`` rows that set each sensor's newest temperature
     in one hash: the sensor id is the field, the temperature the value."""
-    latest = sensor_latest_hash(spark, base)
+    return latest_commands(readings(spark, base), hash_name)
+
+
+def latest_commands(rows: DataFrame, hash_name: str = "sensor") -> DataFrame:
+    """:func:`sensor_hash_commands` for given readings."""
+    latest = latest_temperatures(rows)
     return latest.select(F.lit(hash_name).alias("key"), F.col("id").alias("field"), F.col("temperature").alias("value"))
 
 

@@ -11,7 +11,7 @@ replaced, so parts of a stopped attempt stay behind unread.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -47,9 +47,9 @@ class TableSet:
         commit.coalesce(1).write.mode("append").parquet(f"{self.path}/commits")
         return True
 
-    def read(self, name: str, batch_id: int | None = None) -> DataFrame:
-        """The committed rows of a table, or those of one batch."""
+    def read(self, name: str, batches: Sequence[int] | None = None) -> DataFrame:
+        """The committed rows of a table, or those of some batches."""
         commits = self.commits()
-        if batch_id is not None:
-            commits = commits.where(F.col("batch") == batch_id)
+        if batches is not None:
+            commits = commits.where(F.col("batch").isin(list(batches)))
         return self.spark.read.parquet(f"{self.path}/{name}").join(commits.select("part"), "part", "left_semi").drop("part")

@@ -19,18 +19,27 @@ from eventlens.functions.time import epoch_to_timestamp
 from eventlens.operators import envelopes as E
 from eventlens.operators.ingest import parse_behavior_lines, parse_order_messages, parse_sensor_lines, split_valid
 from eventlens.operators.ordering import global_ordinal
-from eventlens.operators.ranking import top_n
+from eventlens.operators.ranking import top_n, top_values
 from eventlens.operators.windows import gapped_window_aggregate, window_aggregate
-from eventlens.plans.clickstream import cart_steps
+from eventlens.plans.activity import DELAY_S, WINDOW_S, open_window_rows, typed_activity
+from eventlens.plans.clickstream import cart_steps, category_counts, late_lines
+from eventlens.plans.members import PROFILE_FIELDS, parse_member_lines
 from eventlens.plans.orders import windowed_amounts
-from eventlens.plans.sensors import id_sum_windows, leading_integers
+from eventlens.plans.sensors import (
+    ROLLED,
+    id_sum_windows,
+    latest_commands,
+    leading_integers,
+    reading_messages,
+    tagged_reading_counts,
+)
 from eventlens.plans.words import tokenize
 from eventlens.sinks.commits import TableSet
 from eventlens.sinks.writers import hash_commands, keyed_table_upsert, write_hashes, write_with_quarantine
 from eventlens.sources.tables import read_table_stream
+from eventlens.streaming.carried import kept, publish, running_counts, running_rows, start_batches
 from eventlens.streaming.checkpoints import checkpoint_for
 from eventlens.streaming.latest import keyed_state, newest_changelog
-from eventlens.streaming.stateful import first_time_plus_steps_stream, running_count_stream
 
 
 def _start(df: DataFrame, name: str, fmt: str, path: str, mode: str = "append", trigger: dict | None = None):
@@ -237,20 +246,124 @@ def copy_topic(
     return _start(messages, f"copy_{topic}", "parquet", out, trigger=trigger)
 
 
-def running_word_count(spark: SparkSession, topic_base: str, out: str, trigger: dict | None = None) -> StreamingQuery:
-    """One row per non-empty token occurrence with its word's running count;
-    per-word counts live in the state store across restarts."""
-    toks = tokenize(read_table_stream(spark, topic_base, "text_lines")).where(F.col("word") != "")
-    counts = running_count_stream(toks.select("line_no", "position", "word"), "word", ["line_no", "position"])
-    return _start(counts, "running_word_count", "parquet", out, trigger=trigger)
+def running_word_count(
+    spark: SparkSession, topic_base: str, out: str, trigger: dict | None = None, max_files_per_trigger: int | None = None
+) -> StreamingQuery:
+    """One row per non-empty token occurrence with its word's running count, in
+    ``rows`` of the table set at ``out``."""
+    return running_rows(
+        read_table_stream(spark, topic_base, "text_lines", max_files_per_trigger), "running_word_count", out,
+        lambda lines: tokenize(lines).where(F.col("word") != ""),
+        ["word"], ["line_no", "position"], "cnt", ["line_no", "position", "word", "cnt"], trigger=trigger,
+    )
+
+
+def sensor_rolling_reduce(
+    spark: SparkSession, topic_base: str, out: str, trigger: dict | None = None, max_files_per_trigger: int | None = None
+) -> StreamingQuery:
+    """The per-sensor rolling fold over the space-separated feed, in ``rows`` of
+    the table set at ``out``."""
+    return running_rows(
+        read_table_stream(spark, topic_base, "sensor_lines", max_files_per_trigger), "sensor_rolling_reduce", out,
+        lambda lines: split_valid(parse_sensor_lines(lines.where(F.col("channel") == "file")))[0],
+        ["id"], ["line_no"], "reading", ROLLED, {"first_ts": "timestamp"}, trigger,
+    )
+
+
+def category_event_counts(
+    spark: SparkSession, topic_base: str, out: str, trigger: dict | None = None, max_files_per_trigger: int | None = None
+) -> StreamingQuery:
+    """Keep the events per category current (``counts`` of the table set at
+    ``out``, see :func:`~eventlens.streaming.carried.running_counts`)."""
+    events = read_table_stream(spark, topic_base, "user_behavior", max_files_per_trigger)
+    return running_counts(events, "category_event_counts", out, category_counts, ["category_id"], trigger)
+
+
+def reading_counts_by_id(
+    spark: SparkSession, topic_base: str, out: str, trigger: dict | None = None, max_files_per_trigger: int | None = None
+) -> StreamingQuery:
+    """Keep the readings per sensor of the ``tagged`` feed current, likewise."""
+    lines = read_table_stream(spark, topic_base, "sensor_lines", max_files_per_trigger)
+    return running_counts(lines, "reading_counts_by_id", out, tagged_reading_counts, ["id"], trigger)
+
+
+def late_click_lines(
+    spark: SparkSession, topic_base: str, out: str, trigger: dict | None = None, max_files_per_trigger: int | None = None
+) -> StreamingQuery:
+    """Valid clickstream lines behind the watermark, in ``late`` of the table
+    set at ``out``.  The largest time seen so far is carried on, so every line
+    meets the same watermark as in the batch job, whatever the micro-batches."""
+    tables = TableSet(spark, out)
 
+    def judge(batch: DataFrame, batch_id: int) -> None:
+        seen = tables.read("seen", [batch_id - 1]).first()[0] if batch_id else None
+        with kept(split_valid(parse_behavior_lines(batch))[0]) as lines:
+            newest = lines.agg(F.greatest(F.max(F.try_multiply("ts", F.lit(1000))), F.lit(seen)).cast("long").alias("ms"))
+            tables.append({"late": late_lines(lines, seen_ms=seen), "seen": newest}, batch_id)
 
-def sensor_rolling_reduce(spark: SparkSession, topic_base: str, out: str, trigger: dict | None = None) -> StreamingQuery:
-    """The per-sensor rolling fold over the space-separated feed, with the
-    fold state kept across restarts."""
-    raw = read_table_stream(spark, topic_base, "sensor_lines").where(F.col("channel") == "file")
-    good, _ = split_valid(parse_sensor_lines(raw))
-    return _start(first_time_plus_steps_stream(good), "sensor_rolling_reduce", "parquet", out, trigger=trigger)
+    return start_batches(read_table_stream(spark, topic_base, "behavior_lines", max_files_per_trigger), "late_click_lines",
+                         judge, trigger)
+
+
+def top2_temperatures(
+    spark: SparkSession, topic_base: str, out: str, trigger: dict | None = None, max_files_per_trigger: int | None = None
+) -> StreamingQuery:
+    """The two highest temperatures per user and 5 s window.  Of the table set
+    at ``out``, ``closed`` gets each window once no message can change it any
+    more, and ``open`` has the best values of the others after each
+    micro-batch.  Late messages count as long as their window is open."""
+    tables, group = TableSet(spark, out), ["user_id", "window_start"]
+
+    def rank(batch: DataFrame, batch_id: int) -> None:
+        seen = tables.read("seen", [batch_id - 1]).first()[0] if batch_id else None
+        with kept(typed_activity(batch)) as rows:
+            newest = rows.agg(F.greatest(F.max(F.unix_millis("ts")), F.lit(seen)).cast("long").alias("ms"))
+            values = open_window_rows(rows, seen_ms=seen)
+            if batch_id:
+                values = values.unionByName(tables.read("open", [batch_id - 1]).drop("rank"))
+            reached = newest.first()[0]
+            closes = F.unix_millis("window_start") + WINDOW_S * 1000
+            shut = F.coalesce(closes <= F.lit(reached) - DELAY_S * 1000, F.lit(False))
+            with kept(top_values(values, 2, "temperature", group)) as best:
+                best = best.select(*group, "rank", "temperature")
+                tables.append({"closed": best.where(shut), "open": best.where(~shut), "seen": newest}, batch_id)
+
+    return start_batches(read_table_stream(spark, topic_base, "activity_messages", max_files_per_trigger),
+                         "top2_temperatures", rank, trigger)
+
+
+def sensor_to_topic(
+    spark: SparkSession, topic_base: str, out: str, trigger: dict | None = None, max_files_per_trigger: int | None = None
+) -> StreamingQuery:
+    """Publish each reading of the space-separated feed as ``id-temperature``
+    (see :func:`~eventlens.streaming.carried.publish`)."""
+    lines = read_table_stream(spark, topic_base, "sensor_lines", max_files_per_trigger)
+    return publish(lines, "sensor_to_topic", out, reading_messages, "line_no", trigger)
+
+
+def member_profiles_publish(
+    spark: SparkSession, topic_base: str, out: str, trigger: dict | None = None, max_files_per_trigger: int | None = None
+) -> StreamingQuery:
+    """Publish the profile of each member line as one JSON message."""
+    def messages(lines: DataFrame) -> DataFrame:
+        return parse_member_lines(lines).select("line_no", F.to_json(F.struct(*PROFILE_FIELDS)).alias("value"))
+
+    lines = read_table_stream(spark, topic_base, "member_lines", max_files_per_trigger)
+    return publish(lines, "member_profiles_publish", out, messages, "line_no", trigger)
+
+
+def sensor_latest_hash(
+    spark: SparkSession, topic_base: str, client_factory: Callable[[], object], trigger: dict | None = None,
+    max_files_per_trigger: int | None = None,
+) -> StreamingQuery:
+    """Keep one hash of each sensor's newest temperature.  Lines arrive in
+    order, so a micro-batch's newest readings replace earlier ones, and
+    replaying it sets the same values."""
+    def publish_latest(batch: DataFrame, batch_id: int) -> None:
+        write_hashes(latest_commands(split_valid(parse_sensor_lines(batch))[0]), client_factory)
+
+    lines = read_table_stream(spark, topic_base, "sensor_lines", max_files_per_trigger)
+    return start_batches(lines, "sensor_latest_hash", publish_latest, trigger)
 
 
 def settlement_latest_upsert(
@@ -322,8 +435,7 @@ def hospital_tables(
 
     def load(batch: DataFrame, batch_id: int) -> None:
         # Parsed once and kept while the five tables are written.
-        routed = E.route(batch).where(F.col("status") != "other").drop("envelope").persist()
-        try:
+        with kept(E.route(batch).where(F.col("status") != "other").drop("envelope")) as routed:
             tables.append(
                 {t: E.typed_routed(routed, code) for code, t in HOSPITAL_TABLES.items()}
                 | {
@@ -337,17 +449,8 @@ def hospital_tables(
                 },
                 batch_id,
             )
-        finally:
-            routed.unpersist()
-
-    return _start_batches(read_table_stream(spark, topic_base, "his_envelopes", max_files_per_trigger), name, load, trigger)
-
 
-def _start_batches(
-    df: DataFrame, name: str, run: Callable[[DataFrame, int], None], trigger: dict | None
-) -> StreamingQuery:
-    w = df.writeStream.queryName(name).foreachBatch(run).option("checkpointLocation", checkpoint_for(df.sparkSession, name))
-    return (w.trigger(**trigger) if trigger else w).start()
+    return start_batches(read_table_stream(spark, topic_base, "his_envelopes", max_files_per_trigger), name, load, trigger)
 
 
 def abandoned_carts(
@@ -395,20 +498,17 @@ def sensor_sliding_count_windows(
     tables = TableSet(spark, out)
 
     def advance(batch: DataFrame, batch_id: int) -> None:
-        earlier = tables.read("open", batch_id - 1) if batch_id else None
+        earlier = tables.read("open", [batch_id - 1]) if batch_id else None
         seen = earlier.agg(F.max("number")).first()[0] if earlier else None
         seen = -1 if seen is None else seen
         numbered = global_ordinal(leading_integers(batch).select("line_no", "lead"), ["line_no"], "number")
         rows = numbered.withColumn("number", F.col("number") + (seen + 1))
         if earlier:
             rows = rows.unionByName(earlier)
-        rows = rows.persist()
-        try:
+        with kept(rows) as rows:
             newest = rows.agg(F.max("number")).first()[0]
             closed = id_sum_windows(rows, size, slide).where(F.col("window_no") * slide > seen + 1)
             tables.append({"windows": closed, "open": rows.where(F.col("number") > (newest or 0) - size)}, batch_id)
-        finally:
-            rows.unpersist()
 
     topic = read_table_stream(spark, topic_base, "sensor_lines", max_files_per_trigger)
-    return _start_batches(topic, "sensor_sliding_count_windows", advance, trigger)
+    return start_batches(topic, "sensor_sliding_count_windows", advance, trigger)

@@ -30,57 +30,6 @@ def _sorted_rows(chunks: Iterator[pd.DataFrame], order: Sequence[str]) -> pd.Dat
     return pd.concat(frames, ignore_index=True).sort_values(list(order), kind="stable")
 
 
-def running_count_stream(df: DataFrame, key: str, order: Sequence[str], out_col: str = "cnt") -> DataFrame:
-    """For each row, the number of rows of its key so far (append mode)."""
-    fields = [f for f in df.schema.fields]
-    out_schema = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in fields] + [f"`{out_col}` bigint"])
-
-    def fold(keys, chunks, state):
-        seen = state.get[0] if state.exists else 0
-        rows = _sorted_rows(chunks, order)
-        if rows.empty:
-            return
-        rows[out_col] = range(seen + 1, seen + 1 + len(rows))
-        state.update((seen + len(rows),))
-        yield rows[[f.name for f in fields] + [out_col]]
-
-    return df.groupBy(key).applyInPandasWithState(
-        fold, out_schema, "seen long", "append", GroupStateTimeout.NoTimeout
-    )
-
-
-def first_time_plus_steps_stream(df: DataFrame) -> DataFrame:
-    """The sensor fold on a stream: the k-th reading of a sensor emits the
-    first reading's timestamp plus ``k - 1`` and its own temperature."""
-    out_schema = "line_no bigint, id string, timestamp bigint, temperature double"
-
-    def fold(keys, chunks, state):
-        if state.exists:
-            first_ts, seen = state.get
-        else:
-            first_ts, seen = None, 0
-        rows = _sorted_rows(chunks, ["line_no"])
-        if rows.empty:
-            return
-        if first_ts is None:
-            first_ts = int(rows["timestamp"].iloc[0])
-        steps = range(seen, seen + len(rows))
-        out = pd.DataFrame(
-            {
-                "line_no": rows["line_no"].to_numpy(),
-                "id": rows["id"].to_numpy(),
-                "timestamp": [first_ts + k for k in steps],
-                "temperature": rows["temperature"].to_numpy(),
-            }
-        )
-        state.update((first_ts, seen + len(rows)))
-        yield out
-
-    return df.select("line_no", "id", "timestamp", "temperature").groupBy("id").applyInPandasWithState(
-        fold, out_schema, "first_ts long, seen long", "append", GroupStateTimeout.NoTimeout
-    )
-
-
 def count_windows_stream(df: DataFrame, order: str, value: str, size: int, key: str | None = None) -> DataFrame:
     """Count windows on a stream: per key (or for the whole stream), sum
     ``value`` over each full block of ``size`` rows in ``order`` order and

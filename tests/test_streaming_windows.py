@@ -15,6 +15,7 @@ from eventlens.operators.ingest import parse_behavior_lines, parse_order_message
 from eventlens.operators.windows import window_aggregate
 from eventlens.plans import clickstream, orders, sensors
 from eventlens.sinks.writers import to_append, write_with_quarantine
+from eventlens.sinks.commits import TableSet
 from eventlens.sources.tables import read_csv, read_table, read_table_stream, register_view
 from eventlens.streaming.stateful import count_windows_stream
 
@@ -158,11 +159,11 @@ def test_job_starters_run_to_completion(spark, sf01, scratch):
     good = spark.read.parquet(f"{scratch}/bi").drop("batch_id")
     assert rows_of_spark(good) == rows_of_spark(clickstream.behavior_ingest(spark, sf01))
     jobs.running_word_count(spark, scratch, f"{scratch}/wc", once).awaitTermination()
-    assert rows_of_spark(spark.read.parquet(f"{scratch}/wc")) == rows_of_spark(words.running_word_count(spark, sf01))
+    got = TableSet(spark, f"{scratch}/wc").read("rows")
+    assert rows_of_spark(got) == rows_of_spark(words.running_word_count(spark, sf01))
     jobs.sensor_rolling_reduce(spark, scratch, f"{scratch}/sr", once).awaitTermination()
-    assert rows_of_spark(spark.read.parquet(f"{scratch}/sr")) == rows_of_spark(
-        sensors.sensor_rolling_reduce(spark, sf01)
-    )
+    got = TableSet(spark, f"{scratch}/sr").read("rows")
+    assert rows_of_spark(got) == rows_of_spark(sensors.sensor_rolling_reduce(spark, sf01))
 
 
 def test_top_two_on_a_stream_flushes_when_the_window_closes(spark, scratch):

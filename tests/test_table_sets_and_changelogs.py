@@ -16,14 +16,15 @@ from pyspark.sql import functions as F
 
 from eventlens.operators import envelopes as E
 from eventlens.operators.ordering import OrderBuckets, next_of_key
-from eventlens.plans import clickstream, hospital, sensors
+from eventlens.plans import activity, clickstream, hospital, members, sensors, words
 from eventlens.sinks.commits import TableSet
 from eventlens.sources.tables import read_table
 from eventlens.streaming import checkpoints, jobs
+from eventlens.streaming.carried import KeyedTable
 from eventlens.streaming.latest import change, current_entries
 
 from .conftest import rows_of_spark
-from .test_streaming import split_topic
+from .test_streaming import FileHashFactory, hide, read_hashes, split_topic
 
 ALL = {"availableNow": True}
 
@@ -96,7 +97,7 @@ def test_table_set_shows_committed_batches_only(spark, scratch):
     assert tables.append({"a": some(1), "b": some(1, 2)}, 0) and tables.append({"a": some(), "b": some(3)}, 1)
     assert not tables.append({"a": some(9), "b": some(9)}, 1)
     assert [sorted(r.id for r in tables.read(name).collect()) for name in "ab"] == [[1], [1, 2, 3]]
-    assert [r.id for r in tables.read("b", 1).collect()] == [3]
+    assert [r.id for r in tables.read("b", [1]).collect()] == [3]
 
 
 def in_any_order(base: str, name: str, dest: str, parts: int = 3) -> None:
@@ -168,7 +169,64 @@ def test_sliding_windows_go_on_after_stops(spark, sf01, scratch, monkeypatch):
     assert run_until_done(start) == 1
     want = rows_of_spark(sensors.sensor_sliding_count_windows(spark, sf01))
     assert rows_of_spark(TableSet(spark, out).read("windows")) == want
-    assert TableSet(spark, out).read("open", 3).count() == 100
+    assert TableSet(spark, out).read("open", [3]).count() == 100
+
+
+@pytest.mark.parametrize("job, topic, order, table, batch_job", [
+    (jobs.running_word_count, "text_lines", "line_no", "rows", words.running_word_count),
+    (jobs.sensor_rolling_reduce, "sensor_lines", "line_no", "rows", sensors.sensor_rolling_reduce),
+    (jobs.late_click_lines, "behavior_lines", "line_no", "late", clickstream.late_click_lines),
+])
+def test_rows_go_on_where_a_stop_left_them(spark, odd, scratch, job, topic, order, table, batch_job):
+    files = split_topic(odd, topic, order, scratch, 5)
+    out = f"{scratch}/out"
+    show = hide(files[3:])
+    job(spark, scratch, out, ALL, 1).awaitTermination()
+    show()
+    job(spark, scratch, out, ALL, 1).awaitTermination()
+    assert rows_of_spark(TableSet(spark, out).read(table)) == rows_of_spark(batch_job(spark, odd))
+
+
+def test_counts_stay_current(spark, odd, scratch):
+    in_any_order(odd, "user_behavior", scratch, 5)
+    split_topic(odd, "sensor_lines", "line_no", scratch, 2)
+    jobs.category_event_counts(spark, scratch, f"{scratch}/c", ALL, 1).awaitTermination()
+    jobs.reading_counts_by_id(spark, scratch, f"{scratch}/r", ALL, 1).awaitTermination()
+    for out, key, batch_job in (("c", "category_id", clickstream.category_event_counts), ("r", "id", sensors.reading_counts_by_id)):
+        counts = KeyedTable(TableSet(spark, f"{scratch}/{out}"), "counts", [key])
+        assert rows_of_spark(counts.current().select(key, "cnt")) == rows_of_spark(batch_job(spark, odd))
+
+
+def test_top_two_with_late_messages_equal_batch(spark, odd, scratch):
+    split_topic(odd, "activity_messages", "msg_offset", scratch, 4)
+    jobs.top2_temperatures(spark, scratch, f"{scratch}/top", ALL, 1).awaitTermination()
+    tables = TableSet(spark, f"{scratch}/top")
+    closed, left = tables.read("closed"), tables.read("open", [3])
+    assert closed.count() > 0
+    assert rows_of_spark(closed.unionByName(left)) == rows_of_spark(activity.top2_temperatures(spark, odd))
+
+
+def test_topics_have_each_row_once(spark, odd, scratch):
+    split_topic(odd, "sensor_lines", "line_no", scratch, 3)
+    split_topic(odd, "member_lines", "line_no", scratch, 2)
+    jobs.sensor_to_topic(spark, scratch, f"{scratch}/s", ALL, 1).awaitTermination()
+    jobs.member_profiles_publish(spark, scratch, f"{scratch}/m", ALL, 1).awaitTermination()
+    sent = [[tuple(r) for r in TableSet(spark, f"{scratch}/{t}").read("messages").orderBy("msg_offset").collect()] for t in "sm"]
+    readings = sensors.sensor_to_topic(spark, odd).orderBy("line_no").collect()
+    assert sent[0] == [(i, r.value) for i, r in enumerate(readings)]
+    profiles = members.member_profiles_publish(spark, odd).orderBy("line_no").drop("line_no").collect()
+    want = [{k: v for k, v in r.asDict().items() if v is not None} for r in profiles]
+    assert [(i, json.loads(value)) for i, value in sent[1]] == list(enumerate(want))
+
+
+def test_hash_keeps_the_newest_temperatures(spark, odd, scratch):
+    split_topic(odd, "sensor_lines", "line_no", scratch, 3)
+    folder = Path(scratch) / "hash"
+    folder.mkdir()
+    for _ in range(2):
+        jobs.sensor_latest_hash(spark, scratch, FileHashFactory(str(folder)), ALL, 1).awaitTermination()
+    want = {r.id: r.temperature for r in sensors.sensor_latest_hash(spark, odd).collect()}
+    assert read_hashes(folder) == {"sensor": want}
 
 
 # Small ranges cut every key into many pieces.
