@@ -33,7 +33,8 @@ METRICS = {
 }
 
 # Exact amounts are summed at this scale before rounding half up to 6 places.
-EXACT_AMOUNT = "decimal(38,18)"
+# It holds every amount that fits MONEY.
+EXACT_AMOUNT = "decimal(38,15)"
 MONEY = "decimal(28,6)"
 ID = "decimal(38,0)"
 

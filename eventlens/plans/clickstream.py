@@ -9,7 +9,9 @@ is the folder holding the tables, and returns a DataFrame.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventlens.functions.time import day_start, epoch_to_timestamp, hour_start
@@ -327,3 +329,51 @@ def next_viewed_items(spark: SparkSession, base: str) -> DataFrame:
     """For each item, the three items that visitors most often view next."""
     good, _ = split_valid(behavior_lines(spark, base))
     return next_views(good.where(F.col("behavior") == VIEW).select("user_id", "item_id", "ts", "line_no"))
+
+
+def purchase_journeys(spark: SparkSession, base: str) -> DataFrame:
+    """For each purchase of an item by a visitor, the views and the last cart
+    since their purchase of it before: ``first_view_ts``, ``views`` (distinct
+    seconds with a view) and ``last_cart_ts``.
+
+    Rows of one second are combined first, so a visitor who calls up one item
+    all day is one row per second at most."""
+    b = F.col("behavior")
+    steps = _behavior(spark, base, "user_id", "item_id", "behavior", "ts").where(b.isin(VIEW, "cart", "buy"))
+    seconds = steps.groupBy("user_id", "item_id", "ts").agg(
+        *[F.max(b == behavior).alias(name) for behavior, name in ((VIEW, "viewed"), ("cart", "carted"), ("buy", "bought"))]
+    )
+    ts = F.col("ts")
+    onward = Window.partitionBy("user_id", "item_id").orderBy("ts").rowsBetween(0, Window.unboundedFollowing)
+    journeys = seconds.withColumn("buy_ts", F.min(F.when(F.col("bought"), ts)).over(onward))
+    return journeys.where(F.col("buy_ts").isNotNull()).groupBy("user_id", "item_id", "buy_ts").agg(
+        F.min(F.when(F.col("viewed"), ts)).alias("first_view_ts"), F.count(F.when(F.col("viewed"), 1)).alias("views"),
+        F.max(F.when(F.col("carted"), ts)).alias("last_cart_ts"),
+    )
+
+
+def visitor_segments(spark: SparkSession, base: str, segments: int = 5) -> DataFrame:
+    """Visitors in ``segments`` groups of similar behavior, numbered from those
+    who view least, with their counts of each behavior.
+
+    Visitors with equal counts are one weighted point of the clustering, so
+    its input grows with the different counts, not with the visitors."""
+    b, kinds = F.col("behavior"), [VIEW, "cart", "fav", "buy"]
+    visitors = _behavior(spark, base, "user_id", "behavior").groupBy("user_id").agg(
+        *[F.count(F.when(b == kind, 1)).alias(kind) for kind in kinds]
+    )
+    counts = visitors.groupBy(*kinds).agg(F.count(F.lit(1)).cast("double").alias("visitors"))
+    points = counts.withColumn("point", array_to_vector(F.array(*[F.log1p(kind) for kind in kinds])))
+    if points.limit(segments + 1).count() <= segments:
+        placed = points.withColumn("cluster", F.row_number().over(Window.orderBy(*kinds)))
+    else:
+        # The points differ, so as many random ones give as many centres.
+        placed = KMeans(
+            k=segments, initMode="random", featuresCol="point", predictionCol="cluster", weightCol="visitors",
+            maxIter=200, tol=1e-9, seed=1,
+        ).fit(points).transform(points)
+    # One row per cluster.
+    viewing = F.sum(F.log1p(VIEW) * F.col("visitors")) / F.sum("visitors")
+    means = placed.groupBy("cluster").agg(viewing.alias("mean"))
+    numbers = means.select("cluster", F.row_number().over(Window.orderBy("mean", "cluster")).alias("segment"))
+    return visitors.join(placed.join(F.broadcast(numbers), "cluster"), kinds).select("user_id", *[visitors[k] for k in kinds], "segment")

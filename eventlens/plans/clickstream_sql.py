@@ -175,3 +175,15 @@ SELECT item_id, CAST(rn AS INTEGER) AS rownum, next_item_id, cnt FROM (
   SELECT *, row_number() OVER (PARTITION BY item_id ORDER BY cnt DESC, next_item_id) AS rn FROM counts)
 WHERE rn <= 3
 """
+
+
+PURCHASE_JOURNEYS_SQL = """
+WITH purchases AS (
+  SELECT *, lag(buy_ts) OVER (PARTITION BY user_id, item_id ORDER BY buy_ts) AS before_ts
+  FROM (SELECT DISTINCT user_id, item_id, ts AS buy_ts FROM user_behavior WHERE behavior = 'buy'))
+SELECT p.user_id, p.item_id, p.buy_ts, min(b.ts) FILTER (b.behavior = 'pv') AS first_view_ts,
+       count(DISTINCT b.ts) FILTER (b.behavior = 'pv') AS views, max(b.ts) FILTER (b.behavior = 'cart') AS last_cart_ts
+FROM purchases p JOIN user_behavior b
+  ON b.user_id = p.user_id AND b.item_id = p.item_id AND b.ts <= p.buy_ts AND (p.before_ts IS NULL OR b.ts > p.before_ts)
+GROUP BY p.user_id, p.item_id, p.buy_ts
+"""

@@ -80,8 +80,8 @@ kpi_records AS (
   SELECT msg_offset,
          CASE type WHEN 376749 THEN 'registeredIndex' WHEN 399303919 THEN 'chargeIndex'
                    WHEN 376582 THEN 'recipeIndex' END AS metric,
-         CASE type WHEN 399303919 THEN TRY_CAST({_field('settlementSelfPayingAmount')} AS DECIMAL(38,18))
-                   WHEN 376582 THEN TRY_CAST({_field('recipeAmount')} AS DECIMAL(38,18)) END AS amount
+         CASE type WHEN 399303919 THEN TRY_CAST({_field('settlementSelfPayingAmount')} AS DECIMAL(38,15))
+                   WHEN 376582 THEN TRY_CAST({_field('recipeAmount')} AS DECIMAL(38,15)) END AS amount
   FROM record_keys)
 """
 
@@ -164,7 +164,7 @@ WITH {ROUTED_CTE},
 r AS (
   SELECT {_typed(_field('ts'), 'bigint')} AS ts,
          TRY_CAST({_field('hospitalSoid')} AS DECIMAL(38,0)) AS hospital_soid,
-         TRY_CAST({_field('settlementSelfPayingAmount')} AS DECIMAL(38,18)) AS amount
+         TRY_CAST({_field('settlementSelfPayingAmount')} AS DECIMAL(38,15)) AS amount
   FROM record_keys WHERE type = 399303919)
 SELECT hospital_soid, make_timestamp((ts - ((ts % 3600000) + 3600000) % 3600000) * 1000) AS hour_start,
        count(*) AS settlements, CAST(round(sum(amount), 6) AS DECIMAL(38,6)) AS self_paid
@@ -195,7 +195,7 @@ WITH {ROUTED_CTE},
 r AS (
   SELECT {_typed(_field('ts'), 'bigint')} AS ts,
          TRY_CAST({_field('hospitalSoid')} AS DECIMAL(38,0)) AS hospital_soid,
-         TRY_CAST({_field('recipeAmount')} AS DECIMAL(38,18)) AS amount
+         TRY_CAST({_field('recipeAmount')} AS DECIMAL(38,15)) AS amount
   FROM record_keys WHERE type = 376582)
 SELECT hospital_soid, make_timestamp((ts - ((ts % 86400000) + 86400000) % 86400000) * 1000) AS day,
        count(*) AS prescriptions, CAST(round(sum(amount), 6) AS DECIMAL(38,6)) AS amount
@@ -221,7 +221,7 @@ versions AS (
          {_typed(_field('isDel'), 'smallint')} AS is_del, {_typed(_field('hospitalSoid'), 'decimal(38,0)')} AS hospital_soid,
          {_typed(_field('ts'), 'bigint')} AS ts,
          TRY_CAST(CASE type WHEN 399303919 THEN {_field('settlementSelfPayingAmount')}
-                            WHEN 376582 THEN {_field('recipeAmount')} END AS DECIMAL(38,18)) AS amount
+                            WHEN 376582 THEN {_field('recipeAmount')} END AS DECIMAL(38,15)) AS amount
   FROM record_keys),
 latest AS (
   SELECT *, row_number() OVER (PARTITION BY type, id ORDER BY msg_offset DESC, position DESC) AS age

@@ -9,6 +9,7 @@ watermark; on a stream the same functions use Spark's watermark.
 
 from __future__ import annotations
 
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -112,3 +113,15 @@ def order_product_totals(spark: SparkSession, base: str) -> DataFrame:
         .groupBy("product")
         .agg(F.count(F.lit(1)).alias("orders"), F.sum("amount").alias("amount_sum"))
     )
+
+
+def order_product_sets(spark: SparkSession, base: str, one_in: int = 50) -> DataFrame:
+    """Sets of products that at least one in ``one_in`` baskets holds, with the
+    number of these baskets.  A basket is what one user orders on one UTC day."""
+    day = F.floor(F.col("rowtime") / 86_400_000)
+    baskets = orders(spark, base).groupBy("user", day.alias("day")).agg(F.collect_set("product").alias("items"))
+    total = baskets.count()
+    # The share is a fraction that binary numbers miss, so it is met exactly
+    # in whole numbers afterwards.
+    sets = FPGrowth(itemsCol="items", minSupport=(1 - 1e-9) / one_in).fit(baskets).freqItemsets
+    return sets.where(F.col("freq") * one_in >= total).select(F.array_sort("items").alias("products"), F.col("freq").alias("baskets"))

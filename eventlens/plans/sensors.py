@@ -9,7 +9,9 @@ and an arrival clock ``arrival_ms``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventlens.functions.text import field, java_double_text, split_fields, strict_integer
@@ -18,7 +20,11 @@ from eventlens.operators.ingest import parse_sensor_lines, split_valid
 from eventlens.operators.merge import co_map, select_branch, split_tags, union_all
 from eventlens.operators.ordering import OrderBuckets, global_ordinal, plan_buckets, running_occurrence
 from eventlens.operators.windows import count_windows, numbered_windows, window_aggregate
+from eventlens.sinks.writers import RowSink, delivered
 from eventlens.sources.tables import read_table
+from eventlens.workers import ship_with_tasks
+
+ship_with_tasks(__name__)
 
 # Readings strictly above this temperature form the ``high`` branch.
 HIGH_ABOVE = 20.0
@@ -225,10 +231,25 @@ def sensor_custom_source(spark: SparkSession, base: str) -> DataFrame:
     return good.select("line_no", "channel", "id", "timestamp", "temperature")
 
 
-def sensor_custom_sink(spark: SparkSession, base: str) -> DataFrame:
-    """The readings handed to a user sink (``eventlens.sinks.writers.deliver``):
-    one row per valid line of every channel, in the shape the sink receives."""
-    return readings(spark, base).select("line_no", "id", "timestamp", "temperature")
+class DeliveryLog(RowSink):
+    """A sink that logs how many readings each partition delivered."""
+
+    def open(self, partition_id: int, epoch_id: int) -> bool:
+        self.partition, self.taken = partition_id, 0
+        return True
+
+    def process(self, row) -> None:
+        self.taken += 1
+
+    def close(self, error) -> None:
+        logging.getLogger("eventlens.delivery").info("partition %d: %d readings", self.partition, self.taken)
+
+
+def sensor_custom_sink(spark: SparkSession, base: str, sink: RowSink | None = None) -> DataFrame:
+    """Deliver the readings of every channel to a user's sink and return those
+    it has taken."""
+    rows = readings(spark, base).select("line_no", "id", "timestamp", "temperature")
+    return delivered(rows, sink or DeliveryLog())
 
 
 def sensor_hash_commands(spark: SparkSession, base: str, hash_name: str = "sensor") -> DataFrame:
@@ -301,3 +322,39 @@ def sensor_high_spells(spark: SparkSession, base: str) -> DataFrame:
     """Per sensor of the ``file`` and ``csv`` feeds, each spell of readings
     above 20 degrees with its start, end and peak."""
     return high_spells(readings(spark, base, "file", "csv").select("line_no", "id", "timestamp", "temperature"))
+
+
+def anomalies(rows: DataFrame, recent: int = 50, times: int = 3, block: int = 100_000, buckets: OrderBuckets | None = None) -> DataFrame:
+    """Readings that differ from the mean of the ``recent`` readings of their
+    sensor before them by more than ``times`` their standard deviation.
+
+    Each sensor's readings are numbered and cut into blocks; the last ones of a
+    block also go to the next, so every reading finds those before it in one
+    place and a busy sensor is spread over many tasks.  Sums are exact."""
+    numbered = running_occurrence(rows, ["id"], ["timestamp", "line_no"], "number", buckets)
+    place = F.col("number") - 1
+    own = F.floor(place / block)
+    dealt = numbered.withColumn("own", own).withColumn(
+        "block", F.explode(F.when(place % block >= block - recent, F.array(own, own + 1)).otherwise(F.array(own)))
+    )
+    before = Window.partitionBy("id", "block").orderBy("number").rowsBetween(-recent, -1)
+    value = F.col("temperature_text").cast("decimal(18,6)")
+    sums = dealt.withColumns({
+        "value": value, "total": F.sum(value).over(before), "squares": F.sum((value * value).cast("decimal(34,12)")).over(before)
+    }).where((F.col("own") == F.col("block")) & (F.col("number") > recent))
+    # All sides are multiplied by the number of readings, which leaves no
+    # fraction to round.
+    total = F.col("total").cast("decimal(18,6)")
+    spread = (F.col("squares") * recent).cast("decimal(38,12)") - (total * total).cast("decimal(38,12)")
+    off = (F.col("value") * recent).cast("decimal(18,6)") - total
+    far = (off * off).cast("decimal(38,12)") > spread * (times * times)
+    return sums.where(far).select(
+        "line_no", "id", "timestamp", "temperature", (total.cast("double") / recent).alias("recent_mean"),
+        (F.sqrt(spread.cast("double")) / recent).alias("recent_deviation"),
+    )
+
+
+def sensor_anomalies(spark: SparkSession, base: str) -> DataFrame:
+    """Readings of the ``file`` and ``csv`` feeds far from their sensor's recent
+    level."""
+    return anomalies(readings(spark, base, "file", "csv").select("line_no", "id", "timestamp", "temperature", "temperature_text"))

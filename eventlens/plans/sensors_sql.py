@@ -151,3 +151,17 @@ sums AS (
 SELECT number // 20 AS window_no, first_line_no, line_no AS last_line_no, lines, CAST(id_sum AS BIGINT) AS id_sum
 FROM sums WHERE number % 20 = 0
 """
+
+
+SENSOR_ANOMALIES_SQL = f"""
+WITH {VALID_READINGS_CTE},
+tenths AS (
+  SELECT line_no, id, "timestamp", temperature, CAST(CAST(temperature_text AS DECIMAL(18,6)) * 1000000 AS HUGEINT) AS t
+  FROM valid_readings WHERE channel IN ('file', 'csv')),
+recent AS (
+  SELECT *, count(*) OVER last50 AS n, CAST(sum(t) OVER last50 AS HUGEINT) AS s, CAST(sum(t * t) OVER last50 AS HUGEINT) AS q
+  FROM tenths
+  WINDOW last50 AS (PARTITION BY id ORDER BY "timestamp", line_no ROWS BETWEEN 50 PRECEDING AND 1 PRECEDING))
+SELECT line_no, id, "timestamp", temperature, s / 50.0 / 1e6 AS recent_mean, sqrt(50 * q - s * s) / 50.0 / 1e6 AS recent_deviation
+FROM recent WHERE n = 50 AND (50 * t - s) * (50 * t - s) > 9 * (50 * q - s * s)
+"""

@@ -9,13 +9,18 @@ nothing is collected to the driver except bounded results (a top-N).
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from eventlens.functions.text import null_text
+from eventlens.workers import ship_with_tasks
+
+ship_with_tasks(__name__)
 
 
 def write_console(df: DataFrame, label: str | None = None):
@@ -74,8 +79,6 @@ def deliver(df: DataFrame, sink: RowSink, checkpoint: str | None = None) -> Stre
         return df.writeStream.foreach(sink).option("checkpointLocation", checkpoint).start()
 
     def run(rows):
-        from pyspark import TaskContext
-
         ctx = TaskContext.get()
         pid = ctx.partitionId() if ctx else 0
         if not sink.open(pid, 0):
@@ -94,6 +97,28 @@ def deliver(df: DataFrame, sink: RowSink, checkpoint: str | None = None) -> Stre
     return None
 
 
+def delivered(df: DataFrame, sink: RowSink) -> DataFrame:
+    """The rows of a batch frame that ``sink`` has taken: each one is handed
+    over as the result is computed, between ``open`` and ``close`` of its
+    partition.  Computing the result again delivers again."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        context, error = TaskContext.get(), None
+        if not sink.open(context.partitionId(), 0):
+            return
+        try:
+            for batch in batches:
+                for row in batch.to_pylist():
+                    sink.process(Row(**row))
+                yield batch
+        except Exception as raised:
+            error = raised
+            raise
+        finally:
+            sink.close(error)
+
+    return df.mapInArrow(run, df.schema)
+
+
 def hash_commands(df: DataFrame, key: Column | str, fields: dict[str, Column | str]) -> DataFrame:
     """``(key, field, value)`` string rows that set the given fields of the
     hash named by ``key`` (one row per field; NULL values become ``null``)."""

@@ -129,6 +129,14 @@ def test_registered_aggregate_matches_accumulator(spark):
     via_sql = {r["k"]: r["s"] for r in spark.sql("SELECT k, aggretrans(v) AS s FROM agg_input GROUP BY k").collect()}
     via_job = {r["k"]: r["s"] for r in aggregate_with(df, ["k"], "v", SUM_AS_DOUBLE, "s").collect()}
     assert via_sql == via_job == {1: 21.0, 2: None, None: 5.0, 3: float(2**40)}
+    # Made-up keys that go on from one small batch to the next.
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+    try:
+        many = spark.range(0, 400, 1, 40).selectExpr("id % 11 AS k", "id AS v")
+        sums = {r["k"]: r["s"] for r in aggregate_with(many, ["k"], "v", SUM_AS_DOUBLE, "s").collect()}
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert sums == {k: float(sum(range(k, 400, 11))) for k in range(11)}
 
 
 def test_member_messages_and_epoch_helpers(spark, sf01):
