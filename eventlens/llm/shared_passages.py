@@ -107,11 +107,13 @@ def shared_runs(texts: DataFrame, length: int) -> DataFrame:
     maybe overlapping, that an earlier document has.  ``texts`` holds
     ``doc_id``, ``copy`` (a digest of the text) and ``text`` as binary."""
     found = _anchored(texts, length)
-    common = found.groupBy("anchor").agg(
+    # What a join looks up is settled first: a side that is still being summed
+    # up would keep Spark from splitting a frequent key of the other side.
+    common = settled(found.groupBy("anchor").agg(
         F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), (F.min("around") < F.max("around")).alias("varied")
-    )
-    met = settled(found.join(common.where("low < high").select("anchor", "varied"), "anchor"))
-    earliest = met.groupBy("anchor", "around").agg(F.min("doc_id").alias("earliest"))
+    ).where("low < high").select("anchor", "varied"))
+    met = settled(found.join(common, "anchor"))
+    earliest = settled(met.groupBy("anchor", "around").agg(F.min("doc_id").alias("earliest")))
     placed = met.join(earliest, ["anchor", "around"])
     whole = placed.where("earliest < doc_id").select("doc_id", "copy", "first", (F.col("last") + length).alias("end"))
 
@@ -120,7 +122,8 @@ def shared_runs(texts: DataFrame, length: int) -> DataFrame:
     )
     extended = settled(_extended(texts.join(leading, ["doc_id", "copy"]), length))
     owners = extended.groupBy("anchor", "digest").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
-    taken = extended.join(owners.where("low < high"), ["anchor", "digest"]).where("low < doc_id").select(
+    shared = settled(owners.where("low < high").drop("high"))
+    taken = extended.join(shared, ["anchor", "digest"]).where("low < doc_id").select(
         "doc_id", "copy", F.col("start").alias("first"), (F.col("start") + length).alias("end")
     )
     spans = F.collect_list(F.struct(F.col("first").alias("start"), "end"))
