@@ -5,9 +5,15 @@ from __future__ import annotations
 import gc
 import tempfile
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventlens.workers import ship_with_tasks
+
+ship_with_tasks(__name__)
+
 # Words are runs of characters other than space, tab, line feed, vertical
 # tab, form feed and carriage return.
 WORD_BREAK = r"[\x20\x09-\x0D]+"
@@ -32,6 +38,22 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir().rstrip("/")
 
 
+def gathered(cells: DataFrame, size: int, block: int = 8192) -> np.ndarray:
+    """An array of ``size`` 64-bit numbers, which must be fixed, from rows of
+    distinct ``place`` and ``number``; other places are 0.  Executors pack it
+    into few binary rows, since the driver can't hold as many single ones."""
+    def pack(rows: pd.DataFrame) -> pd.DataFrame:
+        part = np.zeros(block, np.int64)
+        part[rows["place"] % block] = rows["number"]
+        return pd.DataFrame({"block": [rows["place"].iat[0] // block], "part": [part.tobytes()]})
+
+    blocks = cells.groupBy(F.floor(F.col("place") / block)).applyInPandas(pack, "block long, part binary")
+    found = np.zeros((-(-size // block), block), np.int64)
+    for row in blocks.collect():
+        found[row.block] = np.frombuffer(row.part, np.int64)
+    return found.reshape(-1)[:size]
+
+
 def free_shuffles(spark: SparkSession) -> None:
     """Let Spark delete the shuffle files of finished steps.  It does so once
     their owners are collected as garbage, which a driver with memory to spare

@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.llm.common import free_shuffles, settled
+from eventlens.llm.common import free_shuffles, gathered, settled
 from eventlens.workers import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -163,10 +163,7 @@ def _shared_filter(docs: DataFrame, length: int) -> np.ndarray:
     shared = _landmarks(docs, length).groupBy("landmark").agg(F.min("low").alias("low"), F.max("high").alias("high")).where("low < high")
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("landmark").bitwiseAND(F.lit(63)).cast("int"))
     word = F.shiftright("landmark", 6).bitwiseAND(F.lit(FILTER_WORDS - 1))
-    rows = shared.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits")).toPandas()
-    found = np.zeros(FILTER_WORDS, np.int64)
-    found[rows["word"].to_numpy(np.int64)] = rows["bits"].to_numpy(np.int64)
-    return found
+    return gathered(shared.groupBy(word.alias("place")).agg(F.bit_or(bit).alias("number")), FILTER_WORDS)
 
 
 def repeated_stretches(docs: DataFrame, length: int = 50) -> DataFrame:
