@@ -34,7 +34,9 @@ BLOCK_IDS = 2048
 # A row is closed once it has so many ids; rows are coded together until they
 # have so many.
 ROW_IDS = 32 * BLOCK_IDS
-BATCH_IDS = 8_000_000
+BATCH_IDS = 1_000_000
+# Parts of texts whose ids a task remembers.
+KNOWN_PARTS = 200_000
 FILE_SCHEMA = "part int, at long, doc_ids array<long>, sizes array<int>, crcs array<long>, data array<binary>"
 FILE_COLUMNS = pa.schema({
     "part": pa.int32(), "at": pa.int64(), "doc_ids": pa.list_(pa.int64()), "sizes": pa.list_(pa.int32()),
@@ -71,15 +73,15 @@ def _rows(batches: Iterator[pa.RecordBatch], encode: PartEncoder) -> Iterator[tu
 def write_token_files(docs: DataFrame, tokenizer_json: str, path: str) -> None:
     """Encode ``docs`` (``doc_id``, ``text``) and write them to ``path``.
 
-    Texts are ordinary text throughout, also where they spell a special
-    token; NULL and empty texts have the end id alone.  Rows may share a
+    Where a text spells a special token, it gets that token's id, as the
+    library does it; NULL and empty texts have the end id alone.  Rows may share a
     ``doc_id``.  The vocabulary must have at most 65,536 ids.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = Tokenizer.from_str(tokenizer_json)
-        tokenizer.encode_special_tokens = True
         encode = PartEncoder(
-            lambda parts: [e.ids for e in tokenizer.encode_batch_fast(parts, add_special_tokens=False)], lead=" "
+            lambda parts: [e.ids for e in tokenizer.encode_batch_fast(parts, add_special_tokens=False)], lead=" ",
+            most=KNOWN_PARTS,
         )
         part, at, waiting, held = TaskContext.get().partitionId(), 0, [], 0
 

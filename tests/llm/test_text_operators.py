@@ -38,7 +38,8 @@ def _texts() -> list[str | None]:
         changed[len(changed) // 2] = "changed"
         texts += [texts[i], " ".join(changed), texts[i + 1][:150] + " " + word()]
     texts.append(" ".join(word() for _ in range(20_000)))
-    return texts + [None, "", " \n\t ", "one", "ONE", "one two", "é ü 🙂  ñ", "a b a b a b a b", "x\n\nx\n x"]
+    return texts + [None, "", " \n\t ", "one", "ONE", "one two", "é ü 🙂  ñ", "a b a b a b a b", "x\n\nx\n x",
+                    "a <|endoftext|>b <|endoftext|>  c<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
