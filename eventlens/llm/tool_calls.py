@@ -13,6 +13,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventlens.functions.json import parse
 from eventlens.llm.common import settled
 
 # A schema names each argument's type and whether it must be there.
@@ -98,7 +99,7 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: Schemas) -> D
     answers = placed(results, 2, "content").withColumnRenamed("turn", "answered")
     levels = call_levels(own.where("link = 0")).withColumn("link", F.lit(0).cast("long"))
     linked = own.withColumn("called", F.lit(True)).join(answers, [*keys, "link"], "full").join(levels, [*keys, "link"], "left")
-    parsed = F.when(F.col("arguments").rlike(r"^\s*\{"), F.try_parse_json("arguments"))
+    parsed = F.when(F.col("arguments").rlike(r"^\s*\{"), parse("arguments"))
     object_ = F.try_variant_get(parsed, "$", "map<string,variant>")
     linked = linked.withColumn("_arguments", object_)
     status = (
