@@ -167,15 +167,16 @@ def _shared_filter(docs: DataFrame, length: int) -> np.ndarray:
 
 
 def repeated_stretches(docs: DataFrame, length: int = 50) -> DataFrame:
-    """``doc_id`` and ``spans``: stretches ``(start, end)`` of bytes, maybe
+    """``doc_id``, ``copy`` and ``spans``: stretches ``(start, end)`` of bytes, maybe
     overlapping, covered by strings that an earlier document has.  ``docs``
-    holds ``doc_id`` and ``text`` as binary."""
+    holds ``doc_id``, ``text`` as binary and ``copy``, a digest of the text that
+    tells rows of one ``doc_id`` apart."""
     filled = docs.sparkSession.sparkContext.broadcast(_shared_filter(docs, length))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out = [[], [], [], []]
-            for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+            out = [[], [], [], [], []]
+            for doc, text, copy in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2).to_pylist()):
                 text = text.as_py() or b""
                 marks, first, last = contexts(text, length)
                 here = (filled.value[(marks >> 6) & (FILTER_WORDS - 1)] >> (marks & 63)) & 1 == 1
@@ -183,10 +184,12 @@ def repeated_stretches(docs: DataFrame, length: int = 50) -> DataFrame:
                 out[1] += [doc] * int(here.sum())
                 out[2] += first[here].tolist()
                 out[3] += [text[a : b + length] for a, b in zip(first[here].tolist(), last[here].tolist())]
-            types = [pa.int64(), pa.int64(), pa.int32(), pa.binary()]
-            yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(out, types)], names=["landmark", "doc_id", "start", "context"])
+                out[4] += [copy] * int(here.sum())
+            types = [pa.int64(), pa.int64(), pa.int32(), pa.binary(), pa.int64()]
+            names = ["landmark", "doc_id", "start", "context", "copy"]
+            yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(out, types)], names=names)
 
-    found = docs.mapInArrow(run, "landmark long, doc_id long, start int, context binary")
+    found = docs.mapInArrow(run, "landmark long, doc_id long, start int, context binary, copy long")
     named = found.withColumn("name", F.xxhash64("context"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -221,9 +224,9 @@ def repeated_stretches(docs: DataFrame, length: int = 50) -> DataFrame:
     judged = merged.repartition("landmark").sortWithinPartitions("landmark").mapInArrow(
         compare, "landmark long, name long, `from` int, `to` int, first long"
     )
-    pieces = named.select("landmark", "name", "doc_id", "start").join(judged, ["landmark", "name"])
+    pieces = named.select("landmark", "name", "doc_id", "copy", "start").join(judged, ["landmark", "name"])
     return (
-        pieces.where("first < doc_id").groupBy("doc_id")
+        pieces.where("first < doc_id").groupBy("doc_id", "copy")
         .agg(F.collect_list(F.struct((F.col("start") + F.col("from")).alias("a"), (F.col("start") + F.col("to") + (length - 1)).alias("b"))).alias("spans"))
     )
 
@@ -237,7 +240,8 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     share a ``doc_id`` don't remove each other's strings, and rows without one
     stay whole.
     """
-    raw = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
+    text = F.coalesce("text", F.lit(""))
+    raw = docs.select(F.col("doc_id").cast("long"), text.cast("binary").alias("text"), F.xxhash64(text).alias("copy"))
     spans = settled(repeated_stretches(raw.where("doc_id is not null"), length))
     free_shuffles(docs.sparkSession)
 
@@ -257,6 +261,6 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
             arrays = [pa.array(x, t) for x, t in zip(out, (pa.int64(), runs, pa.binary()))]
             yield pa.RecordBatch.from_arrays([batch.column(0), *arrays], names=["doc_id", "n_bytes", "removed", "kept"])
 
-    return raw.join(spans, "doc_id", "left").mapInArrow(
+    return raw.join(spans, ["doc_id", "copy"], "left").select("doc_id", "text", "spans").mapInArrow(
         run, "doc_id long, n_bytes long, removed array<struct<start: int, end: int>>, kept binary"
     )

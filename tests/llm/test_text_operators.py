@@ -151,6 +151,15 @@ def test_repeats_match_plain_search(docs, texts):
         assert got[i].n_bytes == len(data) and sum(b - a for a, b in got[i].removed) == len(gone)
 
 
+def test_rows_of_one_id_keep_what_only_they_share(spark):
+    """Made-up rows; two of them share an id but not their text."""
+    draw = random.Random(3)
+    a, b = ("".join(draw.choice("abcdef ") for _ in range(n)) for n in (300, 90))
+    rows = [(1, a), (1, b + a), (1, a), (2, "x" + a + b), (3, b)]
+    got = [(r.doc_id, bytes(r.kept).decode()) for r in remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()]
+    assert sorted(got) == sorted([(1, a), (1, b + a), (1, a), (2, "x"), (3, "")])
+
+
 def test_mix_keeps_to_targets(docs):
     rows = mix_sources(docs).collect()
     for source in {r.source for r in rows}:
@@ -225,6 +234,7 @@ def test_tool_calls_are_linked_in_order(spark):
     calls = [
         (1, "a", 1, "find", '{"q": "x", "n": 2}', []), (1, "b", 3, "find", '{"n": "2"}', ["a"]),
         (1, "c", 5, "find", "no json", ["d"]), (1, "d", 7, "other", "{}", ["c"]), (None, "e", 1, "find", "{}", None),
+        (1, "f", 11, "find", '{"q": "x"} and more', []),
     ]
     results = [(1, "a", 2, "found"), (1, "b", 2, "too soon"), (1, "c", 6, None), (1, "z", 9, "whose?")]
     got = {r.call_id: r for r in link_tool_calls(
@@ -232,8 +242,9 @@ def test_tool_calls_are_linked_in_order(spark):
         spark.createDataFrame(results, "conv_id long, call_id string, turn int, content string"), schema).collect()}
     assert {k: (r.status, r.level) for k, r in got.items()} == {
         "a": ("linked", 0), "b": ("early", 1), "c": ("circular", None), "d": ("no result", None), "z": ("no call", None),
-        "e": ("no identifier", None),
+        "e": ("no identifier", None), "f": ("no result", 0),
     }
+    assert got["f"].errors == ["not an object"]
     assert got["a"].line == '{"arguments":{"n":2,"q":"x"},"id":"a","name":"find","result":"found"}' and got["a"].errors == []
     assert got["b"].errors == ["missing q", "wrong type n"] and got["c"].errors == ["not an object"] and got["d"].errors == ["unknown tool"]
 
