@@ -2,9 +2,13 @@
 
 ``STAGES`` names the stages in order.  Each takes ``(spark, docs, base)`` and
 returns the documents it keeps, with the columns of ``documents``; the last one
-adds token ids.  ``run`` applies them all, writing every stage's result as
-Parquet in the session's shared folder, where the next stage and a rerun after
-a failure find it.
+adds token ids.  ``run`` applies them all and writes every stage's result as
+Parquet, where the next stage finds it.
+
+Rows that share a ``doc_id`` are one document: they stay, go and are repeated
+together, and only line removal tells them apart.  NULL texts hold no words, so
+the quality rules reject them.  Empty tables give empty results, and further
+columns are passed on, whatever their names.
 """
 
 from __future__ import annotations
@@ -44,9 +48,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base: str) -> Dat
 
 def mix(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """As many copies of each document as its source's target asks for."""
-    taken = mix_sources(docs).groupBy(F.col("doc_id").alias("_id")).agg(F.max("copies").alias("_copies"))
-    mixed = docs.join(taken.where("_copies > 0"), F.col("doc_id").eqNullSafe(F.col("_id")))
-    return mixed.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(docs.columns)
+    taken = mix_sources(docs).groupBy(F.col("doc_id").alias("id")).agg(F.max("copies").alias("copies"))
+    # The row travels as one column, so that its names can't clash.
+    rows = docs.select(F.struct("*").alias("row"))
+    mixed = rows.join(taken.where("copies > 0"), F.col("row.doc_id").eqNullSafe(F.col("id")))
+    return mixed.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
 
 
 def encode(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
@@ -64,11 +70,26 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, base: str) -> DataFrame:
-    """The result of all stages over the ``documents`` in ``base``."""
+def _finished(spark: SparkSession, path: str) -> list[str]:
+    """The tables matching ``path`` that were written to their end."""
+    marks = spark._jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")
+    found = marks.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(marks)
+    return [mark.getPath().getParent().toString() for mark in found or []]
+
+
+def run(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
+    """The result of all stages over the ``documents`` in ``base``.
+
+    Stages write to ``folder``, by default a new one in the session's shared
+    folder.  A rerun with the same ``folder`` goes on after the last stage that
+    finished; what a broken run left behind is neither read nor removed.
+    """
     docs = table(spark, base, "documents")
-    folder = f"{shared_folder(spark)}/corpus-{uuid.uuid4().hex}"
+    folder = folder or f"{shared_folder(spark)}/corpus-{uuid.uuid4().hex}"
     for number, (_, stage) in enumerate(STAGES):
-        stage(spark, docs, base).write.parquet(f"{folder}/{number}")
-        docs = spark.read.parquet(f"{folder}/{number}")
+        done = _finished(spark, f"{folder}/{number}-*")
+        if not done:
+            done = [f"{folder}/{number}-{uuid.uuid4().hex}"]
+            stage(spark, docs, base).write.parquet(done[0])
+        docs = spark.read.parquet(done[0])
     return docs

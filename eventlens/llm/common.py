@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import gc
 import tempfile
+import uuid
 
 import numpy as np
 import pandas as pd
@@ -68,3 +69,12 @@ def settled(df: DataFrame) -> DataFrame:
     shared_folder(df.sparkSession)
     free_shuffles(df.sparkSession)
     return df.checkpoint()
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """Like ``settled``, as a Parquet table: smaller, and later steps read only
+    the columns they need."""
+    path = f"{shared_folder(df.sparkSession)}/table-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    free_shuffles(df.sparkSession)
+    return df.sparkSession.read.parquet(path)

@@ -7,10 +7,10 @@ sets share a word among their first few (the prefix).  Lines meet on those
 words only, and length, position and bitmap bounds drop most pairs before the
 full sets are compared.
 
-Large groups of similar lines don't multiply: each line is first compared with
-those of the earliest document that has the same prefix word, which settles
-nearly all of a group.  Only lines that this leaves are compared with all
-earlier lines they share a prefix word with.
+Large groups of similar lines don't multiply: lines with a common prefix word
+are first compared with the earliest line that has it, which settles nearly all
+of a group.  Only lines that this leaves are compared with all earlier lines
+they share a prefix word with.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.llm.common import settled, words
+from eventlens.llm.common import WORD_BREAK, settled, stored, words
 from eventlens.operators.columns import compute_once
 
 # Slots for word frequencies.  Words that share one are as common as all of them
@@ -26,10 +26,13 @@ from eventlens.operators.columns import compute_once
 COUNTERS = 1 << 19
 # A word's code keeps its rarity (2 to 127) above 56 bits of its hash.
 _HASH_BITS = 56
+# Words from this level on (about 32 uses) may belong to a large group of lines.
+_COMMON = 22
+WORDED = r"[^\x20\x09-\x0D]"
 
 
-def _tokens(text: Column) -> Column:
-    return F.transform(words(text), lambda w: F.xxhash64(w).bitwiseAND(F.lit((1 << _HASH_BITS) - 1)))
+def _token(word: Column) -> Column:
+    return F.xxhash64(word).bitwiseAND(F.lit((1 << _HASH_BITS) - 1))
 
 
 def slot_levels(slots: DataFrame) -> bytes:
@@ -50,12 +53,22 @@ def _level(table: bytes, slot: Column) -> Column:
     return F.ascii(F.substring(F.lit(table), slot.cast("int") + 1, F.lit(1)).cast("string"))
 
 
-def _coded(tokens: Column, rarity: bytes) -> Column:
-    """Distinct word codes, the rarest first."""
-    def code(token: Column) -> Column:
-        return F.shiftleft(_level(rarity, token % COUNTERS).cast("long"), _HASH_BITS).bitwiseOR(token)
+def _codes(line: Column, rarity: bytes) -> Column:
+    """Codes of the distinct words of a line, the rarest first."""
+    def code(word: Column) -> Column:
+        level = _level(rarity, _token(word) % COUNTERS).cast("long")
+        return F.shiftleft(level, _HASH_BITS).bitwiseOR(_token(word))
 
-    return F.sort_array(F.transform(F.array_distinct(tokens), code))
+    return F.sort_array(F.array_distinct(F.transform(words(line), code)))
+
+
+def _meeting_code(code: Column) -> Column:
+    """What lines with a prefix word meet on: 31 bits of its hash, which cost
+    half the room, and whether it is common.  NULL for a word that occurs once
+    in the corpus and can't be shared."""
+    level = F.shiftright(code, _HASH_BITS)
+    short = F.hash(code).bitwiseAND(F.lit(-2)).bitwiseOR((level >= _COMMON).cast("int"))
+    return F.when(level > 2, short)
 
 
 def _needed(size: Column, percent: int) -> Column:
@@ -63,109 +76,128 @@ def _needed(size: Column, percent: int) -> Column:
     return F.floor((size * percent + 99) / 100).cast("int")
 
 
+def _version(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and ``text`` with a hash of the text, ``version``, which
+    tells rows of one id apart."""
+    return docs.select("doc_id", "text", F.xxhash64("text").alias("version"))
+
+
+def _worded_lines(docs: DataFrame) -> DataFrame:
+    lines = _version(docs).select("doc_id", "version", F.posexplode(F.split("text", "\n")).alias("line", "words"))
+    return lines.where(F.col("words").rlike(WORDED))
+
+
 def distinct_lines(docs: DataFrame, percent: int) -> DataFrame:
-    """The first place of every distinct line with a word, as ``doc_id`` and
-    ``line``, with its number of words, a 64-bit bitmap of them and the codes
-    of its prefix."""
-    slots = F.transform(_tokens(F.col("text")), lambda t: (t % COUNTERS).cast("int"))
-    rarity = slot_levels(docs.select(F.explode(slots).alias("slot")))
-    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "_text"))
-    lines = lines.where(F.col("_text").rlike(r"[^\x20\x09-\x0D]"))
-    coded = compute_once(lines, {"_codes": _coded(_tokens(F.col("_text")), rarity)})
-    codes, size = F.col("_codes"), F.size("_codes")
+    """The first place of every distinct line with a word, as ``doc_id``,
+    ``version`` and ``line``, numbered in corpus order (``place``), with its
+    number of words, a 64-bit bitmap of them and what its prefix meets on."""
+    every = docs.select(F.explode(F.split("text", WORD_BREAK)).alias("word")).where("word <> ''")
+    rarity = slot_levels(every.select((_token(F.col("word")) % COUNTERS).cast("int").alias("slot")))
+    coded = compute_once(_worded_lines(docs), {"codes": _codes(F.col("words"), rarity)})
+    codes, size = F.col("codes"), F.size("codes")
     one = F.lit(1).cast("long")
     bits = F.aggregate(codes, F.lit(0).cast("long"), lambda found, code: found.bitwiseOR(
         F.call_function("shiftleft", one, code.bitwiseAND(F.lit(63)).cast("int"))))
+    prefix = F.transform(F.slice(codes, F.lit(1), size - _needed(size, percent) + 1), _meeting_code)
     first = F.min(F.struct(
-        "doc_id", "line", size.alias("size"), bits.alias("bits"),
-        F.slice(codes, F.lit(1), size - _needed(size, percent) + 1).alias("prefix"),
+        "doc_id", "version", "line", size.alias("size"), bits.alias("bits"), prefix.alias("prefix")
     ))
-    return (
-        coded.groupBy(F.xxhash64("_text").alias("_a"), F.xxhash64(F.lit(1), "_text").alias("_b"))
+    lines = (
+        coded.groupBy(F.xxhash64("words").alias("a"), F.xxhash64(F.lit(1), "words").alias("b"))
         .agg(first.alias("first")).select("first.*")
     )
+    return lines.orderBy("doc_id", "version", "line").withColumn("place", F.monotonically_increasing_id() + 1)
 
 
-def _may_match(x: str, y: str, percent: int) -> Column:
-    """Whether ``y`` is an earlier line and the bounds on size, positions and
-    bitmaps allow the similarity."""
-    a, b = (lambda c: F.col(f"{x}.{c}")), (lambda c: F.col(f"{y}.{c}"))
+def _may_match(percent: int) -> Column:
+    """Whether ``y`` is an earlier line than ``x`` and the bounds on size,
+    positions and bitmaps allow the similarity.  A negative ``place`` marks a
+    line that is settled: it looks for no earlier one, but others find it."""
+    a, b = (lambda c: F.col(f"x.{c}")), (lambda c: F.col(f"y.{c}"))
     both = a("size") + b("size")
-    earlier = (b("doc_id") < a("doc_id")) | ((b("doc_id") == a("doc_id")) & (b("line") < a("line")))
     long_enough = (100 * a("size") >= percent * b("size")) & (100 * b("size") >= percent * a("size"))
     reachable = (100 + percent) * F.least(a("size") - a("at"), b("size") - b("at")) >= percent * both
     apart = F.bit_count(a("bits").bitwiseXOR(b("bits")))
-    return earlier & long_enough & reachable & ((100 + percent) * apart <= (100 - percent) * both)
+    return (F.abs(b("place")) < a("place")) & long_enough & reachable & ((100 + percent) * apart <= (100 - percent) * both)
 
 
-def _verified(docs: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
-    """The later lines ``(doc_id, line)`` of those pairs whose full word sets
-    are similar enough."""
-    places = pairs.select("doc_id", "line").union(pairs.select("to_doc", "to_line")).distinct()
-    slot = F.pmod(F.xxhash64("doc_id", "line"), F.lit(COUNTERS))
+def _similar(docs: DataFrame, lines: DataFrame, later: DataFrame, earlier: DataFrame, percent: int) -> DataFrame:
+    """The ``place`` of every line of ``later`` that meets a similar one of
+    ``earlier`` on a prefix word; candidates are compared by their full sets."""
+    met = later.alias("x").join(earlier.alias("y"), (F.col("x.code") == F.col("y.code")) & _may_match(percent))
+    pairs = settled(met.select("x.place", F.abs("y.place").alias("to_place")).distinct())
+    places = pairs.select("place").union(pairs.select("to_place")).distinct()
+    asked = settled(lines.select("place", "doc_id", "version", "line").join(places, "place"))
     # Most lines that weren't asked for are dropped before the shuffle.
-    asked = slot_levels(places.select(slot.alias("slot")))
-    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "_text"))
-    lines = settled(lines.where(_level(asked, slot) > 1).join(places, ["doc_id", "line"]))
-    sets = lines.select("doc_id", "line", F.array_distinct(_tokens(F.col("_text"))).alias("words"))
-    other = sets.toDF("to_doc", "to_line", "to_words")
+    slot = F.pmod(F.xxhash64("version", "line"), F.lit(COUNTERS))
+    wanted = slot_levels(asked.select(slot.alias("slot")))
+    found = _worded_lines(docs).where(_level(wanted, slot) > 1).alias("l").join(
+        asked.alias("p"),
+        (F.col("l.version") == F.col("p.version")) & (F.col("l.line") == F.col("p.line"))
+        & F.col("l.doc_id").eqNullSafe(F.col("p.doc_id")),
+    )
+    # Repeated rows have the same lines; one of each is enough.
+    texts = found.groupBy("place").agg(F.min("words").alias("words"))
+    sets = stored(texts.select("place", F.array_distinct(F.transform(words(F.col("words")), _token)).alias("words")))
     common = F.size(F.array_intersect("words", "to_words"))
     union = F.size("words") + F.size("to_words") - common
-    return (
-        pairs.join(sets, ["doc_id", "line"]).join(other, ["to_doc", "to_line"])
-        .where(100 * common >= percent * union).select("doc_id", "line").distinct()
+    return settled(
+        pairs.join(sets, "place").join(sets.toDF("to_place", "to_words"), "to_place")
+        .where(100 * common >= percent * union).select("place").distinct()
     )
 
 
 def surviving_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
-    """``(doc_id, line)`` of every line with a word that has no earlier line
-    (by ``doc_id``, then line number from 0) at least ``percent`` % similar.
+    """``(doc_id, version, lines)``: for each document, the numbers (from 0) of
+    its lines with a word that have no earlier line at least ``percent`` %
+    similar.  Documents without such lines have no row.
 
+    Earlier means a smaller ``doc_id`` (NULL first), then a smaller
+    ``version``, the ``xxhash64`` of the text that tells rows of one id apart,
+    then a smaller line number.  Rows with equal id and text are one document.
     Lines are judged on the input: a removed line still removes later ones.
-    Rows that share a ``doc_id`` count as one document.  NULL texts have no
-    lines.
+    NULL texts and empty tables have no lines.
     """
-    lines = settled(distinct_lines(docs, percent))
-    # A word that occurs once in the corpus can't be shared.
-    shared = F.col("code") >= F.lit(3 << _HASH_BITS)
-    def postings(of: DataFrame) -> DataFrame:
-        return of.select("doc_id", "line", "size", "bits", F.posexplode("prefix").alias("at", "code")).where(shared)
+    lines = stored(distinct_lines(docs, percent))
 
-    every = postings(lines)
-    # The earliest document of each word, and its lines with the word.
-    earliest = every.groupBy("code").agg(F.min("doc_id").alias("_first"))
-    leaders = every.join(earliest, "code").where("doc_id = _first").drop("_first")
-    to = [F.col("y.doc_id").alias("to_doc"), F.col("y.line").alias("to_line")]
-
-    def pairs(later: DataFrame, earlier: DataFrame) -> DataFrame:
-        met = later.alias("x").join(
-            earlier.alias("y"), (F.col("x.code") == F.col("y.code")) & _may_match("x", "y", percent)
-        )
-        return met.select("x.doc_id", "x.line", *to).distinct()
+    def postings(of: DataFrame) -> DataFrame:
+        return of.select("place", "size", "bits", F.posexplode("prefix").alias("at", "code")).where("code is not null")
 
-    met = settled(pairs(every, leaders))
-    led = settled(_verified(docs, met, percent))
-    left = postings(lines.join(led, ["doc_id", "line"], "left_anti"))
-    met = settled(pairs(left, every))
-    others = settled(_verified(docs, met, percent))
-    return lines.select("doc_id", "line").join(led.union(others), ["doc_id", "line"], "left_anti")
+    common = postings(lines).where(F.col("code").bitwiseAND(F.lit(1)) == 1)
+    leaders = common.groupBy("code").agg(F.min(F.struct("place", "size", "bits", "at")).alias("first"))
+    led = _similar(docs, lines, common, settled(leaders.select("code", "first.*")), percent)
+    # One table serves both sides of the join, so that it is shuffled once.
+    settled_places = led.select("place", F.lit(-1).alias("sign"))
+    marked = lines.join(settled_places, "place", "left").withColumn("place", F.col("place") * F.coalesce("sign", F.lit(1)))
+    every = postings(marked)
+    others = _similar(docs, lines, every, every, percent)
+    kept = lines.join(led.union(others), "place", "left_anti")
+    return kept.groupBy("doc_id", "version").agg(F.sort_array(F.collect_list("line")).alias("lines"))
 
 
 def dedup_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
-    """Documents without their removed lines, plus ``n_lines`` (lines with a
-    word before) and ``n_removed``.
+    """Documents without the lines that ``surviving_lines`` leaves out, plus
+    ``n_lines`` (lines with a word before) and ``n_removed``.
 
     Lines without words stay.  A text of which nothing is removed is
-    unchanged, NULL included; so is a document without ``doc_id``.
+    unchanged, NULL included.  Every row comes back, repeated ones too, with
+    all its columns; only columns named like the two new ones are replaced.
     """
-    kept = surviving_lines(docs, percent).groupBy("doc_id").agg(F.collect_set("line").alias("_kept"))
-    lines = F.split("text", "\n")
-    worded = F.filter(lines, lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
-    stay = F.filter(lines, lambda line, i: ~line.rlike(r"[^\x20\x09-\x0D]") | F.array_contains("_kept", i))
-    out = docs.drop("n_lines", "n_removed").join(kept, "doc_id", "left").withColumns({
-        "n_lines": F.coalesce(F.size(worded), F.lit(0)),
-        "_kept": F.coalesce("_kept", F.array().cast("array<int>")),
+    kept = surviving_lines(docs, percent).alias("kept")
+    # The row travels as one column, so that its names can't clash.
+    rows = docs.select(F.struct(*docs.drop("n_lines", "n_removed").columns).alias("row"))
+    rows = rows.withColumn("version", F.xxhash64("row.text")).alias("rows")
+    same = F.col("row.doc_id").eqNullSafe(F.col("kept.doc_id")) & (F.col("rows.version") == F.col("kept.version"))
+    found = compute_once(rows.join(kept, same, "left").select("row", F.col("kept.lines").alias("kept")), {
+        "lines": F.coalesce(F.split("row.text", "\n"), F.array().cast("array<string>")),
     })
-    removed = F.when(F.col("doc_id").isNotNull(), F.col("n_lines") - F.size("_kept")).otherwise(F.lit(0))
-    out = out.withColumn("n_removed", removed)
-    return out.withColumn("text", F.when(F.col("n_removed") > 0, F.array_join(stay, "\n")).otherwise(F.col("text"))).drop("_kept")
+    numbers = F.when(F.size("lines") > 0, F.sequence(F.lit(0), F.size("lines") - 1)).otherwise(F.array().cast("array<int>"))
+    blank = F.filter(numbers, lambda i: ~F.get("lines", i).rlike(WORDED))
+    found = compute_once(found, {"blank": blank, "held": F.coalesce("kept", F.array().cast("array<int>"))})
+    n_lines = F.size("lines") - F.size("blank")
+    n_removed = n_lines - F.size("held")
+    rest = F.array_join(F.transform(F.sort_array(F.concat("blank", "held")), lambda i: F.get("lines", i)), "\n")
+    text = F.when(n_removed > 0, rest).otherwise(F.col("row.text"))
+    return found.select(
+        F.col("row").withField("text", text).alias("row"), n_lines.alias("n_lines"), n_removed.alias("n_removed")
+    ).select("row.*", "n_lines", "n_removed")

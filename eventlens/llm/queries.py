@@ -60,9 +60,11 @@ def line_dedup(spark: SparkSession, base: str) -> DataFrame:
     """Per document, the numbers of its lines that don't nearly repeat an
     earlier line of the corpus."""
     docs = table(spark, base, "documents")
-    kept = surviving_lines(docs).groupBy("doc_id").agg(F.sort_array(F.collect_set("line")).alias("kept_lines"))
-    return docs.select("doc_id").join(kept, "doc_id", "left").select(
-        "doc_id", F.coalesce("kept_lines", F.array().cast("array<int>")).alias("kept_lines")
+    rows = docs.select("doc_id", F.xxhash64("text").alias("version")).alias("rows")
+    kept = surviving_lines(docs).alias("kept")
+    same = F.col("rows.doc_id").eqNullSafe(F.col("kept.doc_id")) & (F.col("rows.version") == F.col("kept.version"))
+    return rows.join(kept, same, "left").select(
+        "rows.doc_id", F.coalesce("kept.lines", F.array().cast("array<int>")).alias("kept_lines")
     )
 
 

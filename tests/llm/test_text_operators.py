@@ -138,6 +138,19 @@ def test_line_dedup_matches_all_pairs(docs, texts):
     assert {i: r.text for i, r in _by_id(dedup_lines(docs)).items()} == want
 
 
+def test_line_dedup_keeps_rows_of_one_id_apart(spark):
+    rows = [(1, "a b c\nd e f", 7), (1, "a b c\ng h i", 8), (1, "a b c\ng h i", 8), (2, "g h i\n\nj", 9), (None, "k l", 1), (3, "k l\nd e f", 2), (4, None, 3)]
+    got = dedup_lines(spark.createDataFrame(rows, "doc_id long, text string, version int").repartition(3)).collect()
+    texts = Counter((r.doc_id, r.text, r.version, r.n_lines, r.n_removed) for r in got)
+    # Of the two texts with id 1, the one with the smaller hash counts as the earlier one.
+    first = texts[(1, "a b c\nd e f", 7, 2, 0)]
+    assert texts == {
+        (1, "a b c\nd e f" if first else "d e f", 7, 2, 1 - first): 1,
+        (1, "g h i" if first else "a b c\ng h i", 8, 2, first): 2,
+        (2, "\nj", 9, 2, 1): 1, (None, "k l", 1, 1, 0): 1, (3, "", 2, 2, 2): 1, (4, None, 3, 0, 0): 1,
+    }
+
+
 def test_repeats_match_plain_search(docs, texts):
     seen, got = set(), _by_id(remove_repeats(docs))
     for i, text in texts.items():
