@@ -90,13 +90,15 @@ def _worded_lines(docs: DataFrame) -> DataFrame:
 def distinct_lines(docs: DataFrame, percent: int) -> DataFrame:
     """The first place of every distinct line with a word, as ``doc_id``,
     ``version`` and ``line``, numbered in corpus order (``place``), with its
-    number of words, a 64-bit bitmap of them and what its prefix meets on."""
+    number of words, a 64-bit bitmap of them and what its prefix meets on.
+    Each word turns its bit of the map over, so that maps of long lines don't
+    fill up, and two maps never differ in more bits than their lines in words."""
     every = docs.select(F.explode(F.split("text", WORD_BREAK)).alias("word")).where("word <> ''")
     rarity = slot_levels(every.select((_token(F.col("word")) % COUNTERS).cast("int").alias("slot")))
     coded = compute_once(_worded_lines(docs), {"codes": _codes(F.col("words"), rarity)})
     codes, size = F.col("codes"), F.size("codes")
     one = F.lit(1).cast("long")
-    bits = F.aggregate(codes, F.lit(0).cast("long"), lambda found, code: found.bitwiseOR(
+    bits = F.aggregate(codes, F.lit(0).cast("long"), lambda found, code: found.bitwiseXOR(
         F.call_function("shiftleft", one, code.bitwiseAND(F.lit(63)).cast("int"))))
     prefix = F.transform(F.slice(codes, F.lit(1), size - _needed(size, percent) + 1), _meeting_code)
     first = F.min(F.struct(

@@ -14,7 +14,7 @@ import numpy as np
 import pytest
 
 from eventlens.llm import id_coder, sharding
-from eventlens.llm.line_dedup import dedup_lines
+from eventlens.llm.line_dedup import dedup_lines, distinct_lines
 from eventlens.llm.mixing import mix_sources
 from eventlens.llm.near_duplicates import near_duplicates
 from eventlens.llm.neighbours import nearest_vectors
@@ -151,6 +151,18 @@ def test_line_dedup_keeps_rows_of_one_id_apart(spark):
     }
 
 
+def test_bitmaps_tell_long_lines_apart(spark):
+    """Made-up lines of 100 words each: two of the same words but five, and
+    one of other words."""
+    lines = [[f"{name}{i}" for i in range(100)] for name in ("one", "two")]
+    rows = [(1, " ".join(lines[0])), (2, " ".join(lines[1])), (3, " ".join(lines[0][:95] + lines[1][:5]))]
+    found = distinct_lines(spark.createDataFrame(rows, "doc_id long, text string"), 80)
+    bits = [r.bits & (1 << 64) - 1 for r in found.orderBy("doc_id").collect()]
+    # The most bits in which lines of 100 words differ that share 80 % of all their words.
+    assert (bits[0] ^ bits[1]).bit_count() > 22
+    assert (bits[0] ^ bits[2]).bit_count() <= 10
+
+
 def test_repeats_match_plain_search(docs, texts):
     seen, got = set(), _by_id(remove_repeats(docs))
     for i, text in texts.items():
