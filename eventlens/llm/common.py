@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import gc
 import tempfile
+import time
 import uuid
 
 import numpy as np
@@ -55,11 +56,16 @@ def gathered(cells: DataFrame, size: int, block: int = 8192) -> np.ndarray:
     return found.reshape(-1)[:size]
 
 
-def free_shuffles(spark: SparkSession) -> None:
+def free_shuffles(spark: SparkSession, wait_s: float = 0) -> None:
     """Let Spark delete the shuffle files of finished steps.  It does so once
     their owners are collected as garbage, which a driver with memory to spare
-    puts off for long, while the executors' disks fill up."""
+    puts off for long, while the executors' disks fill up.
+
+    The JVM hears only within a second which frames Python has dropped.  Wait
+    for it with ``wait_s`` where the last step's files are large; otherwise
+    they go the next time."""
     gc.collect()
+    time.sleep(wait_s)
     spark.sparkContext._jvm.System.gc()
 
 

@@ -9,7 +9,7 @@ The search is a suffix-array method, made to fit a cluster:
    hash.  Equal strings have equal landmarks, so strings that share a landmark
    meet in one task, and a landmark that only one document has is dropped.
 2. Neighbouring strings of one landmark form a short context.  Equal contexts
-   are merged, and a task orders the suffixes of all its contexts.
+   are merged, before the shuffle and after it, and a task orders the suffixes of all its contexts.
 3. On the Burrows-Wheeler transform of these, intervals of suffixes with a
    common prefix are extended backwards, breadth first, which finds all common
    prefixes by increasing length.  The search stops at ``length``: suffixes
@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.llm.common import free_shuffles, gathered, settled
+from eventlens.llm.common import free_shuffles, gathered, settled, stored
 from eventlens.workers import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -36,6 +36,8 @@ PIECE = 20
 FILTER_WORDS = 1 << 20
 # Bytes of contexts whose suffixes are ordered together.
 CHUNK = 700_000
+# Seconds after which the files of a finished shuffle can be freed.
+_LET_GO_S = 1.5
 _M = np.uint64(0x9E3779B97F4A7C15)
 _PLACE = np.uint64((1 << 31) - 1)
 
@@ -171,26 +173,38 @@ def repeated_stretches(docs: DataFrame, length: int = 50) -> DataFrame:
     overlapping, covered by strings that an earlier document has.  ``docs``
     holds ``doc_id``, ``text`` as binary and ``copy``, a digest of the text that
     tells rows of one ``doc_id`` apart."""
-    filled = docs.sparkSession.sparkContext.broadcast(_shared_filter(docs, length))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    spark = docs.sparkSession
+    filled = spark.sparkContext.broadcast(_shared_filter(docs, length))
+    free_shuffles(spark, _LET_GO_S)
+
+    def shared(text: bytes) -> tuple[list[int], list[int], list[bytes]]:
+        """Landmark, start and bytes of the contexts that the filter lets through."""
+        marks, first, last = contexts(text, length)
+        here = (filled.value[(marks >> 6) & (FILTER_WORDS - 1)] >> (marks & 63)) & 1 == 1
+        first, last = first[here].tolist(), last[here].tolist()
+        return marks[here].tolist(), first, [text[a : b + length] for a, b in zip(first, last)]
+
+    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = [[], [], [], [], []]
             for doc, text, copy in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2).to_pylist()):
-                text = text.as_py() or b""
-                marks, first, last = contexts(text, length)
-                here = (filled.value[(marks >> 6) & (FILTER_WORDS - 1)] >> (marks & 63)) & 1 == 1
-                out[0] += marks[here].tolist()
-                out[1] += [doc] * int(here.sum())
-                out[2] += first[here].tolist()
-                out[3] += [text[a : b + length] for a, b in zip(first[here].tolist(), last[here].tolist())]
-                out[4] += [copy] * int(here.sum())
+                marks, first, texts = shared(text.as_py() or b"")
+                for column, values in zip(out, (marks, [doc] * len(marks), first, texts, [copy] * len(marks))):
+                    column += values
             types = [pa.int64(), pa.int64(), pa.int32(), pa.binary(), pa.int64()]
             names = ["landmark", "doc_id", "start", "context", "copy"]
             yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(out, types)], names=names)
 
-    found = docs.mapInArrow(run, "landmark long, doc_id long, start int, context binary, copy long")
-    named = found.withColumn("name", F.xxhash64("context"))
+    def merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each context of a batch once, with its smallest document."""
+        for batch in batches:
+            marks, docs = {}, {}
+            for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+                for mark, _, context in zip(*shared(text.as_py() or b"")):
+                    marks[context] = mark
+                    docs[context] = min(doc, docs.get(context, doc))
+            columns = [pa.array(marks.values(), pa.int64()), pa.array(docs.values(), pa.int64()), pa.array(marks, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, names=["landmark", "doc_id", "context"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
@@ -211,6 +225,9 @@ def repeated_stretches(docs: DataFrame, length: int = 50) -> DataFrame:
 
         for batch in batches:
             for row in zip(*(c.to_pylist() for c in batch.columns)):
+                # Of equal contexts, the one with the smallest document leads.
+                if held and row[:2] == held[-1][:2]:
+                    continue
                 # Contexts of one landmark stay together.
                 if size > CHUNK and row[0] != held[-1][0]:
                     yield compared()
@@ -220,11 +237,14 @@ def repeated_stretches(docs: DataFrame, length: int = 50) -> DataFrame:
         if held:
             yield compared()
 
-    merged = named.groupBy("landmark", "name").agg(F.min(F.struct("doc_id", "context")).alias("f")).select("landmark", "name", "f.*")
-    judged = merged.repartition("landmark").sortWithinPartitions("landmark").mapInArrow(
+    name = F.xxhash64("context").alias("name")
+    once = docs.mapInArrow(merged, "landmark long, doc_id long, context binary").select("landmark", name, "doc_id", "context")
+    # Stored, so that the contexts' shuffle is gone before the places are shuffled.
+    judged = stored(once.repartition("landmark").sortWithinPartitions("landmark", "name", "doc_id").mapInArrow(
         compare, "landmark long, name long, `from` int, `to` int, first long"
-    )
-    pieces = named.select("landmark", "name", "doc_id", "copy", "start").join(judged, ["landmark", "name"])
+    ))
+    found = docs.mapInArrow(places, "landmark long, doc_id long, start int, context binary, copy long")
+    pieces = found.select("landmark", name, "doc_id", "copy", "start").join(judged, ["landmark", "name"])
     return (
         pieces.where("first < doc_id").groupBy("doc_id", "copy")
         .agg(F.collect_list(F.struct((F.col("start") + F.col("from")).alias("a"), (F.col("start") + F.col("to") + (length - 1)).alias("b"))).alias("spans"))

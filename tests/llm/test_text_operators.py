@@ -6,6 +6,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import time
 import zlib
 from collections import Counter
 from pathlib import Path
@@ -14,6 +15,7 @@ import numpy as np
 import pytest
 
 from eventlens.llm import id_coder, sharding
+from eventlens.llm.common import free_shuffles
 from eventlens.llm.line_dedup import dedup_lines, distinct_lines
 from eventlens.llm.mixing import mix_sources
 from eventlens.llm.near_duplicates import near_duplicates
@@ -176,6 +178,20 @@ def test_repeats_match_plain_search(docs, texts):
         assert got[i].n_bytes == len(data) and sum(b - a for a, b in got[i].removed) == len(gone)
 
 
+def test_shuffles_of_finished_steps_are_freed(spark):
+    """Once waited for, the files of a dropped result are gone."""
+    status = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().mapOutputTracker().shuffleStatuses()
+    for _ in range(2):
+        free_shuffles(spark, 1.5)
+        time.sleep(1)
+    before = status.size()
+    spark.range(1000).groupBy("id").count().collect()
+    assert status.size() > before
+    free_shuffles(spark, 1.5)
+    time.sleep(1)
+    assert status.size() <= before
+
+
 def test_rows_of_one_id_keep_what_only_they_share(spark):
     """Made-up rows; two of them share an id but not their text."""
     draw = random.Random(3)
