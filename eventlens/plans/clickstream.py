@@ -20,9 +20,11 @@ from eventlens.operators.ingest import parse_behavior_lines, split_valid
 from eventlens.operators.ordering import OrderBuckets, next_of_key, plan_buckets
 from eventlens.operators.ranking import top_n
 from eventlens.operators.windows import (
+    contending_panes,
     gapped_window_aggregate,
-    paned_hopping_count,
+    pane_counts,
     session_aggregate,
+    sum_panes,
     window_aggregate,
     with_watermark_column,
 )
@@ -76,7 +78,8 @@ def item_page_views(spark: SparkSession, base: str) -> DataFrame:
 def hot_items(events: DataFrame, n: int = 3, size_s: int = 3600, slide_s: int = 300) -> DataFrame:
     """Top ``n`` viewed items per hopping window, ranked by count then item."""
     views = events.where(F.col("behavior") == VIEW)
-    counts = paned_hopping_count(views, "ts", ["item_id"], size_s, slide_s)
+    panes = contending_panes(pane_counts(views, "ts", ["item_id"], slide_s), "item_id", n, size_s, slide_s)
+    counts = sum_panes(panes, ["item_id"], size_s, slide_s)
     counts = counts.withColumn("window_end_ms", (F.col("window_start_s") + F.lit(size_s)) * F.lit(1000))
     ranked = top_n(counts, n, [F.col("cnt").desc(), F.col("item_id").asc()], partition_by=["window_end_ms"])
     return ranked.select("window_end_ms", "rownum", "item_id", "cnt")

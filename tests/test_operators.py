@@ -4,6 +4,7 @@ with bucket sizes forced small so the cross-bucket logic is exercised."""
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 
 import pytest
 from hypothesis import HealthCheck, given, settings
@@ -13,7 +14,13 @@ from pyspark.sql import functions as F
 from eventlens.functions.text import java_double_text, plain_decimal_text, split_fields
 from eventlens.operators.changelog import apply_changelog, changelog_from_snapshots
 from eventlens.operators.ordering import OrderBuckets, global_ordinal, prior_max, running_occurrence
-from eventlens.operators.windows import count_windows, session_aggregate
+from eventlens.operators.windows import (
+    contending_panes,
+    count_windows,
+    pane_counts,
+    session_aggregate,
+)
+from eventlens.plans.clickstream import hot_items
 
 SETTINGS = settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 
@@ -95,6 +102,27 @@ def test_sessions_match_plain_session_window(spark, rows, bucket_s):
     )
 
 
+@SETTINGS
+@given(st.lists(st.tuples(st.sampled_from([1, 2, 3, 4, -5, None]), st.integers(-40, 120)), max_size=60))
+def test_hot_items_match_plain_counts(spark, rows):
+    views = spark.createDataFrame([(k, t, "pv") for k, t in rows], "item_id long, ts long, behavior string")
+    want = set()
+    for start in range(-70, 130, 10):
+        counts = Counter(k for k, t in rows if start <= t < start + 40)
+        first = sorted(counts, key=lambda k: (-counts[k], k is not None, k or 0))[:2]
+        want |= {((start + 40) * 1000, i, k, counts[k]) for i, k in enumerate(first, 1)}
+    assert set(map(tuple, hot_items(views, 2, 40, 10).collect())) == want
+
+
+def test_only_contending_panes_are_copied_into_windows(spark):
+    """Two items are viewed all the time, a thousand others once each."""
+    rows = [(i % 2, i) for i in range(1000)] + [(10 + i, i) for i in range(1000)]
+    panes = pane_counts(spark.createDataFrame(rows, "item_id long, ts long"), "ts", ["item_id"], 10)
+    assert panes.count() == 1200
+    left = contending_panes(panes, "item_id", 2, 40, 10)
+    assert {r.item_id for r in left.collect()} == {0, 1} and left.count() == 200
+
+
 def test_changelog_round_trip(spark):
     snaps = spark.createDataFrame(
         [(0, "x", 1), (1, "x", 2), (1, "y", 1), (2, "y", 1), (3, "y", 5), (3, "z", 1)],
