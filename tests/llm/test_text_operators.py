@@ -179,14 +179,16 @@ def test_repeats_match_plain_search(docs, texts):
 
 
 def test_shuffles_of_finished_steps_are_freed(spark):
-    """Once waited for, the files of a dropped result are gone."""
+    """Once waited for, the files of a dropped result are gone.  Spark itself
+    may hold on to the latest query, so another one follows."""
     status = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().mapOutputTracker().shuffleStatuses()
     for _ in range(2):
         free_shuffles(spark, 1.5)
         time.sleep(1)
     before = status.size()
-    spark.range(1000).groupBy("id").count().collect()
+    spark.range(1000).selectExpr("id % 7 AS k").groupBy("k").count().collect()
     assert status.size() > before
+    spark.range(1).collect()
     free_shuffles(spark, 1.5)
     time.sleep(1)
     assert status.size() <= before
