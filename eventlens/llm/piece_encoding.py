@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, BooleanType, IntegerType, StructField, StructType
 from tokenizers import Regex, Tokenizer, decoders, models, normalizers
 
-from eventlens.llm.parts import PartEncoder
+from eventlens.llm.parts import PartEncoder, one_thread
 from eventlens.workers import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -119,15 +119,48 @@ class PieceModel:
         return self.lead_space and not self.trim_spaces and not self.charsmap and not inner
 
 
-def encoder(model: PieceModel, tokenizer: Tokenizer):
-    """A function from texts to their arrays of ids."""
-    def encode(texts: Sequence[str]) -> list[list[int]]:
-        return [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+class PieceEncoder:
+    """Encodes texts to arrays of ids and tells which texts they restore.
 
-    if model.parts_are_safe():
-        alone = [tokenizer.token_to_id(SPACE)]
-        return PartEncoder(lambda parts: [ids if part else alone for part, ids in zip(parts, encode(parts))])
-    return lambda texts: [np.array(ids, np.int32) for ids in encode([t or "" for t in texts])]
+    Where texts may be encoded part by part, each distinct part is also decoded
+    once.  Ids of parts that aren't restored are remembered, and texts that
+    hold one are decoded whole.
+    """
+
+    def __init__(self, model: PieceModel):
+        self.tokenizer = model.tokenizer()
+        self.alone = [self.tokenizer.token_to_id(SPACE)]
+        self.doubtful: set[int] = set()
+        starts = np.array([piece.startswith(SPACE) for piece, _, _ in model.pieces])
+        self.parts = PartEncoder(self._part_ids, starts=starts) if model.parts_are_safe() else None
+
+    def _ids(self, texts: Sequence[str]) -> list[list[int]]:
+        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _decoded(self, ids: Sequence[list[int]]) -> list[str]:
+        return self.tokenizer.decode_batch(ids, skip_special_tokens=False)
+
+    def _part_ids(self, parts: Sequence[str]) -> list[list[int]]:
+        found = [ids if part else self.alone for part, ids in zip(parts, self._ids(parts))]
+        for part, ids, back in zip(parts, found, self._decoded(found)):
+            if part != back:
+                words = part.split(" ")
+                own = self._ids(words)
+                self.doubtful.update(*([i for w, i, b in zip(words, own, self._decoded(own)) if w != b] or [ids]))
+        return found
+
+    def __call__(self, texts: Sequence[str | None]) -> tuple[list[np.ndarray], np.ndarray]:
+        if self.parts:
+            arrays = self.parts(texts)
+            doubtful = np.fromiter(self.doubtful, np.int32)
+            check = [i for i, ids in enumerate(arrays) if len(doubtful) and np.isin(ids, doubtful).any()]
+        else:
+            arrays = [np.array(ids, np.int32) for ids in self._ids([t or "" for t in texts])]
+            check = range(len(arrays))
+        restored = np.ones(len(arrays), bool)
+        for i, back in zip(check, self._decoded([arrays[i].tolist() for i in check])):
+            restored[i] = (texts[i] or "") == back
+        return arrays, restored
 
 
 def encode_pieces(docs: DataFrame, model_file: bytes, text: str = "text", ids: str = "ids") -> DataFrame:
@@ -144,18 +177,14 @@ def encode_pieces(docs: DataFrame, model_file: bytes, text: str = "text", ids: s
     place = docs.columns.index(text)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = PieceModel.parse(model_file)
-        tokenizer = model.tokenizer()
-        encode = encoder(model, tokenizer)
+        one_thread()
+        encode = PieceEncoder(PieceModel.parse(model_file))
         for batch in batches:
             for start in range(0, batch.num_rows, 1000):
                 rows = batch.slice(start, 1000)
-                texts = rows.column(place).to_pylist()
-                arrays = encode(texts)
-                back = tokenizer.decode_batch([a.tolist() for a in arrays], skip_special_tokens=False)
-                same = pa.array([(t or "") == b for t, b in zip(texts, back)])
+                arrays, restored = encode(rows.column(place).to_pylist())
                 ends = np.cumsum([0, *map(len, arrays)], dtype=np.int32)
                 lists = pa.ListArray.from_arrays(ends, np.concatenate(arrays))
-                yield pa.RecordBatch.from_arrays([*rows.columns, lists, same], names=schema.names)
+                yield pa.RecordBatch.from_arrays([*rows.columns, lists, pa.array(restored)], names=schema.names)
 
     return docs.mapInArrow(run, schema)

@@ -146,3 +146,18 @@ def test_full_part_table_is_emptied_between_calls():
     for _ in range(20):
         texts = [" ".join("x" * draw.randint(1, 30) for _ in range(5)) for _ in range(3)] + [None, ""]
         assert [a.tolist() for a in encoder(texts)] == [[len(p) for p in t.split(" ")] if t else [] for t in texts]
+
+
+def test_new_parts_are_encoded_together():
+    """Many new parts make few texts to encode, and each keeps its own ids,
+    also next to double spaces, line ends and the mark of a part's start."""
+    asked = []
+
+    def encode(texts):
+        asked.extend(texts)
+        return [[int(c in " _") for c in f" {text}"] for text in texts]
+
+    texts = [" ".join(f"w{i * 50 + k}" for k in range(50)) for i in range(40)] + ["a  b \n c", " d", "e\n", "f_g h", None, ""]
+    encoder = PartEncoder(encode, starts=np.array([False, True]))
+    assert [a.tolist() for a in encoder(texts)] == [[int(c in " _") for c in f" {t}"] if t else [] for t in texts]
+    assert len(asked) < 200
