@@ -20,7 +20,7 @@ from eventlens.llm.line_dedup import dedup_lines, distinct_lines
 from eventlens.llm.mixing import mix_sources
 from eventlens.llm.near_duplicates import near_duplicates
 from eventlens.llm.neighbours import nearest_vectors
-from eventlens.llm.piece_encoding import encode_pieces
+from eventlens.llm.piece_encoding import PieceEncoder, PieceModel, encode_pieces
 from eventlens.llm.quality_rules import fit_cutoffs, judge, judge_documents, measure
 from eventlens.llm.repeated_passages import remove_repeats
 from eventlens.llm.token_files import read_token_files, write_token_files
@@ -255,6 +255,16 @@ def test_pieces_match_the_sentencepiece_library(docs, texts):
     assert all(got[i].ids == library.encode(text or "") and got[i].restored for i, text in texts.items())
 
 
+def test_texts_that_spell_a_mark_are_not_restored():
+    """Parts are decoded once, yet only the texts that hold such a part differ."""
+    encode = PieceEncoder(PieceModel.parse(Path(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model").read_bytes()))
+    texts = ["a b", "a\u2581b c", "b  c \n d", "c a", "", None, " lead and trail "]
+    for _ in range(2):
+        arrays, restored = encode(texts)
+        whole = encode.tokenizer.decode_batch([a.tolist() for a in arrays], skip_special_tokens=False)
+        assert restored.tolist() == [(t or "") == w for t, w in zip(texts, whole)] == [i != 1 for i in range(7)]
+
+
 def test_neighbours_find_nearly_all(spark):
     draw = np.random.default_rng(4)
     vectors = draw.standard_normal((1500, 16)).astype(np.float32)
