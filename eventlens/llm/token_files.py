@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from eventlens.llm.id_coder import decode_blocks, encode_blocks
-from eventlens.llm.parts import PartEncoder
+from eventlens.llm.parts import PartEncoder, one_thread
 from eventlens.workers import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -34,7 +34,7 @@ BLOCK_IDS = 2048
 # A row is closed once it has so many ids; rows are coded together until they
 # have so many.
 ROW_IDS = 32 * BLOCK_IDS
-BATCH_IDS = 1_000_000
+BATCH_IDS = 4_000_000
 # Parts of texts whose ids a task remembers.
 KNOWN_PARTS = 200_000
 FILE_SCHEMA = "part int, at long, doc_ids array<long>, sizes array<int>, crcs array<long>, data array<binary>"
@@ -52,6 +52,17 @@ def _cut(ids: np.ndarray) -> list[np.ndarray]:
     return np.split(ids, range(BLOCK_IDS, len(ids), BLOCK_IDS))
 
 
+def part_encoder(tokenizer: Tokenizer) -> PartEncoder:
+    """Encodes texts with a byte-level vocabulary, which writes spaces as ``Ġ``."""
+    vocab = tokenizer.get_vocab()
+    starts = np.zeros(max(vocab.values()) + 1, bool)
+    starts[[i for token, i in vocab.items() if token.startswith("Ġ")]] = True
+    return PartEncoder(
+        lambda parts: [e.ids for e in tokenizer.encode_batch_fast(parts, add_special_tokens=False)], lead=" ",
+        most=KNOWN_PARTS, starts=starts,
+    )
+
+
 def _rows(batches: Iterator[pa.RecordBatch], encode: PartEncoder) -> Iterator[tuple[list[int], list[np.ndarray]]]:
     """Document ids and their arrays of token ids, a row at a time."""
     docs, arrays, size = [], [], 0
@@ -78,11 +89,8 @@ def write_token_files(docs: DataFrame, tokenizer_json: str, path: str) -> None:
     ``doc_id``.  The vocabulary must have at most 65,536 ids.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = Tokenizer.from_str(tokenizer_json)
-        encode = PartEncoder(
-            lambda parts: [e.ids for e in tokenizer.encode_batch_fast(parts, add_special_tokens=False)], lead=" ",
-            most=KNOWN_PARTS,
-        )
+        one_thread()
+        encode = part_encoder(Tokenizer.from_str(tokenizer_json))
         part, at, waiting, held = TaskContext.get().partitionId(), 0, [], 0
 
         def coded() -> pa.RecordBatch:

@@ -23,7 +23,7 @@ from eventlens.llm.neighbours import nearest_vectors
 from eventlens.llm.piece_encoding import PieceEncoder, PieceModel, encode_pieces
 from eventlens.llm.quality_rules import fit_cutoffs, judge, judge_documents, measure
 from eventlens.llm.repeated_passages import remove_repeats
-from eventlens.llm.token_files import read_token_files, write_token_files
+from eventlens.llm.token_files import part_encoder, read_token_files, write_token_files
 from eventlens.llm.tool_calls import link_tool_calls
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -246,6 +246,22 @@ def test_token_files_give_back_all_ids(spark, docs, texts, scratch):
         at += len(ids)
 
 
+def test_byte_level_parts_are_encoded_together():
+    """Thousands of new parts make few texts to encode, with the ids that the
+    library gives whole texts."""
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(str(Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")))
+    encoder, asked = part_encoder(tokenizer), []
+    encode = encoder.encode
+    encoder.encode = lambda parts: asked.extend(parts) or encode(parts)
+    texts = [" ".join(f"w{i * 50 + k}," for k in range(50)) for i in range(40)]
+    texts += ["a  b \n c", " d", "e\n", "f\u0120g h\u00a0 i", "j <|endoftext|> k<|endoftext|>", ""]
+    whole = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    assert [ids.tolist() for ids in encoder(texts)] == whole
+    assert len(asked) < 200
+
+
 def test_pieces_match_the_sentencepiece_library(docs, texts):
     import sentencepiece
 
