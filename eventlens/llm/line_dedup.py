@@ -90,19 +90,28 @@ def _worded_lines(docs: DataFrame) -> DataFrame:
 def distinct_lines(docs: DataFrame, percent: int) -> DataFrame:
     """The first place of every distinct line with a word, as ``doc_id``,
     ``version`` and ``line``, numbered in corpus order (``place``), with its
-    number of words, a 64-bit bitmap of them and what its prefix meets on.
-    Each word turns its bit of the map over, so that maps of long lines don't
-    fill up, and two maps never differ in more bits than their lines in words."""
+    number of words, a 128-bit bitmap of them (``bits``, ``more_bits``) and what
+    its prefix meets on.  Each word turns its bit of the map over, so that maps
+    of long lines don't fill up, and two maps never differ in more bits than
+    their lines in words.  Half as many bits would tell hardly any two lines of
+    150 words apart."""
     every = docs.select(F.explode(F.split("text", WORD_BREAK)).alias("word")).where("word <> ''")
     rarity = slot_levels(every.select((_token(F.col("word")) % COUNTERS).cast("int").alias("slot")))
     coded = compute_once(_worded_lines(docs), {"codes": _codes(F.col("words"), rarity)})
     codes, size = F.col("codes"), F.size("codes")
-    one = F.lit(1).cast("long")
-    bits = F.aggregate(codes, F.lit(0).cast("long"), lambda found, code: found.bitwiseXOR(
-        F.call_function("shiftleft", one, code.bitwiseAND(F.lit(63)).cast("int"))))
+
+    def half_map(turned: int) -> Column:
+        """The bits of words whose code has 64 set (``turned`` 0) or not (64)."""
+        def bit(code: Column) -> Column:
+            here = F.shiftright(code.bitwiseXOR(F.lit(turned)), 6).bitwiseAND(F.lit(1))
+            return F.call_function("shiftleft", here, code.bitwiseAND(F.lit(63)).cast("int"))
+
+        return F.aggregate(codes, F.lit(0).cast("long"), lambda found, code: found.bitwiseXOR(bit(code)))
+
     prefix = F.transform(F.slice(codes, F.lit(1), size - _needed(size, percent) + 1), _meeting_code)
     first = F.min(F.struct(
-        "doc_id", "version", "line", size.alias("size"), bits.alias("bits"), prefix.alias("prefix")
+        "doc_id", "version", "line", size.alias("size"), half_map(0).alias("bits"), half_map(64).alias("more_bits"),
+        prefix.alias("prefix"),
     ))
     lines = (
         coded.groupBy(F.xxhash64("words").alias("a"), F.xxhash64(F.lit(1), "words").alias("b"))
@@ -119,15 +128,27 @@ def _may_match(percent: int) -> Column:
     both = a("size") + b("size")
     long_enough = (100 * a("size") >= percent * b("size")) & (100 * b("size") >= percent * a("size"))
     reachable = (100 + percent) * F.least(a("size") - a("at"), b("size") - b("at")) >= percent * both
-    apart = F.bit_count(a("bits").bitwiseXOR(b("bits")))
+    apart = F.bit_count(a("bits").bitwiseXOR(b("bits"))) + F.bit_count(a("more_bits").bitwiseXOR(b("more_bits")))
     return (F.abs(b("place")) < a("place")) & long_enough & reachable & ((100 + percent) * apart <= (100 - percent) * both)
 
 
+def postings(lines: DataFrame) -> DataFrame:
+    """One row per line and word of its prefix that other lines may share."""
+    codes = lines.select("place", "size", "bits", "more_bits", F.posexplode("prefix").alias("at", "code"))
+    return codes.where("code is not null")
+
+
+def candidates(later: DataFrame, earlier: DataFrame, percent: int) -> DataFrame:
+    """Pairs of lines (``place``, ``to_place``) that meet on a prefix word and
+    may be similar."""
+    met = later.alias("x").join(earlier.alias("y"), (F.col("x.code") == F.col("y.code")) & _may_match(percent))
+    return met.select("x.place", F.abs("y.place").alias("to_place")).distinct()
+
+
 def _similar(docs: DataFrame, lines: DataFrame, later: DataFrame, earlier: DataFrame, percent: int) -> DataFrame:
     """The ``place`` of every line of ``later`` that meets a similar one of
     ``earlier`` on a prefix word; candidates are compared by their full sets."""
-    met = later.alias("x").join(earlier.alias("y"), (F.col("x.code") == F.col("y.code")) & _may_match(percent))
-    pairs = settled(met.select("x.place", F.abs("y.place").alias("to_place")).distinct())
+    pairs = settled(candidates(later, earlier, percent))
     places = pairs.select("place").union(pairs.select("to_place")).distinct()
     asked = settled(lines.select("place", "doc_id", "version", "line").join(places, "place"))
     # Most lines that weren't asked for are dropped before the shuffle.
@@ -161,12 +182,8 @@ def surviving_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     NULL texts and empty tables have no lines.
     """
     lines = stored(distinct_lines(docs, percent))
-
-    def postings(of: DataFrame) -> DataFrame:
-        return of.select("place", "size", "bits", F.posexplode("prefix").alias("at", "code")).where("code is not null")
-
     common = postings(lines).where(F.col("code").bitwiseAND(F.lit(1)) == 1)
-    leaders = common.groupBy("code").agg(F.min(F.struct("place", "size", "bits", "at")).alias("first"))
+    leaders = common.groupBy("code").agg(F.min(F.struct("place", "size", "bits", "more_bits", "at")).alias("first"))
     led = _similar(docs, lines, common, settled(leaders.select("code", "first.*")), percent)
     # One table serves both sides of the join, so that it is shuffled once.
     settled_places = led.select("place", F.lit(-1).alias("sign"))

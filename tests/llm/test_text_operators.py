@@ -16,7 +16,7 @@ import pytest
 
 from eventlens.llm import id_coder, sharding
 from eventlens.llm.common import free_shuffles
-from eventlens.llm.line_dedup import dedup_lines, distinct_lines
+from eventlens.llm.line_dedup import candidates, dedup_lines, distinct_lines, postings
 from eventlens.llm.mixing import mix_sources
 from eventlens.llm.near_duplicates import near_duplicates
 from eventlens.llm.neighbours import nearest_vectors
@@ -165,6 +165,19 @@ def test_bitmaps_tell_long_lines_apart(spark):
     assert (bits[0] ^ bits[2]).bit_count() <= 10
 
 
+def test_long_lines_that_share_a_rare_word_are_no_candidates(spark):
+    """Made-up lines of 150 words each that have only one word in common, and a
+    near copy of the first."""
+    lines = [[f"w{n}x{i}" for i in range(149)] + ["shared"] for n in range(30)]
+    texts = [" ".join(line) for line in [*lines, lines[0][5:]]]
+    # Every text comes twice with another line, so that no word is unique.
+    rows = [(i, f"{text}\n{text} again{i}") for i, text in enumerate(texts)]
+    found = distinct_lines(spark.createDataFrame(rows, "doc_id long, text string"), 80)
+    met, owner = postings(found), {r.place: r.doc_id for r in found.collect()}
+    pairs = {(owner[r.place], owner[r.to_place]) for r in candidates(met, met, 80).collect()}
+    assert pairs == {(i, i) for i in range(31)} | {(30, 0)}
+
+
 def test_repeats_match_plain_search(docs, texts):
     seen, got = set(), _by_id(remove_repeats(docs))
     for i, text in texts.items():
