@@ -28,7 +28,7 @@ from eventlens.operators.windows import (
     window_aggregate,
     with_watermark_column,
 )
-from eventlens.sources.tables import read_table
+from eventlens.sources.tables import read_table, task_count
 
 # Sketch size for approximate distinct counts: 2^14 registers (about 0.8%
 # relative standard error); small sets are kept exactly by the sketch.
@@ -41,6 +41,13 @@ def _behavior(spark: SparkSession, base: str, *cols: str) -> DataFrame:
     return read_table(spark, base, "user_behavior", cols or None)
 
 
+def _behavior_by(spark: SparkSession, base: str, keys: list[str], *others: str) -> DataFrame:
+    """Rows with equal ``keys`` in one task.  Where nearly every row has keys of
+    its own, combining them before the shuffle saves nothing, and a task's memory
+    grows with its share of the table; so there are more tasks for more rows."""
+    return _behavior(spark, base, *keys, *others).repartition(task_count(spark, base, "user_behavior"), *keys)
+
+
 def behavior_lines(spark: SparkSession, base: str) -> DataFrame:
     """Raw clickstream lines parsed into typed columns plus ``valid``."""
     return parse_behavior_lines(read_table(spark, base, "behavior_lines", ["line_no", "line"]))
@@ -265,10 +272,9 @@ def category_funnel(spark: SparkSession, base: str) -> DataFrame:
     bought, and the share of viewers who bought.
 
     Exact distinct counts in two aggregations: first one row per (category,
-    visitor) with a flag per step (combined map-side, so a busy visitor or
-    category ships partial flags), then the flags are summed per category.
+    visitor) with a flag per step, then the flags are summed per category.
     """
-    rows = _behavior(spark, base, "user_id", "category_id", "behavior").where(F.col("category_id").isNotNull())
+    rows = _behavior_by(spark, base, ["category_id", "user_id"], "behavior").where(F.col("category_id").isNotNull())
     b = F.col("behavior")
     steps = {"pv": "viewers", "cart": "carters", "fav": "favourers", "buy": "buyers"}
     per_user = rows.groupBy("category_id", "user_id").agg(

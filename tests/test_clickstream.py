@@ -6,6 +6,7 @@ import pytest
 
 from eventlens.plans import clickstream as C
 from eventlens.plans import clickstream_sql as S
+from eventlens.sources.tables import task_count
 
 from .conftest import duck, rows_of_spark, rows_of_sql
 
@@ -25,3 +26,15 @@ def test_approximate_counts_within_bound(spark, sf01, job, sql):
             assert got[k] == exact, k
         else:
             assert abs(got[k] - exact) <= 0.05 * exact, k
+
+
+def test_grouping_tasks_grow_with_the_table(spark, tmp_path, monkeypatch):
+    rows = [(n % 7, n % 3, n % 2 or None, "pv", 60 * (n % 50)) for n in range(300)]
+    table = spark.createDataFrame(rows, "user_id long, item_id long, category_id int, behavior string, ts long")
+    table.write.parquet(f"{tmp_path}/user_behavior.parquet")
+    assert task_count(spark, str(tmp_path), "user_behavior", rows=2) == 150
+    monkeypatch.setattr(C, "task_count", lambda *_: 37)
+    plan = C.category_funnel(spark, str(tmp_path))._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(category_id" in plan and ", 37), REPARTITION_BY_NUM" in plan
+    visitors = {(c, u) for u, _, c, _, _ in rows if c}
+    assert [tuple(r) for r in C.category_funnel(spark, str(tmp_path)).collect()] == [(1, len(visitors), 0, 0, 0, 0.0)]
