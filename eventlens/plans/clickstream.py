@@ -116,7 +116,7 @@ def daily_distinct_items_approx(spark: SparkSession, base: str) -> DataFrame:
 def duplicate_click_rows(spark: SparkSession, base: str) -> DataFrame:
     """Rows delivered more than once (all columns equal, NULLs equal)."""
     cols = ["user_id", "item_id", "category_id", "behavior", "ts"]
-    counted = _behavior(spark, base, *cols).groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
+    counted = _behavior_by(spark, base, cols).groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
     return counted.where(F.col("copies") >= 2)
 
 
