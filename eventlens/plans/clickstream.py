@@ -139,6 +139,7 @@ def user_click_sessions(spark: SparkSession, base: str, gap_s: int = 1800) -> Da
         ["user_id"],
         {"events": F.lit(1), "views": F.when(F.col("behavior") == VIEW, 1).otherwise(0)},
         gap_s,
+        tasks=task_count(spark, base, "user_behavior"),
     )
     return sessions.select(
         "user_id",

@@ -17,7 +17,7 @@ from eventlens.functions.time import epoch_to_timestamp
 from eventlens.operators.ingest import parse_order_messages, split_valid
 from eventlens.operators.ordering import OrderBuckets, plan_buckets
 from eventlens.operators.windows import session_aggregate, window_aggregate, with_watermark_column
-from eventlens.sources.tables import read_table
+from eventlens.sources.tables import read_table, task_count
 
 
 def parsed_orders(spark: SparkSession, base: str) -> DataFrame:
@@ -80,7 +80,8 @@ def order_hopping_sums(spark: SparkSession, base: str) -> DataFrame:
 def order_session_sums(spark: SparkSession, base: str, gap_s: float = 12) -> DataFrame:
     """Amount per user and product in sessions closed by ``gap_s`` of silence."""
     sessions = session_aggregate(
-        _timed(spark, base), "event_time", ["user", "product"], {"amount_sum": F.col("amount")}, gap_s
+        _timed(spark, base), "event_time", ["user", "product"], {"amount_sum": F.col("amount")}, gap_s,
+        tasks=task_count(spark, base, "order_messages"),
     )
     return sessions.select(
         "user",

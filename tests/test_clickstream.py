@@ -34,7 +34,8 @@ def test_grouping_tasks_grow_with_the_table(spark, tmp_path, monkeypatch):
     table.write.parquet(f"{tmp_path}/user_behavior.parquet")
     assert task_count(spark, str(tmp_path), "user_behavior", rows=2) == 150
     monkeypatch.setattr(C, "task_count", lambda *_: 37)
-    assert C.duplicate_click_rows(spark, str(tmp_path)).rdd.getNumPartitions() == 37
+    for job in (C.duplicate_click_rows, C.user_click_sessions):
+        assert job(spark, str(tmp_path)).rdd.getNumPartitions() == 37
     plan = C.category_funnel(spark, str(tmp_path))._jdf.queryExecution().executedPlan().toString()
     assert "hashpartitioning(category_id" in plan and ", 37), REPARTITION_BY_NUM" in plan
     visitors = {(c, u) for u, _, c, _, _ in rows if c}
