@@ -15,6 +15,7 @@ integer arrival column (for example a topic snapshot or a line log).
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cached_property
 
 from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceStreamReader, InputPartition
 
@@ -27,7 +28,8 @@ class OffsetRange(InputPartition):
         self.end = end
 
 
-# A range never spans more offsets than this.
+# A range spans no more offsets than this, or holds no more rows where the feed
+# knows how its rows lie.
 MOST_OFFSETS = 1_000_000
 
 
@@ -54,6 +56,11 @@ class OffsetFeed:
         """One past the last offset currently available."""
         raise NotImplementedError
 
+    def split(self, start: int, end: int, parts: int) -> list[OffsetRange]:
+        """``[start, end)`` as contiguous ranges that are read in parallel.
+        Override it if offsets have wide gaps: this one cuts by offsets alone."""
+        return split_range(start, end, parts)
+
     def read_range(self, start: int, end: int) -> Iterator:
         """Rows with offsets in ``[start, end)``, as tuples of the schema or
         as Arrow record batches."""
@@ -72,10 +79,12 @@ class ParquetTableFeed(OffsetFeed):
     def _column(self) -> str:
         return self.options.get("offsetColumn", "line_no")
 
-    def _bounds(self) -> tuple[int | None, int | None]:
-        """Smallest and largest offset, from Parquet footer statistics only."""
+    @cached_property
+    def _groups(self) -> list[tuple[int, int, int]]:
+        """Smallest offset, largest offset and rows of each row group, from
+        Parquet footer statistics only."""
         col = self._column()
-        low = high = None
+        groups = []
         for frag in self._dataset().get_fragments():
             md = frag.metadata
             idx = frag.physical_schema.get_field_index(col)
@@ -86,20 +95,37 @@ class ParquetTableFeed(OffsetFeed):
                     if group.num_rows and (stats is None or stats.null_count != group.num_rows):
                         raise ValueError(f"{frag.path} has no statistics of {col}; write it with them")
                     continue
-                lo, hi = int(stats.min), int(stats.max)
-                low = lo if low is None else min(low, lo)
-                high = hi if high is None else max(high, hi)
-        return low, high
+                groups.append((int(stats.min), int(stats.max), group.num_rows))
+        return groups
 
     def earliest_offset(self) -> int:
         if "startingOffset" in self.options:
             return int(self.options["startingOffset"])
-        low, _ = self._bounds()
-        return 0 if low is None else low
+        return min((low for low, _, _ in self._groups), default=0)
 
     def latest_offset(self) -> int:
-        _, high = self._bounds()
-        return self.earliest_offset() if high is None else high + 1
+        return max((high + 1 for _, high, _ in self._groups), default=self.earliest_offset())
+
+    def split(self, start: int, end: int, parts: int) -> list[OffsetRange]:
+        """Ranges of about equally many rows, so that their number follows the
+        rows and not the gaps between offsets.  Rows count as evenly spread
+        within a row group."""
+        if end <= start:
+            return []
+        inside = [(max(low, start), min(high + 1, end), low, high + 1, rows) for low, high, rows in self._groups]
+        inside = [(a, b, -(-rows * (b - a) // (high - low))) for a, b, low, high, rows in inside if a < b]
+        most = max(1, min(-(-sum(rows for _, _, rows in inside) // max(1, parts)), MOST_OFFSETS))
+        pieces = []
+        for a, b, rows in inside:
+            n = min(-(-4 * rows // most), b - a)
+            pieces += [(a + (b - a) * i // n, rows / n) for i in range(n)]
+        cuts, held = [start], 0.0
+        for at, rows in sorted(pieces):
+            if held + rows > most and at > cuts[-1]:
+                cuts.append(at)
+                held = 0.0
+            held += rows
+        return [OffsetRange(a, b) for a, b in zip(cuts, [*cuts[1:], end])]
 
     def read_range(self, start: int, end: int) -> Iterator:
         import pyarrow.dataset as ds
@@ -130,7 +156,7 @@ class _BatchReader(DataSourceReader):
 
     def partitions(self):
         feed = _feed(self.options)
-        return split_range(feed.earliest_offset(), feed.latest_offset(), int(self.options.get("partitions", 8)))
+        return feed.split(feed.earliest_offset(), feed.latest_offset(), int(self.options.get("partitions", 8)))
 
     def read(self, partition: OffsetRange):
         yield from _feed(self.options).read_range(partition.start, partition.end)
@@ -147,7 +173,7 @@ class _StreamReader(DataSourceStreamReader):
         return {"next": _feed(self.options).latest_offset()}
 
     def partitions(self, start: dict, end: dict):
-        return split_range(int(start["next"]), int(end["next"]), int(self.options.get("partitions", 8)))
+        return _feed(self.options).split(int(start["next"]), int(end["next"]), int(self.options.get("partitions", 8)))
 
     def read(self, partition: OffsetRange):
         yield from _feed(self.options).read_range(partition.start, partition.end)

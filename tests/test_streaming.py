@@ -212,6 +212,26 @@ def test_custom_source_batch_and_stream(spark, sf01, scratch):
     assert rows_of_spark(spark.read.parquet(f"{scratch}/out")) == rows_of_spark(want)
 
 
+def test_custom_source_cuts_by_rows_not_by_gaps(spark, scratch):
+    """Line numbers with wide gaps give no more ranges than close ones."""
+    from eventlens.sources.custom import ParquetTableFeed
+
+    # Made-up sensor lines: ten blocks of 100 lines, far apart.
+    rows = spark.range(1000).selectExpr(
+        "floor(id / 100) * 1000000000000 + id % 100 AS line_no", "'file' AS channel", "id AS arrival_ms",
+        "concat('s', id, ' 1547718199 35.8') AS line",
+    )
+    rows.repartitionByRange(5, "line_no").write.parquet(f"{scratch}/sensor_lines.parquet")
+    feed = ParquetTableFeed({"path": f"{scratch}/sensor_lines.parquet"})
+    start, end = feed.earliest_offset(), feed.latest_offset()
+    ranges = feed.split(start, end, 4)
+    assert 4 <= len(ranges) <= 8
+    assert [r.start for r in ranges] + [end] == [start] + [r.end for r in ranges]
+    assert feed.split(end, end, 4) == []
+    got = sensors.sensor_feed(spark, scratch, partitions=4)
+    assert rows_of_spark(got) == rows_of_spark(rows)
+
+
 class FileRowSink(RowSink):
     """A user sink that writes each row it receives to a file per partition."""
 
