@@ -35,25 +35,31 @@ def _token(word: Column) -> Column:
     return F.xxhash64(word).bitwiseAND(F.lit((1 << _HASH_BITS) - 1))
 
 
-def slot_levels(slots: DataFrame) -> bytes:
+def slot_levels(slots: DataFrame) -> Column:
     """One byte for each of ``COUNTERS`` slots, growing with the logarithm of
     its number of rows in ``slots`` (``slot``): 1 for none, 2 for one row, up
-    to 127.  Its size is fixed, whatever the data."""
+    to 127.  Its size is fixed, whatever the data.
+
+    The bytes are the value of a subquery.  As a literal, every description of
+    a plan that Spark's driver makes and keeps would spell them out."""
     counts = slots.groupBy("slot").count()
     level = F.when(F.col("count").isNull(), 1).otherwise(F.least(F.lit(127), 2 + F.floor(4 * F.log2("count"))))
     rows = slots.sparkSession.range(COUNTERS).withColumnRenamed("id", "slot").join(counts, "slot", "left")
-    parts = rows.groupBy((F.col("slot") / 1024).cast("int").alias("part")).agg(
-        F.sort_array(F.collect_list(F.struct("slot", F.char(level).alias("level")))).alias("levels")
-    )
-    joined = parts.select("part", F.array_join(F.transform("levels", lambda x: x["level"]), "").alias("levels"))
-    return "".join(r["levels"] for r in joined.orderBy("part").collect()).encode("ascii")
+
+    def joined(key: str) -> Column:
+        """The ``levels`` of all rows of a group as one text, ordered by ``key``."""
+        return F.array_join(F.transform(F.sort_array(F.collect_list(F.struct(key, "levels"))), lambda x: x["levels"]), "")
+
+    part = (F.col("slot") / 1024).cast("int").alias("part")
+    parts = rows.select("slot", part, F.char(level).alias("levels")).groupBy("part").agg(joined("slot").alias("levels"))
+    return settled(parts.agg(joined("part").cast("binary").alias("levels"))).scalar()
 
 
-def _level(table: bytes, slot: Column) -> Column:
-    return F.ascii(F.substring(F.lit(table), slot.cast("int") + 1, F.lit(1)).cast("string"))
+def _level(levels: Column, slot: Column) -> Column:
+    return F.ascii(F.substring(levels, slot.cast("int") + 1, F.lit(1)).cast("string"))
 
 
-def _codes(line: Column, rarity: bytes) -> Column:
+def _codes(line: Column, rarity: Column) -> Column:
     """Codes of the distinct words of a line, the rarest first."""
     def code(word: Column) -> Column:
         level = _level(rarity, _token(word) % COUNTERS).cast("long")
@@ -97,7 +103,9 @@ def distinct_lines(docs: DataFrame, percent: int) -> DataFrame:
     150 words apart."""
     every = docs.select(F.explode(F.split("text", WORD_BREAK)).alias("word")).where("word <> ''")
     rarity = slot_levels(every.select((_token(F.col("word")) % COUNTERS).cast("int").alias("slot")))
-    coded = compute_once(_worded_lines(docs), {"codes": _codes(F.col("words"), rarity)})
+    # Spark takes no subquery within a lambda function, but a column of one.
+    ranked = _worded_lines(docs).select("*", rarity.alias("rarity"))
+    coded = ranked.select("doc_id", "version", "line", "words", _codes(F.col("words"), F.col("rarity")).alias("codes"))
     codes, size = F.col("codes"), F.size("codes")
 
     def half_map(turned: int) -> Column:

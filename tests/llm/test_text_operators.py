@@ -153,6 +153,12 @@ def test_line_dedup_keeps_rows_of_one_id_apart(spark):
     }
 
 
+def test_line_plans_do_not_spell_out_word_levels(spark, capsys):
+    """Spark's driver keeps the text of each plan; a table in it fills its memory."""
+    distinct_lines(spark.createDataFrame([(1, "a b c\na b d")], "doc_id long, text string"), 80).explain(True)
+    assert 0 < len(capsys.readouterr().out) < 100_000
+
+
 def test_bitmaps_tell_long_lines_apart(spark):
     """Made-up lines of 100 words each: two of the same words but five, and
     one of other words."""
